@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradelake.operators import coverage, quality
 from tradelake.operators.report import daily_report, daily_reports
 from tradelake.operators.totals import broker_totals
 from tradelake.sources import tables
@@ -48,3 +49,100 @@ def all_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
 def broker_day_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Shares, money, net position and average prices per stock, broker and day."""
     return broker_totals(tables.trades(spark, folder))
+
+
+def _listing_and_sources(spark: SparkSession, folder: str):
+    listing = tables.lake_files(spark, folder)
+    sources = {"broker_trades": tables.trades(spark, folder), "daily_quotes": tables.quotes(spark, folder)}
+    return listing, sources
+
+
+def lake_landed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of each dataset that have landed as committed Parquet rows."""
+    return coverage.landed_dates(tables.lake_files(spark, folder), LAKE_ROOTS)
+
+
+def trade_dates_to_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade dates the source holds and the lake lacks."""
+    return coverage.missing_dates(
+        tables.trades(spark, folder), tables.lake_files(spark, folder), LAKE_ROOTS, "broker_trades"
+    )
+
+
+def quote_dates_to_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote dates after the floor that the source holds and the lake lacks."""
+    return coverage.missing_dates(
+        tables.quotes(spark, folder), tables.lake_files(spark, folder), LAKE_ROOTS, "daily_quotes", after=QUOTE_FLOOR
+    )
+
+
+def report_ready_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which both trades and quotes have landed."""
+    return coverage.ready_dates(tables.lake_files(spark, folder), LAKE_ROOTS, "broker_trades", "daily_quotes")
+
+
+def lake_health_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and date: landed, uncommitted or empty, with file counts."""
+    return coverage.lake_health(tables.lake_files(spark, folder), LAKE_ROOTS)
+
+
+def dates_to_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed dates whose source rows were recorded after the date landed."""
+    listing, sources = _listing_and_sources(spark, folder)
+    return coverage.late_reload_dates(listing, LAKE_ROOTS, sources)
+
+
+def source_table_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dates of each source table with row counts."""
+    _, sources = _listing_and_sources(spark, folder)
+    return coverage.source_dates(sources)
+
+
+def valid_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade rows that pass validation, unchanged."""
+    return quality.conform_trades(tables.trades(spark, folder))
+
+
+def rejected_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade rows that fail validation, with the first broken rule."""
+    return quality.trade_quality_issues(tables.trades(spark, folder))
+
+
+def quote_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock-days with conflicting, inconsistent or incomplete quotes."""
+    return quality.quote_quality_issues(tables.quotes(spark, folder))
+
+
+def repeated_trade_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day, how many trade rows were delivered more than once."""
+    return quality.duplicate_trade_report(tables.trades(spark, folder))
+
+
+def trades_outside_business_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day, rows recorded before or after its business day."""
+    return quality.late_trade_rows(tables.trades(spark, folder), CUTOFF_HOUR)
+
+
+def broker_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker codes stored in several spellings."""
+    return quality.broker_code_variants(tables.trades(spark, folder))
+
+
+def volume_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quoted volume against the shares brokers reported, per stock-day."""
+    return quality.quote_trade_reconciliation(tables.trades(spark, folder), tables.quotes(spark, folder))
+
+
+def trades_off_quoted_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades priced outside the day's quoted low-high range."""
+    return quality.off_range_trades(tables.trades(spark, folder), tables.quotes(spark, folder))
+
+
+def price_change_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes whose stated change disagrees with the previous close."""
+    return quality.quote_change_check(tables.quotes(spark, folder))
+
+
+def missing_quote_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading days inside a stock's quoted span with no quote for it."""
+    return quality.quote_gaps(tables.quotes(spark, folder))

@@ -31,7 +31,7 @@ def calendar_date(local_ts: Column) -> Column:
 def date_in_path(path: Column) -> Column:
     """First ``yyyy-mm-dd`` in a path as a DATE; NULL if absent or not a real date."""
     text = F.regexp_extract(path, ISO_DATE_PATTERN, 0)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_of(day: Column) -> Column:

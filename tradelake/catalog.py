@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import coverage, quality
+from tradelake.operators import coverage, quality, rankings
 from tradelake.operators.report import daily_report, daily_reports
 from tradelake.operators.totals import broker_totals
 from tradelake.sources import tables
@@ -146,3 +146,77 @@ def price_change_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def missing_quote_days(spark: SparkSession, folder: str) -> DataFrame:
     """Trading days inside a stock's quoted span with no quote for it."""
     return quality.quote_gaps(tables.quotes(spark, folder))
+
+
+def _totals(spark: SparkSession, folder: str) -> DataFrame:
+    return broker_totals(tables.trades(spark, folder))
+
+
+def _reports(spark: SparkSession, folder: str) -> DataFrame:
+    return all_daily_reports(spark, folder)
+
+
+def leading_net_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock-day, the fifteen brokers with the largest net shares bought."""
+    return rankings.top_net_buyers(_totals(spark, folder))
+
+
+def leading_net_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock-day, the fifteen brokers with the largest net shares sold."""
+    return rankings.top_net_sellers(_totals(spark, folder))
+
+
+def main_force_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-fifteen net buyers against top-fifteen net sellers per stock-day."""
+    return rankings.main_force_net(_totals(spark, folder))
+
+
+def trading_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-five share and concentration index of each stock-day's trading."""
+    return rankings.broker_concentration(_totals(spark, folder))
+
+
+def broker_daily_money_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker and day: money paid, received and net flow."""
+    return rankings.broker_money_flow(_totals(spark, folder))
+
+
+def price_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock, day and price: shares bought and sold and brokers."""
+    return rankings.volume_at_price(tables.trades(spark, folder))
+
+
+def accumulation_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of at least three consecutive trading days of net buying."""
+    trades = tables.trades(spark, folder)
+    return rankings.net_buy_streaks(broker_totals(trades), trades, min_days=3)
+
+
+def daily_pnl_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ten brokers with the highest total P&L."""
+    return rankings.broker_pnl_leaderboard(_reports(spark, folder))
+
+
+def monthly_broker_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker and month: summed P&L, active days and stocks."""
+    return rankings.broker_monthly_pnl(_reports(spark, folder))
+
+
+def broker_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker: share of stock-days that ended with a profit."""
+    return rankings.broker_win_rate(_reports(spark, folder))
+
+
+def stock_position_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock-day: brokers by position class, volume and P&L."""
+    return rankings.stock_daily_summary(_reports(spark, folder))
+
+
+def monthly_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly open, high, low, close, volume and turnover per stock."""
+    return rankings.stock_monthly_ohlc(tables.quotes(spark, folder))
+
+
+def buy_vwap_against_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock-day: brokers' volume-weighted buy price against the close."""
+    return rankings.market_vwap(tables.trades(spark, folder), tables.quotes(spark, folder))

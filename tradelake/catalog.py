@@ -15,11 +15,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradelake.operators import coverage, quality, rankings
+from tradelake.operators import coverage, history, quality, rankings
 from tradelake.operators.report import daily_report, daily_reports
 from tradelake.operators.totals import broker_totals
+from tradelake.plans import ingest, publish, scheduler
+from tradelake.schemas import DAILY_REPORT, QUOTES, TRADES
+from tradelake.session import fresh_dir
 from tradelake.sources import tables
+from tradelake.sources.lake import read_days, read_lake
 
 # Default report date: a Friday with trades and quotes.
 REPORT_DATE = dt.date(2020, 10, 30)
@@ -220,3 +225,118 @@ def monthly_candles(spark: SparkSession, folder: str) -> DataFrame:
 def buy_vwap_against_close(spark: SparkSession, folder: str) -> DataFrame:
     """Per stock-day: brokers' volume-weighted buy price against the close."""
     return rankings.market_vwap(tables.trades(spark, folder), tables.quotes(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Jobs that write: each writes below a fresh work folder and reads back.
+
+
+def published_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report of the default date as its lake partition; read it back."""
+    root = fresh_dir(spark, "daily-report")
+    publish.publish_reports(daily_report(tables.trades(spark, folder), tables.quotes(spark, folder), REPORT_DATE), root)
+    return publish.read_report(spark, root, REPORT_DATE)
+
+
+def published_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report of every date in one job (one file per date); read back."""
+    root = fresh_dir(spark, "reports")
+    publish.publish_reports(all_daily_reports(spark, folder), root)
+    return read_lake(spark, root, DAILY_REPORT)
+
+
+def published_period_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the default period's running history, replacing it; read back."""
+    root = fresh_dir(spark, "history")
+    report = history.in_period(all_daily_reports(spark, folder), HISTORY_PERIOD)
+    publish.publish_history(report, root, HISTORY_PERIOD)
+    return publish.read_history(spark, root, HISTORY_PERIOD)
+
+
+def full_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Running position and averages over the whole history, no restarts."""
+    return history.running_history(all_daily_reports(spark, folder))
+
+
+def period_history_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The default period's history in its original column layout."""
+    return history.export_history(history.history_report(all_daily_reports(spark, folder), HISTORY_PERIOD))
+
+
+def history_after_day_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the period's history before the report date, upsert that date, read it back."""
+    root = fresh_dir(spark, "history-upsert")
+    reports = all_daily_reports(spark, folder)
+    earlier = history.in_period(reports, HISTORY_PERIOD).where(F.col("trade_date") < F.lit(REPORT_DATE))
+    publish.publish_history(earlier, root, HISTORY_PERIOD)
+    day = daily_report(tables.trades(spark, folder), tables.quotes(spark, folder), REPORT_DATE)
+    publish.upsert_history_day(spark, day, root, HISTORY_PERIOD, REPORT_DATE)
+    return publish.read_history(spark, root, HISTORY_PERIOD).where(F.col("trade_date") == F.lit(REPORT_DATE))
+
+
+def positions_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair's running position as of the default report date."""
+    return history.latest_positions(full_history(spark, folder), REPORT_DATE)
+
+
+def report_first_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """First ten rows of the default date's report by stock and broker."""
+    return publish.preview(daily_report(tables.trades(spark, folder), tables.quotes(spark, folder), REPORT_DATE), 10)
+
+
+def ingested_trade_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the default date's trades in a raw lake; read the partition back."""
+    root = fresh_dir(spark, "raw-trades")
+    ingest.ingest_trades_day(tables.trades(spark, folder), REPORT_DATE, root)
+    return read_days(spark, root, TRADES, REPORT_DATE)
+
+
+def ingested_quote_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the default date's quotes (conflicts quarantined); read the partition back."""
+    root = fresh_dir(spark, "raw-quotes")
+    ingest.ingest_quotes_day(tables.quotes(spark, folder), REPORT_DATE, root, root + "-quarantine")
+    return read_days(spark, root, QUOTES, REPORT_DATE)
+
+
+def backfilled_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every trade date missing from the listed lake; read the new lake back."""
+    root = fresh_dir(spark, "backfill-trades")
+    ingest.backfill_trades(tables.trades(spark, folder), tables.lake_files(spark, folder), LAKE_ROOTS, root)
+    return read_lake(spark, root, TRADES)
+
+
+def backfilled_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every quote date after the floor missing from the listed lake; read back."""
+    root = fresh_dir(spark, "backfill-quotes")
+    ingest.backfill_quotes(
+        tables.quotes(spark, folder), tables.lake_files(spark, folder), LAKE_ROOTS, root, root + "-quarantine", QUOTE_FLOOR
+    )
+    return read_lake(spark, root, QUOTES)
+
+
+# ---------------------------------------------------------------------------
+# Scheduler requests.
+
+
+def request_business_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Business and calendar date of every scheduler request."""
+    return scheduler.business_dates(tables.run_requests(spark, folder), CUTOFF_HOUR)
+
+
+def request_work_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (job, target date) work items of dated requests."""
+    return scheduler.work_items(tables.run_requests(spark, folder), cutoff_hour=CUTOFF_HOUR)
+
+
+def served_daily_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve daily-report requests, publish each ready date once, list per request."""
+    per_request, reports = scheduler.daily_report_requests(
+        tables.run_requests(spark, folder),
+        tables.lake_files(spark, folder),
+        LAKE_ROOTS,
+        tables.trades(spark, folder),
+        tables.quotes(spark, folder),
+        CUTOFF_HOUR,
+    )
+    publish.publish_reports(reports, fresh_dir(spark, "requested-reports"))
+    return per_request

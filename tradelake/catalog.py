@@ -17,14 +17,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import coverage, history, quality, rankings
+from tradelake.operators import approx, coverage, history, quality, rankings
 from tradelake.operators.report import daily_report, daily_reports
 from tradelake.operators.totals import broker_totals
 from tradelake.plans import ingest, publish, scheduler
-from tradelake.schemas import DAILY_REPORT, QUOTES, TRADES
+from tradelake.schemas import DAILY_REPORT, LATE_ROWS, QUOTES, TRADES
 from tradelake.session import fresh_dir
 from tradelake.sources import tables
 from tradelake.sources.lake import read_days, read_lake
+from tradelake.streaming import jobs as streams
 
 # Default report date: a Friday with trades and quotes.
 REPORT_DATE = dt.date(2020, 10, 30)
@@ -340,3 +341,72 @@ def served_daily_report_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
     publish.publish_reports(reports, fresh_dir(spark, "requested-reports"))
     return per_request
+
+
+# ---------------------------------------------------------------------------
+# Approximate statistics over the whole history.
+
+
+def distinct_brokers_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct brokers per stock and month."""
+    return approx.approx_distinct_brokers(tables.trades(spark, folder))
+
+
+def trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate trade-size percentiles per stock."""
+    return approx.approx_trade_size_quantiles(tables.trades(spark, folder))
+
+
+def heavy_brokers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Brokers carrying at least one percent of a month's shares."""
+    return approx.heavy_brokers(tables.trades(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Streams over the source tables (each run reads what is available, then stops).
+
+
+def streamed_trade_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Land trades continuously under their trade dates; read the lake back."""
+    root = fresh_dir(spark, "stream-trades")
+    query = streams.land_trades(streams.stream_table(spark, folder, "broker_trades"), f"{root}/lake", f"{root}/checkpoint")
+    query.awaitTermination()
+    return read_lake(spark, f"{root}/lake", TRADES)
+
+
+def streamed_quote_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Land quotes continuously, withdrawing stock-days that turn conflicting; read back."""
+    root = fresh_dir(spark, "stream-quotes")
+    query = streams.maintain_quotes(
+        streams.stream_table(spark, folder, "daily_quotes"),
+        f"{root}/lake",
+        f"{root}/quarantine",
+        f"{root}/arrivals",
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_lake(spark, f"{root}/lake", QUOTES)
+
+
+def streamed_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the daily report current as trades and quotes stream in; read it back."""
+    root = fresh_dir(spark, "stream-reports")
+    query = streams.maintain_reports(
+        streams.stream_table(spark, folder, "broker_trades"),
+        streams.stream_table(spark, folder, "daily_quotes"),
+        f"{root}/reports",
+        f"{root}/arrivals",
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_lake(spark, f"{root}/reports", DAILY_REPORT)
+
+
+def streamed_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Count early and late trade rows per trading day as trades stream in."""
+    root = fresh_dir(spark, "stream-late")
+    query = streams.count_late_rows(
+        streams.stream_table(spark, folder, "broker_trades"), f"{root}/counts", f"{root}/checkpoint", CUTOFF_HOUR
+    )
+    query.awaitTermination()
+    return read_lake(spark, f"{root}/counts", LATE_ROWS)

@@ -94,6 +94,16 @@ HISTORY = T.StructType(
     ]
 )
 
+LATE_ROWS = T.StructType(
+    [
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("early_rows", T.LongType()),
+        T.StructField("late_rows", T.LongType()),
+        T.StructField("max_delay_days", T.IntegerType()),
+    ]
+)
+
 TRADE_COLUMNS = TRADES.fieldNames()
 QUOTE_COLUMNS = QUOTES.fieldNames()
 DAILY_REPORT_COLUMNS = DAILY_REPORT.fieldNames()

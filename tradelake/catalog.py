@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import approx, coverage, history, quality, rankings
+from tradelake.operators import approx, behaviour, coverage, direction, history, positions, quality, rankings, surveillance
 from tradelake.operators.report import daily_report, daily_reports
 from tradelake.operators.totals import broker_totals
 from tradelake.plans import ingest, publish, scheduler
@@ -410,3 +410,27 @@ def streamed_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_lake(spark, f"{root}/counts", LATE_ROWS)
+
+
+# ---------------------------------------------------------------------------
+# Analytics beyond the daily view.
+
+
+def carried_average_cost_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions carried across days, valued with the average cost method."""
+    return positions.average_cost_pnl(tables.trades(spark, folder), tables.quotes(spark, folder))
+
+
+def unusual_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker-stock-days far outside the pair's own recent history."""
+    return surveillance.unusual_broker_activity(_totals(spark, folder))
+
+
+def trader_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Brokers grouped by trading behaviour with k-means."""
+    return behaviour.broker_behaviour_clusters(all_daily_reports(spark, folder))
+
+
+def next_day_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-sample next-day direction scores from broker flows."""
+    return direction.next_day_direction(tables.trades(spark, folder), tables.quotes(spark, folder))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.quality import trading_day_index
+from tradelake.session import shared_dir
 from tradelake.operators.quotes import resolve_quotes
 from tradelake.operators.rankings import broker_concentration, main_force_net, market_vwap
 from tradelake.operators.totals import broker_totals
@@ -67,7 +68,9 @@ def next_day_direction(trades: DataFrame, quotes: DataFrame, train_share: float
     Columns: stock_id, trade_date, probability_up, predicted_up, actual_up
     (NULL when the next close is not known yet).
     """
-    data = direction_features(trades, quotes)
+    # Materialised once: training, the split and scoring all read it.
+    shared_dir(trades.sparkSession)
+    data = direction_features(trades, quotes).checkpoint(eager=True)
     days = trading_day_index(data)
     n_days = days.agg(F.max("day_index")).first()[0] or 0
     split = int(n_days * train_share)

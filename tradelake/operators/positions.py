@@ -19,9 +19,10 @@ By construction ``cum_realized_pnl + unrealized_pnl`` equals the cash received
 minus the cash paid so far plus the position valued at the close.
 
 The recursion depends on the sign of the running position, which window sums
-cannot express, so each pair's days are folded in a grouped pandas function.
-Input rows are per pair and day (already aggregated), so a group holds at most
-one row per trading day, whatever the trade volume.
+cannot express.  Rows (already aggregated per pair and day) are hash-partitioned
+by pair and sorted within partitions, then each Arrow batch is folded in one
+pass, carrying a pair's state across batch boundaries.  No group is ever
+gathered in one place, and a pair holds at most one row per trading day.
 """
 
 from __future__ import annotations
@@ -57,19 +58,74 @@ def _legs(bought: int, sold: int, cost: float, proceeds: float) -> tuple[int, in
     return buy_qty, sell_qty, buy_cash, sell_cash
 
 
-def _fold_pair(days: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("trade_date")
-    position = 0
-    avg_cost = 0.0
-    cum_realized = 0.0
-    out = []
-    for row in days.itertuples(index=False):
-        bought, sold, cost, proceeds = _legs(int(row.total_buy), int(row.total_sell), row.total_cost, row.total_proceeds)
+_OUT_COLUMNS = [
+    "stock_id", "broker_id", "trade_date", "position", "avg_cost", "realized_pnl",
+    "cum_realized_pnl", "close", "unrealized_pnl", "total_pnl",
+]
+
+
+class _PairFolder:
+    """Folds the days of consecutive pairs; state survives batch boundaries."""
+
+    def __init__(self) -> None:
+        self.pair = None
+        self.position = 0
+        self.avg_cost = 0.0
+        self.cum_realized = 0.0
+
+    def fold(self, batch: pd.DataFrame) -> pd.DataFrame:
+        stocks = batch["stock_id"].to_numpy()
+        brokers = batch["broker_id"].to_numpy()
+        bought_all = batch["total_buy"].to_numpy()
+        sold_all = batch["total_sell"].to_numpy()
+        cost_all = batch["total_cost"].to_numpy()
+        proceeds_all = batch["total_proceeds"].to_numpy()
+        closes = batch["close"].to_numpy()
+        n = len(batch)
+        position_out = [0] * n
+        avg_out = [None] * n
+        realized_out = [0.0] * n
+        cum_out = [0.0] * n
+        unreal_out = [None] * n
+        total_out = [None] * n
+        for i in range(n):
+            pair = (stocks[i], brokers[i])
+            if pair != self.pair:
+                self.pair, self.position, self.avg_cost, self.cum_realized = pair, 0, 0.0, 0.0
+            bought, sold, cost, proceeds = _legs(int(bought_all[i]), int(sold_all[i]), cost_all[i], proceeds_all[i])
+            realized = self._step(bought, sold, cost, proceeds)
+            self.cum_realized += realized
+            position_out[i] = self.position
+            avg_out[i] = self.avg_cost if self.position else None
+            realized_out[i] = realized
+            cum_out[i] = self.cum_realized
+            close = closes[i]
+            if close == close and close is not None:
+                unreal_out[i] = self.position * (close - self.avg_cost)
+                total_out[i] = self.cum_realized + unreal_out[i]
+        return pd.DataFrame(
+            {
+                "stock_id": stocks,
+                "broker_id": brokers,
+                "trade_date": batch["trade_date"].to_numpy(),
+                "position": position_out,
+                "avg_cost": avg_out,
+                "realized_pnl": realized_out,
+                "cum_realized_pnl": cum_out,
+                "close": closes,
+                "unrealized_pnl": unreal_out,
+                "total_pnl": total_out,
+            },
+            columns=_OUT_COLUMNS,
+        )
+
+    def _step(self, bought: int, sold: int, cost: float, proceeds: float) -> float:
         buy_px = cost / bought if bought else 0.0
         sell_px = proceeds / sold if sold else 0.0
-        matched = min(bought, sold) if bought > 0 and sold > 0 else 0
+        matched = min(bought, sold)
         realized = matched * (sell_px - buy_px)
         net = bought - sold
+        position, avg_cost = self.position, self.avg_cost
         if net > 0:
             cover = min(net, -position) if position < 0 else 0
             realized += cover * (avg_cost - buy_px)
@@ -87,23 +143,15 @@ def _fold_pair(days: pd.DataFrame) -> pd.DataFrame:
             if rest:
                 avg_cost = (-position * avg_cost + rest * sell_px) / (-position + rest) if position < 0 else sell_px
                 position -= rest
-        if position == 0:
-            avg_cost = 0.0
-        cum_realized += realized
-        close = None if pd.isna(row.close) else float(row.close)
-        unrealized = position * (close - avg_cost) if close is not None else None
-        total = cum_realized + unrealized if unrealized is not None else None
-        out.append(
-            (row.stock_id, row.broker_id, row.trade_date, position, avg_cost if position else None,
-             realized, cum_realized, close, unrealized, total)
-        )
-    return pd.DataFrame(
-        out,
-        columns=[
-            "stock_id", "broker_id", "trade_date", "position", "avg_cost", "realized_pnl",
-            "cum_realized_pnl", "close", "unrealized_pnl", "total_pnl",
-        ],
-    )
+        self.position = position
+        self.avg_cost = avg_cost if position else 0.0
+        return realized
+
+
+def _fold_partition(batches):
+    folder = _PairFolder()
+    for batch in batches:
+        yield folder.fold(batch)
 
 
 def average_cost_pnl(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -127,4 +175,5 @@ def average_cost_pnl(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         F.col("total_proceeds").cast("double").alias("total_proceeds"),
         F.col("close").cast("double").alias("close"),
     )
-    return days.groupBy("stock_id", "broker_id").applyInPandas(_fold_pair, AVERAGE_COST_SCHEMA)
+    ordered = days.repartition("stock_id", "broker_id").sortWithinPartitions("stock_id", "broker_id", "trade_date")
+    return ordered.mapInPandas(_fold_partition, AVERAGE_COST_SCHEMA)

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import approx, behaviour, coverage, direction, history, positions, quality, rankings, surveillance
+from tradelake.operators import approx, behaviour, coverage, cotrading, direction, history, positions, quality, rankings, surveillance
 from tradelake.operators.report import daily_report, daily_reports
 from tradelake.operators.totals import broker_totals
 from tradelake.plans import ingest, publish, scheduler
@@ -434,3 +434,8 @@ def trader_kinds(spark: SparkSession, folder: str) -> DataFrame:
 def next_day_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-sample next-day direction scores from broker flows."""
     return direction.next_day_direction(tables.trades(spark, folder), tables.quotes(spark, folder))
+
+
+def cotrading_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Brokers linked by accumulating the same stocks on at least 20 shared days."""
+    return cotrading.broker_cotrading_components(_totals(spark, folder), k=20)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import approx, behaviour, coverage, cotrading, direction, history, positions, quality, rankings, surveillance
-from tradelake.operators.report import daily_report, daily_reports
+from tradelake.operators.report import daily_report, daily_reports, export_daily
 from tradelake.operators.totals import broker_totals
 from tradelake.plans import ingest, publish, scheduler
 from tradelake.schemas import DAILY_REPORT, LATE_ROWS, QUOTES, TRADES
@@ -439,3 +439,8 @@ def next_day_scores(spark: SparkSession, folder: str) -> DataFrame:
 def cotrading_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Brokers linked by accumulating the same stocks on at least 20 shared days."""
     return cotrading.broker_cotrading_components(_totals(spark, folder), k=20)
+
+
+def daily_report_original_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The default date's report with original column names and FLOAT/INT types."""
+    return export_daily(daily_report(tables.trades(spark, folder), tables.quotes(spark, folder), REPORT_DATE))

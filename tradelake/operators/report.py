@@ -106,3 +106,30 @@ def daily_report(trades: DataFrame, quotes: DataFrame, day: dt.date) -> DataFram
     """The report for one date; the date filter reaches both Parquet scans."""
     on_day = F.col("trade_date") == F.lit(day)
     return daily_reports(trades.where(on_day), quotes.where(on_day))
+
+
+def export_daily(report: DataFrame) -> DataFrame:
+    """The report in its original 16-column layout: original names, FLOAT money and INT shares.
+
+    FLOAT keeps about seven significant digits, so large money values lose cents;
+    the decimal report stays the system of record.
+    """
+    f, i = "float", "int"
+    return report.select(
+        F.col("stock_id").alias("sID"),
+        F.col("broker_id").alias("bID"),
+        F.col("trade_date").alias("Date"),
+        F.col("open").cast(f).alias("open"),
+        F.col("close").cast(f).alias("close"),
+        F.col("total_buy").cast(i).alias("total_buy"),
+        F.col("total_cost").cast(f).alias("total_cost"),
+        F.col("total_sell").cast(i).alias("total_sell"),
+        F.col("total_proceeds").cast(f).alias("total_recieve"),
+        F.col("net_position").cast(i).alias("storage"),
+        F.col("avg_buy_price").cast(f).alias("avg_buy_price"),
+        F.col("avg_sell_price").cast(f).alias("avg_sell_price"),
+        F.col("realized_pnl").cast(f).alias("realize_ProfitLoss"),
+        F.col("unrealized_pnl").cast(f).alias("unrealize_ProfitLoss"),
+        F.col("total_pnl").cast(f).alias("total_ProfitLoss"),
+        F.col("return_rate").cast(f).alias("return_rate_%"),
+    )

@@ -108,3 +108,16 @@ REPORT_PREVIEW_SQL = (
     report_ctes(f"WHERE trade_date = {REPORT_DATE_LITERAL}")
     + "\nSELECT * FROM report ORDER BY encode(stock_id), encode(broker_id) LIMIT 10"
 )
+
+DAILY_REPORT_EXPORT_SQL = (
+    report_ctes(f"WHERE trade_date = {REPORT_DATE_LITERAL}")
+    + """
+SELECT stock_id AS sID, broker_id AS bID, trade_date AS Date, CAST(open AS FLOAT) AS open,
+       CAST(close AS FLOAT) AS close, CAST(total_buy AS INTEGER) AS total_buy,
+       CAST(total_cost AS FLOAT) AS total_cost, CAST(total_sell AS INTEGER) AS total_sell,
+       CAST(total_proceeds AS FLOAT) AS total_recieve, CAST(net_position AS INTEGER) AS storage,
+       CAST(avg_buy_price AS FLOAT) AS avg_buy_price, CAST(avg_sell_price AS FLOAT) AS avg_sell_price,
+       CAST(realized_pnl AS FLOAT) AS realize_ProfitLoss, CAST(unrealized_pnl AS FLOAT) AS unrealize_ProfitLoss,
+       CAST(total_pnl AS FLOAT) AS total_ProfitLoss, CAST(return_rate AS FLOAT) AS "return_rate_%"
+FROM report"""
+)

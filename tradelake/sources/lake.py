@@ -18,14 +18,16 @@ from pyspark.sql import types as T
 DATE_COLUMN = "trade_date"
 
 
-def overwrite_days(df: DataFrame, root: str, column: str = DATE_COLUMN) -> None:
+def overwrite_days(df: DataFrame, root: str, column: str = DATE_COLUMN, sort_by: tuple[str, ...] = ()) -> None:
     """Replace the lake partitions of the dates present in ``df``, one file per date.
 
     A date with no rows in ``df`` is not written, so it gets no partition.
     """
+    by_day = df.repartition(column)
+    if sort_by:
+        by_day = by_day.sortWithinPartitions(column, *sort_by)
     (
-        df.repartition(column)
-        .write.mode("overwrite")
+        by_day.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(root)

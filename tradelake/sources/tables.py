@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelake.schemas import TABLES
 
@@ -30,3 +32,21 @@ def lake_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_requests")
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Exactly the declared columns, each cast to its declared type (one projection).
+
+    For sources whose types drift from the declaration, such as database reads;
+    extra source columns are dropped.  A value that cannot be cast fails the job.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def register_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Register the raw tables of ``folder`` as temporary views for ``spark.sql``."""
+    names = []
+    for name in TABLES:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+        names.append(name)
+    return names

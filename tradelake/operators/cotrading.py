@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tradelake.session import shared_dir
 
 MIN_SHARED_DAYS = 20
-MAX_ROUNDS = 100
 
 
 def _pair_counts(batches):
@@ -89,15 +88,19 @@ def cotrading_links(totals: DataFrame, k: int = MIN_SHARED_DAYS) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(broker_id, component, component_size) by minimum-label propagation."""
+def connected_components(links: DataFrame) -> DataFrame:
+    """(broker_id, component, component_size) by minimum-label propagation.
+
+    Labels only decrease, so the rounds end after at most the longest shortest
+    path of a component; there is no round limit that could cut a result short.
+    """
     spark = links.sparkSession
     shared_dir(spark)
     edges = links.select(F.col("broker_a").alias("src"), F.col("broker_b").alias("dst"))
     edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint(eager=True)
     labels = edges.select(F.col("src").alias("broker_id")).distinct().withColumn("label", F.col("broker_id"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels.withColumnRenamed("broker_id", "src"), "src").select(
             F.col("dst").alias("broker_id"), "label"
         )

@@ -19,13 +19,20 @@ checkpoint, so the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.session import shared_dir
 
+# The batch functions below run in Python workers; shipping this module by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MIN_SHARED_DAYS = 20
 
 

@@ -27,13 +27,20 @@ gathered in one place, and a pair holds at most one row per trading day.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.operators.quotes import QUOTE_KEY, resolve_quotes
 from tradelake.operators.totals import trade_sums
 
+# The batch functions below run in Python workers; shipping this module by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 AVERAGE_COST_SCHEMA = (
     "stock_id string, broker_id string, trade_date date, position long, avg_cost double, "
     "realized_pnl double, cum_realized_pnl double, close double, unrealized_pnl double, total_pnl double"

@@ -5,6 +5,7 @@ from tradelake.functions.dates import (
     business_date,
     calendar_date,
     date_in_path,
+    iso_date,
     month_of,
     period_start_end,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "business_date",
     "calendar_date",
     "date_in_path",
+    "iso_date",
     "month_of",
     "normalized_broker_code",
     "period_start_end",

@@ -34,6 +34,11 @@ def date_in_path(path: Column) -> Column:
     return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def iso_date(day: Column) -> Column:
+    """A date as ISO text, ``yyyy-mm-dd``."""
+    return F.date_format(day, "yyyy-MM-dd")
+
+
 def month_of(day: Column) -> Column:
     """``yyyy-mm`` of a date."""
     return F.date_format(day, "yyyy-MM")

@@ -39,19 +39,23 @@ def top_net_sellers(totals: DataFrame, n: int = TOP_BROKERS) -> DataFrame:
 def main_force_net(totals: DataFrame, n: int = TOP_BROKERS) -> DataFrame:
     """Net shares of the top ``n`` net buyers against the top ``n`` net sellers.
 
-    Buyers and sellers are ranked in one window keyed by the side of the
-    position, then folded in one aggregation.
+    Ordered by net position descending, the buyers come first, so their row
+    number is their rank among buyers; ascending, the sellers come first.  Both
+    windows share the stock-day partitioning, and so does the final fold, so the
+    job shuffles the broker totals once.
     """
-    side = F.signum("net_position")
-    rank = F.row_number().over(
-        Window.partitionBy(*STOCK_DAY, side).orderBy(F.desc(F.abs("net_position")), F.asc("broker_id"))
-    )
-    ranked = totals.select(*STOCK_DAY, "broker_id", "net_position", rank.alias("rank"))
+    day = Window.partitionBy(*STOCK_DAY)
+    buy_rank = F.row_number().over(day.orderBy(F.desc_nulls_last("net_position"), F.asc("broker_id")))
+    sell_rank = F.row_number().over(day.orderBy(F.asc_nulls_last("net_position"), F.asc("broker_id")))
+    ranked = totals.select(*STOCK_DAY, "net_position", buy_rank.alias("buy_rank"), sell_rank.alias("sell_rank"))
     net = F.col("net_position")
-    top = F.col("rank") <= n
     agg = ranked.groupBy(*STOCK_DAY).agg(
-        F.coalesce(F.sum(F.when((net > 0) & top, net)), F.lit(0).cast("bigint")).alias("top_buy_shares"),
-        F.coalesce(F.sum(F.when((net < 0) & top, net)), F.lit(0).cast("bigint")).alias("top_sell_shares"),
+        F.coalesce(F.sum(F.when((net > 0) & (F.col("buy_rank") <= n), net)), F.lit(0).cast("bigint")).alias(
+            "top_buy_shares"
+        ),
+        F.coalesce(F.sum(F.when((net < 0) & (F.col("sell_rank") <= n), net)), F.lit(0).cast("bigint")).alias(
+            "top_sell_shares"
+        ),
         F.count_if(net > 0).alias("n_net_buyers"),
         F.count_if(net < 0).alias("n_net_sellers"),
     )

@@ -15,6 +15,8 @@ CASES = [
     (catalog.trades_off_quoted_range, sql.OFF_RANGE_TRADES_SQL),
     (catalog.price_change_mismatches, sql.QUOTE_CHANGE_CHECK_SQL),
     (catalog.missing_quote_days, sql.QUOTE_GAPS_SQL),
+    (catalog.report_coverage_by_day, sql.REPORT_COVERAGE_SQL),
+    (catalog.quarantine_by_day, sql.TRADE_QUARANTINE_SUMMARY_SQL),
 ]
 
 
@@ -28,3 +30,9 @@ def test_matches_reference_sql(spark, request, folder, job, query):
 def test_conform_and_quarantine_partition_the_input(spark, odd):
     total = catalog.valid_trades(spark, odd).count() + catalog.rejected_trades(spark, odd).count()
     assert total == catalog.tables.trades(spark, odd).count()
+
+
+def test_report_coverage_accounts_for_every_position(spark, odd):
+    rows = catalog.report_coverage_by_day(spark, odd).collect()
+    assert all(r.positions == r.reported + r.without_quote + r.conflicting_quote + r.null_net_position for r in rows)
+    assert sum(r.reported for r in rows) == catalog.all_daily_reports(spark, odd).count()

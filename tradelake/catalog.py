@@ -444,3 +444,13 @@ def cotrading_groups(spark: SparkSession, folder: str) -> DataFrame:
 def daily_report_original_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The default date's report with original column names and FLOAT/INT types."""
     return export_daily(daily_report(tables.trades(spark, folder), tables.quotes(spark, folder), REPORT_DATE))
+
+
+def report_coverage_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day, positions that reach the report and why the others do not."""
+    return quality.report_coverage(tables.trades(spark, folder), tables.quotes(spark, folder))
+
+
+def quarantine_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day and rule, rejected trade rows."""
+    return quality.trade_quarantine_summary(tables.trades(spark, folder))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.codes import normalized_broker_code
 from tradelake.functions.dates import business_date
 from tradelake.operators.quotes import CONFLICT_REASON, QUOTE_KEY, quote_variants, resolve_quotes
+from tradelake.operators.totals import trade_sums
 from tradelake.schemas import TRADE_COLUMNS, TRADES
 
 
@@ -199,3 +200,35 @@ def quote_gaps(quotes: DataFrame) -> DataFrame:
         index, "day_index"
     )
     return expected.join(present, ["stock_id", "trade_date"], "left_anti").select("stock_id", "trade_date")
+
+
+def report_coverage(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per trading day: broker positions that reach the report and why others do not.
+
+    A position (stock, broker, day) is left out of the daily report when its
+    stock-day has no quote, when its quotes conflict, or when its net position is
+    NULL.  All positions are classified in one pass after a left join of the
+    per-position sums with a per stock-day quote status.
+    """
+    sums = trade_sums(trades).select(*QUOTE_KEY, "net_position")
+    status = quote_variants(quotes).select(*QUOTE_KEY, "consistent")
+    joined = sums.join(status, QUOTE_KEY, "left")
+    no_quote = F.col("consistent").isNull()
+    conflict = F.col("consistent") == F.lit(False)
+    null_net = F.col("net_position").isNull()
+    return joined.groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_if(F.col("consistent") & ~null_net).alias("reported"),
+        F.count_if(no_quote).alias("without_quote"),
+        F.count_if(conflict).alias("conflicting_quote"),
+        F.count_if(F.col("consistent") & null_net).alias("null_net_position"),
+    )
+
+
+def trade_quarantine_summary(trades: DataFrame) -> DataFrame:
+    """Per trading day and broken rule: rejected trade rows (repeats counted)."""
+    return (
+        trade_quality_issues(trades)
+        .groupBy("trade_date", "reason")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("stock_id").alias("n_stocks"))
+    )

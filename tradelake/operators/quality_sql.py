@@ -90,3 +90,20 @@ spans AS (SELECT stock_id, min(trade_date) AS first_day, max(trade_date) AS last
 SELECT s.stock_id, d.trade_date
 FROM spans s JOIN days d ON d.trade_date BETWEEN s.first_day AND s.last_day
 WHERE NOT EXISTS (SELECT 1 FROM daily_quotes q WHERE q.stock_id = s.stock_id AND q.trade_date = d.trade_date)"""
+
+REPORT_COVERAGE_SQL = """
+WITH sums AS (SELECT stock_id, trade_date, broker_id, sum(buy_qty) - sum(sell_qty) AS net
+              FROM broker_trades GROUP BY stock_id, trade_date, broker_id),
+status AS (SELECT stock_id, trade_date, count(*) = 1 AS consistent
+           FROM (SELECT DISTINCT * FROM daily_quotes) d GROUP BY stock_id, trade_date)
+SELECT s.trade_date, count(*) AS positions,
+       count(*) FILTER (WHERE q.consistent AND s.net IS NOT NULL) AS reported,
+       count(*) FILTER (WHERE q.consistent IS NULL) AS without_quote,
+       count(*) FILTER (WHERE q.consistent = false) AS conflicting_quote,
+       count(*) FILTER (WHERE q.consistent AND s.net IS NULL) AS null_net_position
+FROM sums s LEFT JOIN status q ON s.stock_id = q.stock_id AND s.trade_date = q.trade_date
+GROUP BY s.trade_date"""
+
+TRADE_QUARANTINE_SUMMARY_SQL = f"""
+SELECT trade_date, reason, count(*) AS n_rows, count(DISTINCT stock_id) AS n_stocks
+FROM ({TRADE_QUALITY_ISSUES_SQL}) q GROUP BY trade_date, reason"""

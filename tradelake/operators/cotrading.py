@@ -76,7 +76,10 @@ def cotrading_links(totals: DataFrame, k: int = MIN_SHARED_DAYS) -> DataFrame:
     """(broker_a, broker_b, shared_days) for linked brokers, broker_a < broker_b."""
     buys = totals.where(F.col("net_position") > 0).select("stock_id", "trade_date", "broker_id").distinct()
     # Numeric ids keep the per-event pair arrays compact; names are restored after counting.
-    ids = buys.select("broker_id").distinct().withColumn("bid", F.monotonically_increasing_id())
+    # Generated ids are not stable under recomputation, so the id table (one row
+    # per broker) is materialised once and every use reads the same ids.
+    shared_dir(totals.sparkSession)
+    ids = buys.select("broker_id").distinct().withColumn("bid", F.monotonically_increasing_id()).checkpoint(eager=True)
     events = (
         buys.join(ids, "broker_id")
         .select(F.concat_ws("|", "stock_id", F.col("trade_date").cast("string")).alias("event"), "bid")

@@ -147,20 +147,26 @@ def quote_trade_reconciliation(trades: DataFrame, quotes: DataFrame) -> DataFram
 def off_range_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Trade rows priced outside their stock-day's quoted low-high range.
 
-    The trade side is the large one; adaptive execution splits a dominant
-    stock-day's partition when the quote side cannot be broadcast.
+    The check depends only on the price, so trades are first reduced to their
+    distinct (stock, day, price) keys (combined map-side), those keys are checked
+    against the quoted ranges, and only then are the raw rows matched to the
+    few off-range keys.  Raw rows are never shuffled by stock-day, so a stock
+    holding a large share of the rows does not land in one task.
     """
+    price_key = [*QUOTE_KEY, "price"]
     ranges = (
         resolve_quotes(quotes)
         .where(F.col("low").isNotNull() & F.col("high").isNotNull() & (F.col("high") >= F.col("low")))
         .select(*QUOTE_KEY, "low", "high")
     )
     priced = trades.where(F.col("price").isNotNull())
-    return (
-        priced.join(ranges, QUOTE_KEY, "inner")
+    off_keys = (
+        priced.select(*price_key)
+        .distinct()
+        .join(ranges, QUOTE_KEY, "inner")
         .where((F.col("price") < F.col("low")) | (F.col("price") > F.col("high")))
-        .select(*TRADE_COLUMNS, "low", "high")
     )
+    return priced.join(off_keys, price_key, "inner").select(*TRADE_COLUMNS, "low", "high")
 
 
 def quote_change_check(quotes: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Writes use Spark's dynamic partition overwrite, so only the dates present in
 the written DataFrame are replaced and every other date is left untouched.
-Rows are hash-partitioned by date first, so each date is written by one task
-as one file, while different dates are written in parallel.
+Reports are hash-partitioned by date first, so each date is written by one
+task as one file while different dates are written in parallel; raw data is
+rebalanced by date instead, so an unusually large day is split over writers.
 """
 
 from __future__ import annotations
@@ -18,12 +19,22 @@ from pyspark.sql import types as T
 DATE_COLUMN = "trade_date"
 
 
-def overwrite_days(df: DataFrame, root: str, column: str = DATE_COLUMN, sort_by: tuple[str, ...] = ()) -> None:
-    """Replace the lake partitions of the dates present in ``df``, one file per date.
+def overwrite_days(
+    df: DataFrame,
+    root: str,
+    column: str = DATE_COLUMN,
+    sort_by: tuple[str, ...] = (),
+    one_file_per_day: bool = True,
+) -> None:
+    """Replace the lake partitions of the dates present in ``df``.
 
+    With ``one_file_per_day`` each date is written by one task as one file.
+    Otherwise rows are rebalanced by date: adaptive execution splits a date
+    that is much larger than the others over several writers and packs small
+    dates together, so raw data of any skew is written in parallel.
     A date with no rows in ``df`` is not written, so it gets no partition.
     """
-    by_day = df.repartition(column)
+    by_day = df.repartition(column) if one_file_per_day else df.hint("rebalance", column)
     if sort_by:
         by_day = by_day.sortWithinPartitions(column, *sort_by)
     (

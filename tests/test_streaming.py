@@ -1,5 +1,6 @@
 """Streams give the batch results whatever the batch sizes, stops and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -110,3 +111,64 @@ def test_late_row_stream_matches_batch_counts(spark, staged, odd):
 )
 def test_catalog_streams_over_whole_tables(spark, sf, job, query):
     assert_same(job(spark, sf), sf, query)
+
+
+def test_later_conflict_withdraws_landed_quote_and_report_rows(spark):
+    """A stock-day landed from a first batch disappears once a conflicting quote arrives."""
+    from tests.golden import D29, D30, QUOTE_ROWS, TRADE_ROWS, quotes_df, trades_df
+
+    work = tempfile.mkdtemp(prefix="stream-conflict-")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    quotes = quotes_df(spark)
+    trades = trades_df(spark)
+    # First arrival: all trades and quotes (rows made up for the test).
+    trades.coalesce(1).write.parquet(os.path.join(work, "t1"))
+    quotes.coalesce(1).write.parquet(os.path.join(work, "q1"))
+    # Later arrival: a conflicting close for 2330 on both days; 2330 is the only stock quoted on D30.
+    later = quotes.where("stock_id = '2330' AND trade_date IN (DATE'2020-10-29', DATE'2020-10-30')").withColumn(
+        "close", (F.col("close") + F.lit(1)).cast("decimal(12,2)")
+    )
+    later.coalesce(1).write.parquet(os.path.join(work, "q2"))
+
+    import glob
+    import shutil
+
+    def arrive(folder, name):
+        src = glob.glob(os.path.join(work, folder, "*.parquet"))[0]
+        shutil.copy(src, os.path.join(inbox, name))
+
+    out = os.path.join(work, "out")
+    arrive("t1", "broker_trades-001.parquet")
+    arrive("q1", "daily_quotes-001.parquet")
+
+    def run():
+        q = streams.maintain_quotes(
+            streams.stream_table(spark, inbox, "daily_quotes", files_per_batch=1),
+            f"{out}/quotes", f"{out}/quarantine", f"{out}/qarr", f"{out}/qck",
+        )
+        q.awaitTermination()
+        r = streams.maintain_reports(
+            streams.stream_table(spark, inbox, "broker_trades", files_per_batch=1),
+            streams.stream_table(spark, inbox, "daily_quotes", files_per_batch=1),
+            f"{out}/reports", f"{out}/rarr", f"{out}/rck",
+        )
+        r.awaitTermination()
+
+    run()
+    landed = read_lake(spark, f"{out}/quotes", QUOTES)
+    assert landed.where("stock_id = '2330'").count() == 3
+    assert read_lake(spark, f"{out}/reports", DAILY_REPORT).where(F.col("trade_date") == D30).count() == 1
+
+    arrive("q2", "daily_quotes-002.parquet")
+    run()
+    landed = read_lake(spark, f"{out}/quotes", QUOTES)
+    assert {(r.stock_id, r.trade_date) for r in landed.where("stock_id = '2330'").collect()} == {("2330", dt.date(2020, 11, 2))}
+    assert landed.count() == len(QUOTE_ROWS) - 2
+    quarantined = read_lake(spark, f"{out}/quarantine", QUOTES)
+    assert quarantined.count() == 4
+    reports = read_lake(spark, f"{out}/reports", DAILY_REPORT)
+    assert reports.where(F.col("trade_date") == D30).count() == 0
+    assert reports.where((F.col("stock_id") == "2330") & (F.col("trade_date") == D29)).count() == 0
+    assert reports.where(F.col("stock_id") == "0050").count() == 1
+    assert len(TRADE_ROWS) > 0

@@ -1,11 +1,8 @@
 """Reference SQL (DuckDB dialect) for the data-quality checks."""
 
-_RESOLVED = """resolved_quotes AS (
-    SELECT d.* FROM (SELECT DISTINCT * FROM daily_quotes) d
-    JOIN (SELECT stock_id, trade_date FROM (SELECT DISTINCT * FROM daily_quotes) x
-          GROUP BY stock_id, trade_date HAVING count(*) = 1) k
-      ON d.stock_id = k.stock_id AND d.trade_date = k.trade_date
-)"""
+from tradelake.operators.report_sql import RESOLVED_QUOTES_SQL
+
+_RESOLVED = f"resolved_quotes AS ({RESOLVED_QUOTES_SQL}\n)"
 
 _REASON = """CASE WHEN price IS NULL THEN 'null_price'
             WHEN price <= 0 THEN 'nonpositive_price'

@@ -1,15 +1,10 @@
 """Reference SQL (DuckDB dialect) for broker rankings, flows and summaries."""
 
-from tradelake.operators.report_sql import BROKER_TOTALS_SQL, REBUILD_REPORTS_SQL
+from tradelake.operators.report_sql import BROKER_TOTALS_SQL, REBUILD_REPORTS_SQL, RESOLVED_QUOTES_SQL
 
 _TOTALS = f"WITH totals AS ({BROKER_TOTALS_SQL})"
 _REPORT = f"WITH report_rows AS ({REBUILD_REPORTS_SQL})"
-_RESOLVED = """resolved_quotes AS (
-    SELECT d.* FROM (SELECT DISTINCT * FROM daily_quotes) d
-    JOIN (SELECT stock_id, trade_date FROM (SELECT DISTINCT * FROM daily_quotes) x
-          GROUP BY stock_id, trade_date HAVING count(*) = 1) k
-      ON d.stock_id = k.stock_id AND d.trade_date = k.trade_date
-)"""
+_RESOLVED = f"resolved_quotes AS ({RESOLVED_QUOTES_SQL}\n)"
 
 TOP_NET_BUYERS_SQL = _TOTALS + """
 SELECT * FROM (

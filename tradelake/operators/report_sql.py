@@ -22,6 +22,13 @@ def _money(cents: str) -> str:
     return f"CAST(({cents}) / 100.0 AS DECIMAL(20,2))"
 
 
+# Quotes with exact repeats collapsed and conflicting stock-days removed.
+RESOLVED_QUOTES_SQL = """
+    SELECT d.* FROM (SELECT DISTINCT * FROM daily_quotes) d
+    JOIN (SELECT stock_id, trade_date FROM (SELECT DISTINCT * FROM daily_quotes) x
+          GROUP BY stock_id, trade_date HAVING count(*) = 1) k
+      ON d.stock_id = k.stock_id AND d.trade_date = k.trade_date"""
+
 RESOLVED_QUOTES_CTE = """
 resolved_quotes AS (
     SELECT d.* FROM (SELECT DISTINCT * FROM daily_quotes {where}) d

@@ -1,14 +1,11 @@
 """Reference SQL (DuckDB dialect) for what ingest and backfill jobs land."""
 
 from tradelake.operators.coverage_sql import MISSING_QUOTE_DATES_SQL, MISSING_TRADE_DATES_SQL
+from tradelake.operators.report_sql import RESOLVED_QUOTES_SQL
 
 DAY_LITERAL = "DATE '2020-10-30'"
 
-_RESOLVED = """
-    SELECT d.* FROM (SELECT DISTINCT * FROM daily_quotes) d
-    JOIN (SELECT stock_id, trade_date FROM (SELECT DISTINCT * FROM daily_quotes) x
-          GROUP BY stock_id, trade_date HAVING count(*) = 1) k
-      ON d.stock_id = k.stock_id AND d.trade_date = k.trade_date"""
+_RESOLVED = RESOLVED_QUOTES_SQL
 
 INGEST_TRADES_DAY_SQL = f"SELECT * FROM broker_trades WHERE trade_date = {DAY_LITERAL}"
 

@@ -1,15 +1,11 @@
 """Reference SQL (DuckDB dialect) for what the streams leave once all input is read."""
 
 from tradelake.operators.quality_sql import LATE_TRADE_ROWS_SQL
-from tradelake.operators.report_sql import REBUILD_REPORTS_SQL
+from tradelake.operators.report_sql import REBUILD_REPORTS_SQL, RESOLVED_QUOTES_SQL
 
 STREAMED_TRADES_SQL = "SELECT * FROM broker_trades"
 
-STREAMED_QUOTES_SQL = """
-SELECT d.* FROM (SELECT DISTINCT * FROM daily_quotes) d
-JOIN (SELECT stock_id, trade_date FROM (SELECT DISTINCT * FROM daily_quotes) x
-      GROUP BY stock_id, trade_date HAVING count(*) = 1) k
-  ON d.stock_id = k.stock_id AND d.trade_date = k.trade_date"""
+STREAMED_QUOTES_SQL = RESOLVED_QUOTES_SQL
 
 STREAMED_REPORTS_SQL = REBUILD_REPORTS_SQL
 

@@ -67,11 +67,9 @@ def quote_quality_issues(quotes: DataFrame) -> DataFrame:
         "missing_prices": (vol > 0) & any_null,
         "prices_without_volume": (vol == 0) & any_set,
     }
-    row = F.struct(*[c for c in quotes.columns if c not in QUOTE_KEY])
-    counts = quotes.groupBy(*QUOTE_KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        (~F.min(row).eqNullSafe(F.max(row))).alias("conflict"),
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in per_row.items()],
+    flag_counts = {name: F.count_if(F.coalesce(cond, F.lit(False))) for name, cond in per_row.items()}
+    counts = quote_variants(quotes, flag_counts).select(
+        *QUOTE_KEY, F.col("n_rows").alias("n"), (~F.col("consistent")).alias("conflict"), *per_row
     )
     reasons = F.array(
         F.struct(F.lit(CONFLICT_REASON).alias("reason"), F.when(F.col("conflict"), F.col("n")).otherwise(0).alias("n_rows")),

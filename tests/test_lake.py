@@ -115,3 +115,19 @@ def test_golden_history_rows(spark):
     assert float(r.cum_proceeds) == 531000.0 and r.avg_sell_price == pytest.approx(106.2) and r.cum_position == 1000
     nov = history_report(report, "2020-11").collect()
     assert [(r.cum_buy, r.cum_sell, r.cum_position) for r in nov] == [(0, 4000, -4000)]
+
+
+def test_a_day_without_trades_publishes_and_reads_back_empty(spark, sf):
+    day = dt.date(2020, 8, 14)
+    trades, quotes = tables.trades(spark, sf), tables.quotes(spark, sf)
+    assert trades.where(F.col("trade_date") == day).count() == 0
+    from tradelake.operators.report import daily_report
+
+    root = _root()
+    publish.publish_reports(daily_report(trades, quotes, day), root)
+    assert publish.read_report(spark, root, day).count() == 0
+    hist = _root()
+    publish.upsert_history_day(spark, daily_report(trades, quotes, day), hist, "2020-08", day)
+    assert publish.read_history(spark, hist, "2020-08").count() == 0
+    ingest.ingest_trades_day(trades, day, root + "-raw")
+    assert read_lake(spark, root + "-raw", TRADES).count() == 0

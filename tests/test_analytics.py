@@ -96,3 +96,33 @@ def test_direction_scores_only_held_out_days(spark, sf):
     known = [r for r in rows if r.actual_up is not None]
     accuracy = sum(r.predicted_up == r.actual_up for r in known) / len(known)
     assert 0.0 <= accuracy <= 1.0
+
+
+def test_direction_model_learns_a_planted_signal(spark):
+    """Made-up market: the day's main-force flow decides whether the next close rises."""
+    import random
+
+    from tradelake.operators.direction import next_day_direction
+
+    rng = random.Random(11)
+    start = dt.date(2021, 1, 4)
+    days = [start + dt.timedelta(days=i) for i in range(80)]
+    trade_rows, quote_rows = [], []
+    for stock in ("1101", "1102", "2330", "2454", "2603"):
+        close = Decimal("100.00")
+        for day in days:
+            up = rng.random() < 0.5
+            size = rng.randint(5, 20) * 1000
+            # On up days B001 buys big and B002 sells a little; on down days the reverse.
+            b001 = (size, 0) if up else (0, size)
+            b002 = (0, size // 10) if up else (size // 10, 0)
+            trade_rows.append(("B001", stock, day, 1, close, *b001, T0))
+            trade_rows.append(("B002", stock, day, 2, close, *b002, T0))
+            trade_rows.append(("B003", stock, day, 3, close, 1000, 1000, T0))
+            quote_rows.append((stock, day, size, size * 100, close, close, close, close, Decimal("0.00"), 3, T0))
+            close = close + (Decimal("1.00") if up else Decimal("-1.00"))
+    scores = next_day_direction(spark.createDataFrame(trade_rows, TRADES), spark.createDataFrame(quote_rows, QUOTES))
+    known = [r for r in scores.collect() if r.actual_up is not None]
+    assert len(known) > 50
+    accuracy = sum(r.predicted_up == r.actual_up for r in known) / len(known)
+    assert accuracy > 0.9, accuracy

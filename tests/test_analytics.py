@@ -126,3 +126,27 @@ def test_direction_model_learns_a_planted_signal(spark):
     assert len(known) > 50
     accuracy = sum(r.predicted_up == r.actual_up for r in known) / len(known)
     assert accuracy > 0.9, accuracy
+
+
+def test_clusters_separate_planted_trader_kinds(spark):
+    """Made-up brokers of three kinds: day traders, accumulators and sellers."""
+    from tradelake.operators.behaviour import broker_behaviour_clusters
+    from tradelake.operators.report import daily_reports
+
+    days = [dt.date(2021, 2, 1) + dt.timedelta(days=i) for i in range(20)]
+    stocks = ["1101", "1102", "2330"]
+    kinds = {"D": (1000, 1000), "A": (2000, 0), "S": (0, 2000)}
+    trades, quotes = [], []
+    for day in days:
+        for stock in stocks:
+            quotes.append(_quote(day, "50", stock))
+            for kind, (buy, sell) in kinds.items():
+                for i in range(6):
+                    trades.append(_trade(day, "50", buy, sell, broker=f"{kind}{i:03d}", stock=stock))
+    report = daily_reports(spark.createDataFrame(trades, TRADES), spark.createDataFrame(quotes, QUOTES))
+    rows = broker_behaviour_clusters(report, k=3).collect()
+    by_kind = {}
+    for r in rows:
+        by_kind.setdefault(r.broker_id[0], set()).add(r.cluster)
+    assert all(len(clusters) == 1 for clusters in by_kind.values()), by_kind
+    assert len({next(iter(c)) for c in by_kind.values()}) == 3

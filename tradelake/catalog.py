@@ -17,7 +17,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import approx, behaviour, coverage, cotrading, direction, history, positions, quality, rankings, surveillance
+from tradelake.operators import (
+    approx,
+    behaviour,
+    cotrading,
+    coverage,
+    direction,
+    history,
+    positions,
+    quality,
+    rankings,
+    surveillance,
+)
 from tradelake.operators.report import daily_report, daily_reports, export_daily
 from tradelake.operators.totals import broker_totals
 from tradelake.plans import ingest, publish, scheduler

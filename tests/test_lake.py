@@ -131,3 +131,21 @@ def test_a_day_without_trades_publishes_and_reads_back_empty(spark, sf):
     assert publish.read_history(spark, hist, "2020-08").count() == 0
     ingest.ingest_trades_day(trades, day, root + "-raw")
     assert read_lake(spark, root + "-raw", TRADES).count() == 0
+
+
+def test_history_upsert_is_idempotent_and_equals_recompute(spark, sf):
+    from tradelake.operators.history import history_report, in_period
+    from tradelake.operators.report import daily_report
+
+    trades, quotes = tables.trades(spark, sf), tables.quotes(spark, sf)
+    reports = daily_reports(trades, quotes)
+    day = dt.date(2020, 10, 30)
+    root = _root()
+    publish.publish_history(in_period(reports, "2020-10").where(F.col("trade_date") < day), root, "2020-10")
+    earlier = sorted(map(tuple, publish.read_history(spark, root, "2020-10").collect()))
+    for _ in range(2):
+        publish.upsert_history_day(spark, daily_report(trades, quotes, day), root, "2020-10", day)
+    stored = publish.read_history(spark, root, "2020-10")
+    assert sorted(map(tuple, stored.where(F.col("trade_date") < day).collect())) == earlier
+    expected = history_report(reports, "2020-10").where(F.col("trade_date") <= day)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))

@@ -31,3 +31,13 @@ def test_backfill_then_report_then_history(spark, sf, monkeypatch):
     assert hist.count() > 0
     assert hist.where(F.col("cum_position") != F.col("cum_buy") - F.col("cum_sell")).count() == 0
     assert os.path.isdir(f"{lake}/reports/history/period=2020-10")
+
+
+def test_ingest_one_day_from_tables(spark, sf, monkeypatch):
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    lake = tempfile.mkdtemp(prefix="cli-")
+    cli.run(["ingest-trades", "--tables", sf, "--lake", lake, "--date", "2020-10-30"])
+    cli.run(["ingest-quotes", "--tables", sf, "--lake", lake, "--date", "2020-10-30"])
+    day = F.col("trade_date") == dt.date(2020, 10, 30)
+    assert read_lake(spark, f"{lake}/raw/broker_trades", TRADES).count() == tables.trades(spark, sf).where(day).count()
+    assert read_lake(spark, f"{lake}/raw/daily_quotes", QUOTES).count() > 0

@@ -5,6 +5,8 @@ below ``--lake``.  Dates are ISO dates.
 
     python -m tradelake ingest-trades   --tables T --lake L --date 2020-10-30
     python -m tradelake ingest-quotes   --tables T --lake L --date 2020-10-30
+    python -m tradelake ingest-trades   --jdbc-url U --jdbc-table broker_transaction \
+                                        --jdbc-option user=... --lake L --date 2020-10-30
     python -m tradelake backfill-trades --tables T --lake L
     python -m tradelake backfill-quotes --tables T --lake L --floor 2020-05-22
     python -m tradelake report          --tables T --lake L [--date D | --all]
@@ -26,7 +28,8 @@ from pyspark.sql import SparkSession
 from tradelake.operators.history import in_period
 from tradelake.operators.report import daily_report, daily_reports
 from tradelake.plans import ingest, publish
-from tradelake.sources import tables
+from tradelake.schemas import QUOTES, TRADES
+from tradelake.sources import jdbc, tables
 from tradelake.sources.listing import list_lake
 
 
@@ -62,10 +65,14 @@ def run(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("ingest-trades", "ingest-quotes", "backfill-trades", "backfill-quotes", "report", "history"):
         p = sub.add_parser(name)
-        p.add_argument("--tables", required=True)
+        p.add_argument("--tables", required=name not in ("ingest-trades", "ingest-quotes"))
         p.add_argument("--lake", required=True)
         if name in ("ingest-trades", "ingest-quotes"):
             p.add_argument("--date", required=True, type=dt.date.fromisoformat)
+            p.add_argument("--jdbc-url", help="read the day from a database table whose columns carry the declared names")
+            p.add_argument("--jdbc-table")
+            p.add_argument("--jdbc-date-column", default="trade_date")
+            p.add_argument("--jdbc-option", action="append", default=[], help="key=value, repeatable")
         if name == "backfill-quotes":
             p.add_argument("--floor", default="2020-05-22", type=dt.date.fromisoformat)
         if name == "report":
@@ -78,8 +85,16 @@ def run(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"tradelake {args.command}").getOrCreate()
     paths = _paths(args.lake)
-    trades = tables.trades(spark, args.tables)
-    quotes = tables.quotes(spark, args.tables)
+    if args.command in ("ingest-trades", "ingest-quotes") and args.jdbc_url:
+        schema = TRADES if args.command == "ingest-trades" else QUOTES
+        options = dict(item.split("=", 1) for item in args.jdbc_option)
+        raw = jdbc.read_days(spark, args.jdbc_url, args.jdbc_table, options, [args.date], args.jdbc_date_column, schema)
+        trades = quotes = tables.conform(raw, schema)
+    elif args.tables:
+        trades = tables.trades(spark, args.tables)
+        quotes = tables.quotes(spark, args.tables)
+    else:
+        parser.error("give --tables or --jdbc-url")
     if args.command == "ingest-trades":
         ingest.ingest_trades_day(trades, args.date, paths["trades"])
     elif args.command == "ingest-quotes":

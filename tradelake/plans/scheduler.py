@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.dates import business_date, calendar_date
 from tradelake.operators import coverage
 from tradelake.operators.report import daily_reports
+from tradelake.session import shared_dir
 
 DATED_JOBS = ("ingest_trades", "ingest_quotes", "daily_report")
 
@@ -67,9 +68,11 @@ def daily_report_requests(
     )
     # Both per-date tables are bounded by the calendar.
     wanted = F.broadcast(targets)
+    # Both results read the requested dates' report, so it is computed once.
+    shared_dir(requests.sparkSession)
     report = daily_reports(
         trades.join(wanted, "trade_date", "left_semi"), quotes.join(wanted, "trade_date", "left_semi")
-    )
+    ).checkpoint(eager=True)
     sizes = report.groupBy("trade_date").agg(F.count(F.lit(1)).alias("report_rows"))
     per_request = (
         asked.join(F.broadcast(ready.withColumn("inputs_ready", F.lit(True))), asked.target_date == ready.trade_date, "left")

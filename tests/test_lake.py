@@ -149,3 +149,16 @@ def test_history_upsert_is_idempotent_and_equals_recompute(spark, sf):
     assert sorted(map(tuple, stored.where(F.col("trade_date") < day).collect())) == earlier
     expected = history_report(reports, "2020-10").where(F.col("trade_date") <= day)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_listing_skips_side_files_and_counts_rows(spark):
+    lake = _root()
+    ingest.ingest_trades_day(trades_df(spark), D29, lake)
+    with open(os.path.join(lake, "README.txt"), "w") as fh:
+        fh.write("notes about this lake (made up for the test)\n")
+    rows = list_lake(spark, lake).collect()
+    by_name = {os.path.basename(r.path): r for r in rows}
+    assert by_name["README.txt"].n_rows is None and not by_name["README.txt"].is_dir
+    parquet = [r for r in rows if r.path.endswith(".parquet")]
+    assert sum(r.n_rows for r in parquet) == trades_df(spark).where(F.col("trade_date") == D29).count()
+    assert all(r.size_bytes > 0 for r in parquet)

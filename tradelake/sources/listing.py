@@ -36,6 +36,7 @@ def list_lake(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], LAKE_FILES)
     parquet_rows = (
         spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
         .parquet(root)
         .select(strip_scheme(F.input_file_name()).alias("path"))
         .groupBy("path")

@@ -41,3 +41,19 @@ def test_ingest_one_day_from_tables(spark, sf, monkeypatch):
     day = F.col("trade_date") == dt.date(2020, 10, 30)
     assert read_lake(spark, f"{lake}/raw/broker_trades", TRADES).count() == tables.trades(spark, sf).where(day).count()
     assert read_lake(spark, f"{lake}/raw/daily_quotes", QUOTES).count() > 0
+
+
+def test_stream_command_keeps_reports_current(spark, sf, monkeypatch):
+    import shutil
+
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    inbox = tempfile.mkdtemp(prefix="cli-inbox-")
+    lake = tempfile.mkdtemp(prefix="cli-")
+    for name in ("broker_trades", "daily_quotes"):
+        shutil.copy(os.path.join(sf, f"{name}.parquet"), os.path.join(inbox, f"{name}-0001.parquet"))
+    cli.run(["stream", "--inbox", inbox, "--lake", lake, "--job", "reports", "--once"])
+    from tradelake.operators.report import daily_reports
+
+    stored = read_lake(spark, f"{lake}/reports/daily", DAILY_REPORT)
+    expected = daily_reports(tables.trades(spark, sf), tables.quotes(spark, sf))
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0

@@ -11,6 +11,12 @@ below ``--lake``.  Dates are ISO dates.
     python -m tradelake backfill-quotes --tables T --lake L --floor 2020-05-22
     python -m tradelake report          --tables T --lake L [--date D | --all]
     python -m tradelake history         --tables T --lake L --period 2020-10 [--append]
+    python -m tradelake stream          --inbox I --lake L --job reports [--once]
+
+``stream`` watches ``--inbox`` for new ``broker_trades*.parquet`` and
+``daily_quotes*.parquet`` files and keeps one of the lake's datasets current:
+``trades``, ``quotes``, ``reports`` or ``late-rows``.  Progress is kept under
+``<lake>/streams/<job>``, so a stopped stream resumes where it left off.
 
 Lake layout below ``--lake``: ``raw/broker_trades``, ``raw/daily_quotes``,
 ``quarantine/daily_quotes``, ``reports/daily`` and ``reports/history``, each
@@ -31,6 +37,7 @@ from tradelake.plans import ingest, publish
 from tradelake.schemas import QUOTES, TRADES
 from tradelake.sources import jdbc, tables
 from tradelake.sources.listing import list_lake
+from tradelake.streaming import jobs as streams
 
 
 def _paths(lake: str) -> dict[str, str]:
@@ -41,6 +48,8 @@ def _paths(lake: str) -> dict[str, str]:
         "quarantine": f"{root}/quarantine/daily_quotes",
         "daily": f"{root}/reports/daily",
         "history": f"{root}/reports/history",
+        "late_rows": f"{root}/reports/late_rows",
+        "streams": f"{root}/streams",
     }
 
 
@@ -60,6 +69,22 @@ def _listing(spark: SparkSession, paths: dict[str, str]):
     return listing, roots
 
 
+def _stream(spark: SparkSession, args, paths: dict[str, str]):
+    state = f"{paths['streams']}/{args.job}"
+    trigger = {"available_now": args.once, "interval": args.interval}
+    trades = streams.stream_table(spark, args.inbox, "broker_trades")
+    quotes = streams.stream_table(spark, args.inbox, "daily_quotes")
+    if args.job == "trades":
+        return streams.land_trades(trades, paths["trades"], f"{state}/checkpoint", **trigger)
+    if args.job == "quotes":
+        return streams.maintain_quotes(
+            quotes, paths["quotes"], paths["quarantine"], f"{state}/arrivals", f"{state}/checkpoint", **trigger
+        )
+    if args.job == "reports":
+        return streams.maintain_reports(trades, quotes, paths["daily"], f"{state}/arrivals", f"{state}/checkpoint", **trigger)
+    return streams.count_late_rows(trades, paths["late_rows"], f"{state}/checkpoint", **trigger)
+
+
 def run(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tradelake", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -81,10 +106,20 @@ def run(argv: list[str] | None = None) -> None:
         if name == "history":
             p.add_argument("--period", required=True)
             p.add_argument("--append", action="store_true")
+    p = sub.add_parser("stream")
+    p.add_argument("--inbox", required=True)
+    p.add_argument("--lake", required=True)
+    p.add_argument("--job", required=True, choices=["trades", "quotes", "reports", "late-rows"])
+    p.add_argument("--once", action="store_true", help="process what is available, then stop")
+    p.add_argument("--interval", default=streams.DEFAULT_INTERVAL)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tradelake {args.command}").getOrCreate()
     paths = _paths(args.lake)
+    if args.command == "stream":
+        _stream(spark, args, paths).awaitTermination()
+        spark.stop()
+        return
     if args.command in ("ingest-trades", "ingest-quotes") and args.jdbc_url:
         schema = TRADES if args.command == "ingest-trades" else QUOTES
         options = dict(item.split("=", 1) for item in args.jdbc_option)

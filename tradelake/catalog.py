@@ -287,8 +287,13 @@ def history_after_day_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def positions_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pair's running position as of the default report date."""
-    return history.latest_positions(full_history(spark, folder), REPORT_DATE)
+    """Each pair's running position as of the default report date.
+
+    Running totals up to a date depend only on earlier rows, so the date filter
+    is applied before the window, where it reaches the Parquet scans.
+    """
+    reports = all_daily_reports(spark, folder).where(F.col("trade_date") <= F.lit(REPORT_DATE))
+    return history.latest_positions(history.running_history(reports), REPORT_DATE)
 
 
 def report_first_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,11 @@ def test_backfill_then_report_then_history(spark, sf, monkeypatch):
     assert hist.count() > 0
     assert hist.where(F.col("cum_position") != F.col("cum_buy") - F.col("cum_sell")).count() == 0
     assert os.path.isdir(f"{lake}/reports/history/period=2020-10")
+    first = sorted(map(tuple, hist.collect()))
+    cli.run(["report", *base, "--all"])
+    cli.run(["history", "--lake", lake, "--period", "2020-10", "--from-published"])
+    again = read_lake(spark, f"{lake}/reports/history/period=2020-10", HISTORY)
+    assert sorted(map(tuple, again.collect())) == first
 
 
 def test_ingest_one_day_from_tables(spark, sf, monkeypatch):

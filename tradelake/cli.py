@@ -11,6 +11,7 @@ below ``--lake``.  Dates are ISO dates.
     python -m tradelake backfill-quotes --tables T --lake L --floor 2020-05-22
     python -m tradelake report          --tables T --lake L [--date D | --all]
     python -m tradelake history         --tables T --lake L --period 2020-10 [--append]
+    python -m tradelake history         --lake L --period 2020 --from-published
     python -m tradelake stream          --inbox I --lake L --job reports [--once]
 
 ``stream`` watches ``--inbox`` for new ``broker_trades*.parquet`` and
@@ -34,8 +35,9 @@ from pyspark.sql import SparkSession
 from tradelake.operators.history import in_period
 from tradelake.operators.report import daily_report, daily_reports
 from tradelake.plans import ingest, publish
-from tradelake.schemas import QUOTES, TRADES
+from tradelake.schemas import DAILY_REPORT, QUOTES, TRADES
 from tradelake.sources import jdbc, tables
+from tradelake.sources.lake import read_lake
 from tradelake.sources.listing import list_lake
 from tradelake.streaming import jobs as streams
 
@@ -90,7 +92,7 @@ def run(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("ingest-trades", "ingest-quotes", "backfill-trades", "backfill-quotes", "report", "history"):
         p = sub.add_parser(name)
-        p.add_argument("--tables", required=name not in ("ingest-trades", "ingest-quotes"))
+        p.add_argument("--tables", required=name not in ("ingest-trades", "ingest-quotes", "history"))
         p.add_argument("--lake", required=True)
         if name in ("ingest-trades", "ingest-quotes"):
             p.add_argument("--date", required=True, type=dt.date.fromisoformat)
@@ -106,6 +108,9 @@ def run(argv: list[str] | None = None) -> None:
         if name == "history":
             p.add_argument("--period", required=True)
             p.add_argument("--append", action="store_true")
+            p.add_argument(
+                "--from-published", action="store_true", help="read the published daily reports instead of --tables"
+            )
     p = sub.add_parser("stream")
     p.add_argument("--inbox", required=True)
     p.add_argument("--lake", required=True)
@@ -128,8 +133,8 @@ def run(argv: list[str] | None = None) -> None:
     elif args.tables:
         trades = tables.trades(spark, args.tables)
         quotes = tables.quotes(spark, args.tables)
-    else:
-        parser.error("give --tables or --jdbc-url")
+    elif not getattr(args, "from_published", False):
+        parser.error("give --tables, --jdbc-url or --from-published")
     if args.command == "ingest-trades":
         ingest.ingest_trades_day(trades, args.date, paths["trades"])
     elif args.command == "ingest-quotes":
@@ -146,8 +151,11 @@ def run(argv: list[str] | None = None) -> None:
         report = daily_reports(trades, quotes) if args.all else daily_report(trades, quotes, args.date)
         publish.publish_reports(report, paths["daily"])
     elif args.command == "history":
-        report = in_period(daily_reports(trades, quotes), args.period)
-        publish.publish_history(report, paths["history"], args.period, append=args.append)
+        if args.from_published:
+            stored = read_lake(spark, paths["daily"], DAILY_REPORT)
+        else:
+            stored = daily_reports(trades, quotes)
+        publish.publish_history(in_period(stored, args.period), paths["history"], args.period, append=args.append)
     spark.stop()
 
 

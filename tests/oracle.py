@@ -24,8 +24,6 @@ def duck_rows(folder: str, sql: str):
 
 
 def _norm(v):
-    if isinstance(v, Decimal):
-        return float(v) if v == v else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float) and v == 0.0:
@@ -38,8 +36,8 @@ def _sort_key(row):
     for v in row:
         if v is None:
             out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, "nan" if math.isnan(v) else f"{v:.6e}"))
+        elif isinstance(v, (float, Decimal)):
+            out.append((1, "nan" if v != v else f"{float(v):.6e}"))
         elif isinstance(v, (dt.date, dt.datetime)):
             out.append((2, v.isoformat()))
         else:
@@ -48,9 +46,12 @@ def _sort_key(row):
 
 
 def _close(a, b):
+    """Decimals must match exactly; floating-point values within a relative 1e-9."""
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
+    if isinstance(a, Decimal) and isinstance(b, Decimal):
+        return a == b
+    if isinstance(a, (float, Decimal)) or isinstance(b, (float, Decimal)):
         try:
             return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
         except TypeError:

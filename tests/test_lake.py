@@ -162,3 +162,18 @@ def test_listing_skips_side_files_and_counts_rows(spark):
     parquet = [r for r in rows if r.path.endswith(".parquet")]
     assert sum(r.n_rows for r in parquet) == trades_df(spark).where(F.col("trade_date") == D29).count()
     assert all(r.size_bytes > 0 for r in parquet)
+
+
+def test_validation_job_splits_rows_with_reasons(spark, odd):
+    from pyspark.sql import types as T
+
+    root = _root()
+    trades = tables.trades(spark, odd)
+    ingest.validate_trades(trades, f"{root}/valid", f"{root}/quarantine")
+    valid = read_lake(spark, f"{root}/valid", TRADES)
+    rejected = read_lake(spark, f"{root}/quarantine", T.StructType(TRADES.fields + [T.StructField("reason", T.StringType())]))
+    assert valid.count() + rejected.count() == trades.count()
+    assert rejected.where("reason is null").count() == 0
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {
+        "null_price", "nonpositive_price", "null_quantity", "negative_quantity"
+    }

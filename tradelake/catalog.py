@@ -116,8 +116,10 @@ def source_table_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Trade rows that pass validation, unchanged."""
-    return quality.conform_trades(tables.trades(spark, folder))
+    """Validate all trades, quarantining rejected rows with their reason; read the valid rows back."""
+    root = fresh_dir(spark, "validated-trades")
+    ingest.validate_trades(tables.trades(spark, folder), f"{root}/valid", f"{root}/quarantine")
+    return read_lake(spark, f"{root}/valid", TRADES)
 
 
 def rejected_trades(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from tradelake.operators import (
     positions,
     quality,
     rankings,
+    revisions,
     surveillance,
 )
 from tradelake.operators.report import daily_report, daily_reports, export_daily
@@ -472,3 +473,9 @@ def report_coverage_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per trading day and rule, rejected trade rows."""
     return quality.trade_quarantine_summary(tables.trades(spark, folder))
+
+
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed date, how rows recorded after landing change the daily report."""
+    listing, _ = _listing_and_sources(spark, folder)
+    return revisions.report_revisions(tables.trades(spark, folder), tables.quotes(spark, folder), listing, LAKE_ROOTS)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the lake-coverage operators."""
 
-_CLASSIFIED = r"""
+LANDED_CTES = r"""
 rel AS (
     SELECT *,
         CASE WHEN starts_with(path, '/lake/raw/broker_trades/') THEN 'broker_trades'
@@ -36,7 +36,7 @@ landed AS (
     FROM files WHERE counting GROUP BY dataset, day
 )"""
 
-WITH_LANDED = "WITH " + _CLASSIFIED.strip()
+WITH_LANDED = "WITH " + LANDED_CTES.strip()
 
 LANDED_DATES_SQL = WITH_LANDED + "\nSELECT dataset, landed_date, n_files, n_rows FROM landed"
 

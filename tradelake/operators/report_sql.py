@@ -29,56 +29,59 @@ RESOLVED_QUOTES_SQL = """
           GROUP BY stock_id, trade_date HAVING count(*) = 1) k
       ON d.stock_id = k.stock_id AND d.trade_date = k.trade_date"""
 
-RESOLVED_QUOTES_CTE = """
-resolved_quotes AS (
-    SELECT d.* FROM (SELECT DISTINCT * FROM daily_quotes {where}) d
-    JOIN (SELECT stock_id, trade_date FROM (SELECT DISTINCT * FROM daily_quotes {where}) x
+def report_body(prefix: str = "", trades: str = "broker_trades", quotes: str = "daily_quotes") -> str:
+    """CTE definitions (no WITH) ending in ``<prefix>report``, over the given sources.
+
+    ``trades`` and ``quotes`` are table names or parenthesised queries; the
+    prefix keeps several instances apart in one statement.
+    """
+    p = prefix
+    return f"""
+{p}distinct_quotes AS (SELECT DISTINCT * FROM {quotes} q0),
+{p}resolved_quotes AS (
+    SELECT d.* FROM {p}distinct_quotes d
+    JOIN (SELECT stock_id, trade_date FROM {p}distinct_quotes
           GROUP BY stock_id, trade_date HAVING count(*) = 1) k
       ON d.stock_id = k.stock_id AND d.trade_date = k.trade_date
-)"""
-
-
-def report_ctes(where: str = "") -> str:
-    """CTEs ending in ``report``: the daily report over trades and quotes."""
-    sums = f"""
-sums AS (
+),
+{p}sums AS (
     SELECT stock_id, broker_id, trade_date,
            CAST(sum(buy_qty) AS BIGINT) AS b,
            CAST(sum(sell_qty) AS BIGINT) AS s,
            CAST(sum(buy_qty * price) * 100 AS HUGEINT) AS c,
            CAST(sum(sell_qty * price) * 100 AS HUGEINT) AS r
-    FROM broker_trades {where}
+    FROM {trades} t0
     GROUP BY stock_id, broker_id, trade_date
 ),
-priced AS (
-    SELECT sums.*, q.open, q.close, CAST(q.close * 100 AS HUGEINT) AS close_c,
-           sums.b - sums.s AS n,
-           CASE WHEN sums.b <> 0 AND sums.c IS NOT NULL THEN sums.c ELSE 0 END AS cd,
-           CASE WHEN sums.b <> 0 AND sums.c IS NOT NULL THEN sums.b ELSE 1 END AS bd
-    FROM sums JOIN resolved_quotes q USING (stock_id, trade_date)
-    WHERE sums.b - sums.s IS NOT NULL
+{p}priced AS (
+    SELECT x.*, q.open, q.close, CAST(q.close * 100 AS HUGEINT) AS close_c,
+           x.b - x.s AS n,
+           CASE WHEN x.b <> 0 AND x.c IS NOT NULL THEN x.c ELSE 0 END AS cd,
+           CASE WHEN x.b <> 0 AND x.c IS NOT NULL THEN x.b ELSE 1 END AS bd
+    FROM {p}sums x JOIN {p}resolved_quotes q USING (stock_id, trade_date)
+    WHERE x.b - x.s IS NOT NULL
 ),
-terms AS (
-    SELECT *, n * (close_c * bd - cd) AS u, r * bd + n * (close_c * bd - cd) AS t FROM priced
+{p}terms AS (
+    SELECT *, n * (close_c * bd - cd) AS u, r * bd + n * (close_c * bd - cd) AS t FROM {p}priced
 ),
-over_bought AS (
+{p}over_bought AS (
     SELECT *, r AS realized_c, {_round('u', 'bd')} AS unrealized_c, {_round('t', 'bd')} AS total_c,
            {_round('100 * t', 'bd * c')} AS return_c
-    FROM terms WHERE n > 0
+    FROM {p}terms WHERE n > 0
 ),
-over_sold AS (
+{p}over_sold AS (
     SELECT *, r - c AS realized_c, 0 AS unrealized_c, r - c AS total_c,
            CASE WHEN sign(s) * sign(cd) * sign(bd) > 0 THEN {_round('100 * (r - c) * bd', 's * cd')} END AS return_c
-    FROM terms WHERE n < 0
+    FROM {p}terms WHERE n < 0
 ),
-day_trade AS (
+{p}day_trade AS (
     SELECT *, r - c AS realized_c, 0 AS unrealized_c, r - c AS total_c, {_round('100 * (r - c)', 'c')} AS return_c
-    FROM terms WHERE n = 0
+    FROM {p}terms WHERE n = 0
 ),
-classes AS (
-    SELECT * FROM over_bought UNION ALL SELECT * FROM over_sold UNION ALL SELECT * FROM day_trade
+{p}classes AS (
+    SELECT * FROM {p}over_bought UNION ALL SELECT * FROM {p}over_sold UNION ALL SELECT * FROM {p}day_trade
 ),
-report AS (
+{p}report AS (
     SELECT stock_id, broker_id, trade_date, open, close,
            b AS total_buy, {_money('c')} AS total_cost, s AS total_sell, {_money('r')} AS total_proceeds,
            n AS net_position,
@@ -86,9 +89,14 @@ report AS (
            coalesce({_money(_round('r', 's'))}, 0) AS avg_sell_price,
            {_money('realized_c')} AS realized_pnl, {_money('unrealized_c')} AS unrealized_pnl,
            {_money('total_c')} AS total_pnl, {_money('return_c')} AS return_rate
-    FROM classes
+    FROM {p}classes
 )"""
-    return "WITH " + RESOLVED_QUOTES_CTE.format(where=where).strip() + "," + sums
+
+
+def report_ctes(where: str = "") -> str:
+    """``WITH`` clause ending in ``report``: the daily report over the filtered inputs."""
+    body = report_body("", f"(SELECT * FROM broker_trades {where})", f"(SELECT * FROM daily_quotes {where})")
+    return "WITH " + body.strip()
 
 
 DAILY_REPORT_SQL = report_ctes(f"WHERE trade_date = {REPORT_DATE_LITERAL}") + "\nSELECT * FROM report"

@@ -7,9 +7,11 @@ the rows recorded up to each input's landing time, and from all rows -- and
 the two versions are compared position by position: rows added, removed and
 changed, and the day's total P&L before and after.
 
-Both rebuilds read only the landed dates (a semi-join against a per-date
-table) and share the report operator, so they are exact and identical in
-rules; the comparison is one full outer join on the report key.
+Both versions come from one pass over the trades of the landed dates (a join
+against a per-date table): the earlier version's sums are conditional sums
+of the same aggregation.  Both share the report's P&L stage, so they are
+exact and identical in rules; the comparison is one full outer join on the
+report key.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.operators.coverage import classify_listing
-from tradelake.operators.report import daily_reports
-from tradelake.schemas import DAILY_REPORT_COLUMNS, QUOTE_COLUMNS, RUNNING_MONEY, TRADE_COLUMNS
+from tradelake.operators.report import price_positions, report_from_sums
+from tradelake.operators.totals import TOTALS_KEY
+from tradelake.schemas import DAILY_REPORT_COLUMNS, QUOTE_COLUMNS, RUNNING_MONEY
+from tradelake.session import shared_dir
 
 REPORT_KEY = ["stock_id", "broker_id", "trade_date"]
 
@@ -46,11 +50,38 @@ def report_revisions(
     landed = F.broadcast(landing_times(listing, roots, trades_dataset, quotes_dataset))
     t = trades.join(landed, "trade_date")
     q = quotes.join(landed, "trade_date")
-    published = daily_reports(
-        t.where(F.col("recorded_at") <= F.col("trades_landed_at")).select(*TRADE_COLUMNS),
-        q.where(F.col("recorded_at") <= F.col("quotes_landed_at")).select(*QUOTE_COLUMNS),
+    # Both versions' sums in one pass over the trades: the earlier version sums
+    # only rows recorded by the landing time (NULL when it has none, which the
+    # report drops like an absent position).  The per-position sums are
+    # materialised once, so the trades are scanned once for both versions.
+    early = F.col("recorded_at") <= F.col("trades_landed_at")
+    buy, sell, price = F.col("buy_qty"), F.col("sell_qty"), F.col("price")
+    shared_dir(trades.sparkSession)
+    sums = t.groupBy(*TOTALS_KEY).agg(
+        F.sum(buy.cast("bigint")).alias("total_buy"),
+        F.sum(buy * price).alias("total_cost"),
+        F.sum(sell.cast("bigint")).alias("total_sell"),
+        F.sum(sell * price).alias("total_proceeds"),
+        F.sum(F.when(early, buy.cast("bigint"))).alias("early_buy"),
+        F.sum(F.when(early, buy * price)).alias("early_cost"),
+        F.sum(F.when(early, sell.cast("bigint"))).alias("early_sell"),
+        F.sum(F.when(early, sell * price)).alias("early_proceeds"),
+    ).checkpoint(eager=True)
+    current_sums = sums.select(
+        *TOTALS_KEY, "total_buy", "total_cost", "total_sell", "total_proceeds",
+        (F.col("total_buy") - F.col("total_sell")).alias("net_position"),
     )
-    current = daily_reports(t.select(*TRADE_COLUMNS), q.select(*QUOTE_COLUMNS))
+    published_sums = sums.select(
+        *TOTALS_KEY,
+        F.col("early_buy").alias("total_buy"),
+        F.col("early_cost").alias("total_cost"),
+        F.col("early_sell").alias("total_sell"),
+        F.col("early_proceeds").alias("total_proceeds"),
+        (F.col("early_buy") - F.col("early_sell")).alias("net_position"),
+    )
+    published_quotes = q.where(F.col("recorded_at") <= F.col("quotes_landed_at")).select(*QUOTE_COLUMNS)
+    published = report_from_sums(price_positions(published_sums, published_quotes))
+    current = report_from_sums(price_positions(current_sums, q.select(*QUOTE_COLUMNS)))
     values = [c for c in DAILY_REPORT_COLUMNS if c not in REPORT_KEY]
     old = published.select(*REPORT_KEY, F.struct(*values).alias("old"))
     new = current.select(*REPORT_KEY, F.struct(*values).alias("new"))

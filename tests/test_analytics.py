@@ -150,3 +150,45 @@ def test_clusters_separate_planted_trader_kinds(spark):
         by_kind.setdefault(r.broker_id[0], set()).add(r.cluster)
     assert all(len(clusters) == 1 for clusters in by_kind.values()), by_kind
     assert len({next(iter(c)) for c in by_kind.values()}) == 3
+
+
+def _brute_holding(rows):
+    from collections import defaultdict
+
+    by_pair = defaultdict(list)
+    for r in rows:
+        by_pair[(r.stock_id, r.broker_id)].append((r.trade_date, r.position))
+    per_broker = defaultdict(list)
+    for (stock, broker), days in by_pair.items():
+        days.sort()
+        prev, opened = 0, None
+        for day, pos in days:
+            sign, prev_sign = (pos > 0) - (pos < 0), (prev > 0) - (prev < 0)
+            if prev != 0 and (pos == 0 or sign != prev_sign):
+                per_broker[broker].append((day - opened).days)
+                opened = None
+            if pos != 0 and (prev == 0 or sign != prev_sign):
+                opened = day
+            prev = pos
+        if opened is not None:
+            per_broker[broker].append(None)
+    return per_broker
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_holding_periods_match_a_sequential_walk(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    positions = catalog.carried_average_cost_pnl(spark, path).collect()
+    expected = _brute_holding(positions)
+    got = {r.broker_id: r for r in catalog.broker_holding_periods(spark, path).collect()}
+    assert set(got) == set(expected)
+    for broker, spans in expected.items():
+        closed = [d for d in spans if d is not None]
+        r = got[broker]
+        assert r.episodes == len(spans) and r.closed_episodes == len(closed)
+        assert r.open_episodes == len(spans) - len(closed)
+        if closed:
+            assert r.avg_holding_days == pytest.approx(sum(closed) / len(closed))
+            assert r.max_holding_days == max(closed)
+        else:
+            assert r.avg_holding_days is None

@@ -479,3 +479,8 @@ def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed date, how rows recorded after landing change the daily report."""
     listing, _ = _listing_and_sources(spark, folder)
     return revisions.report_revisions(tables.trades(spark, folder), tables.quotes(spark, folder), listing, LAKE_ROOTS)
+
+
+def broker_holding_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker, how many carried positions opened and closed and how long they were held."""
+    return positions.holding_periods(carried_average_cost_pnl(spark, folder))

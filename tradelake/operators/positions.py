@@ -31,7 +31,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.quotes import QUOTE_KEY, resolve_quotes
@@ -184,3 +184,36 @@ def average_cost_pnl(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     ordered = days.repartition("stock_id", "broker_id").sortWithinPartitions("stock_id", "broker_id", "trade_date")
     return ordered.mapInPandas(_fold_partition, AVERAGE_COST_SCHEMA)
+
+
+def holding_periods(positions: DataFrame) -> DataFrame:
+    """Per broker: how long carried positions stay open.
+
+    An episode of a (stock_id, broker_id) pair opens on the day its position
+    leaves zero and closes on the day it returns to zero or flips from long to
+    short (a flip also opens the next episode).  Holding days are calendar
+    days from opening to closing; episodes still open have none.  Windows run
+    per pair over its trading days only.
+    """
+    pair = Window.partitionBy("stock_id", "broker_id").orderBy("trade_date")
+    pos = F.col("position")
+    prev = F.lag("position", 1, 0).over(pair)
+    marked = positions.select("stock_id", "broker_id", "trade_date", "position", prev.alias("prev"))
+    opens = (pos != 0) & ((F.col("prev") == 0) | (F.signum(pos) != F.signum(F.col("prev"))))
+    closes = (F.col("prev") != 0) & ((pos == 0) | (F.signum(pos) != F.signum(F.col("prev"))))
+    numbered = marked.withColumn("opens", opens.cast("int")).withColumn("closes", closes).withColumn(
+        "episode", F.sum("opens").over(pair.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    key = ["stock_id", "broker_id", "episode"]
+    opened = numbered.where("opens = 1").select(*key, F.col("trade_date").alias("opened"))
+    closed = numbered.where("closes").select(
+        "stock_id", "broker_id", (F.col("episode") - F.col("opens")).alias("episode"), F.col("trade_date").alias("closed")
+    )
+    episodes = opened.join(closed, key, "left").withColumn("days", F.datediff("closed", "opened"))
+    return episodes.groupBy("broker_id").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count("closed").alias("closed_episodes"),
+        F.count_if(F.col("closed").isNull()).alias("open_episodes"),
+        F.avg("days").alias("avg_holding_days"),
+        F.max("days").alias("max_holding_days"),
+    )

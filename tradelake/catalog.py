@@ -300,8 +300,10 @@ def positions_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_first_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """First ten rows of the default date's report by stock and broker."""
-    return publish.preview(daily_report(tables.trades(spark, folder), tables.quotes(spark, folder), REPORT_DATE), 10)
+    """First ten rows of the default date's published report, by stock and broker."""
+    root = fresh_dir(spark, "preview")
+    publish.publish_reports(daily_report(tables.trades(spark, folder), tables.quotes(spark, folder), REPORT_DATE), root)
+    return publish.preview(publish.read_report(spark, root, REPORT_DATE), 10)
 
 
 def ingested_trade_day(spark: SparkSession, folder: str) -> DataFrame:

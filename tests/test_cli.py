@@ -62,3 +62,23 @@ def test_stream_command_keeps_reports_current(spark, sf, monkeypatch):
     stored = read_lake(spark, f"{lake}/reports/daily", DAILY_REPORT)
     expected = daily_reports(tables.trades(spark, sf), tables.quotes(spark, sf))
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_stream_command_lands_trades_and_counts_late_rows(spark, sf, monkeypatch):
+    import shutil
+
+    from tradelake.operators.quality import late_trade_rows
+    from tradelake.schemas import LATE_ROWS
+
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    inbox = tempfile.mkdtemp(prefix="cli-inbox-")
+    lake = tempfile.mkdtemp(prefix="cli-")
+    shutil.copy(os.path.join(sf, "broker_trades.parquet"), os.path.join(inbox, "broker_trades-0001.parquet"))
+    cli.run(["stream", "--inbox", inbox, "--lake", lake, "--job", "trades", "--once"])
+    cli.run(["stream", "--inbox", inbox, "--lake", lake, "--job", "late-rows", "--once"])
+    trades = tables.trades(spark, sf)
+    landed = read_lake(spark, f"{lake}/raw/broker_trades", TRADES)
+    assert landed.exceptAll(trades).count() == 0 and trades.exceptAll(landed).count() == 0
+    counts = read_lake(spark, f"{lake}/reports/late_rows", LATE_ROWS)
+    expected = late_trade_rows(trades)
+    assert counts.exceptAll(expected).count() == 0 and expected.exceptAll(counts).count() == 0

@@ -100,7 +100,8 @@ def broker_money_flow(totals: DataFrame) -> DataFrame:
     agg = totals.groupBy("broker_id", "trade_date").agg(
         F.coalesce(F.sum("total_cost").cast("decimal(38,2)"), zero).alias("bought_value"),
         F.coalesce(F.sum("total_proceeds").cast("decimal(38,2)"), zero).alias("sold_value"),
-        F.count_distinct("stock_id").alias("n_stocks"),
+        # Totals hold one row per stock, broker and day, so rows are distinct stocks.
+        F.count(F.lit(1)).alias("n_stocks"),
     )
     return agg.select(
         "broker_id",

@@ -74,7 +74,8 @@ def _counted(firsts, seconds) -> pd.DataFrame:
 
 def cotrading_links(totals: DataFrame, k: int = MIN_SHARED_DAYS) -> DataFrame:
     """(broker_a, broker_b, shared_days) for linked brokers, broker_a < broker_b."""
-    buys = totals.where(F.col("net_position") > 0).select("stock_id", "trade_date", "broker_id").distinct()
+    # Broker totals hold one row per stock, broker and day.
+    buys = totals.where(F.col("net_position") > 0).select("stock_id", "trade_date", "broker_id")
     # Numeric ids keep the per-event pair arrays compact; names are restored after counting.
     # Generated ids are not stable under recomputation, so the id table (one row
     # per broker) is materialised once and every use reads the same ids.

@@ -1,4 +1,6 @@
-"""Command line for the scheduled jobs (run with ``spark-submit -m`` or ``python -m tradelake``).
+"""Command line for the scheduled jobs: ``python -m tradelake``, the ``tradelake`` command.
+
+On a cluster: ``spark-submit --py-files tradelake.whl tradelake/cli.py <command> ...``.
 
 Every command takes ``--tables``, the folder holding the raw tables, and writes
 below ``--lake``.  Dates are ISO dates.

@@ -82,3 +82,16 @@ def test_stream_command_lands_trades_and_counts_late_rows(spark, sf, monkeypatch
     counts = read_lake(spark, f"{lake}/reports/late_rows", LATE_ROWS)
     expected = late_trade_rows(trades)
     assert counts.exceptAll(expected).count() == 0 and expected.exceptAll(counts).count() == 0
+
+
+def test_report_for_a_date_range(spark, sf, monkeypatch):
+    from tradelake.operators.report import daily_reports
+
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    lake = tempfile.mkdtemp(prefix="cli-")
+    cli.run(["report", "--tables", sf, "--lake", lake, "--from", "2020-10-01", "--to", "2020-10-31"])
+    stored = read_lake(spark, f"{lake}/reports/daily", DAILY_REPORT)
+    month = F.col("trade_date").between(dt.date(2020, 10, 1), dt.date(2020, 10, 31))
+    expected = daily_reports(tables.trades(spark, sf), tables.quotes(spark, sf)).where(month)
+    assert stored.count() > 0
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0

@@ -11,7 +11,7 @@ below ``--lake``.  Dates are ISO dates.
                                         --jdbc-option user=... --lake L --date 2020-10-30
     python -m tradelake backfill-trades --tables T --lake L
     python -m tradelake backfill-quotes --tables T --lake L --floor 2020-05-22
-    python -m tradelake report          --tables T --lake L [--date D | --all]
+    python -m tradelake report          --tables T --lake L [--date D | --from D1 --to D2 | --all]
     python -m tradelake history         --tables T --lake L --period 2020-10 [--append]
     python -m tradelake history         --lake L --period 2020 --from-published
     python -m tradelake stream          --inbox I --lake L --job reports [--once]
@@ -33,6 +33,7 @@ import argparse
 import datetime as dt
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.operators.history import in_period
 from tradelake.operators.report import daily_report, daily_reports
@@ -106,6 +107,8 @@ def run(argv: list[str] | None = None) -> None:
             p.add_argument("--floor", default="2020-05-22", type=dt.date.fromisoformat)
         if name == "report":
             p.add_argument("--date", type=dt.date.fromisoformat)
+            p.add_argument("--from", dest="first", type=dt.date.fromisoformat, help="first date of a range")
+            p.add_argument("--to", dest="last", type=dt.date.fromisoformat, help="last date of a range")
             p.add_argument("--all", action="store_true")
         if name == "history":
             p.add_argument("--period", required=True)
@@ -148,9 +151,17 @@ def run(argv: list[str] | None = None) -> None:
         listing, roots = _listing(spark, paths)
         ingest.backfill_quotes(quotes, listing, roots, paths["quotes"], paths["quarantine"], args.floor)
     elif args.command == "report":
-        if args.all == (args.date is not None):
-            parser.error("give either --date or --all")
-        report = daily_reports(trades, quotes) if args.all else daily_report(trades, quotes, args.date)
+        ranged = args.first is not None or args.last is not None
+        if [args.all, args.date is not None, ranged].count(True) != 1:
+            parser.error("give one of --date, --from/--to or --all")
+        if args.all:
+            report = daily_reports(trades, quotes)
+        elif args.date is not None:
+            report = daily_report(trades, quotes, args.date)
+        else:
+            first, last = args.first or dt.date.min, args.last or dt.date.max
+            in_range = F.col("trade_date").between(F.lit(first), F.lit(last))
+            report = daily_reports(trades.where(in_range), quotes.where(in_range))
         publish.publish_reports(report, paths["daily"])
     elif args.command == "history":
         if args.from_published:

@@ -199,7 +199,8 @@ def drop_repeated_lines(
     others = [c for c in docs.columns if c.lower() not in {"n_lines", "n_dropped"}]
     joined = docs.select(*(F.col(f"`{c}`").alias(f"in_{i}") for i, c in enumerate(others)))
     where = {c: f"in_{i}" for i, c in enumerate(others)}
-    joined = joined.join(drops, F.col(where[doc_id]).cast("long") == drops["doc"], "left")
+    # The drops grow with the documents, so they are never broadcast.
+    joined = joined.join(drops.hint("merge"), F.col(where[doc_id]).cast("long") == drops["doc"], "left")
     joined = joined.withColumn("new", cleaned(F.col(where[text]), F.col("drops")))
     return joined.select(
         *(F.col("new.text").alias(c) if c == text else F.col(where[c]).alias(c) for c in others),

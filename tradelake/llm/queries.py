@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bpe, line_dedup
+from tradelake.llm import bpe, line_dedup, token_blocks
+from tradelake.session import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,11 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's word-BPE ids as packed blocks; per document, what they hold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    path = f"{fresh_dir(spark, 'token-blocks')}/table"
+    token_blocks.write_token_blocks(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_blocks.read_token_blocks(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")

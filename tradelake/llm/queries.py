@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bpe, line_dedup, token_blocks
+from tradelake.llm import bpe, line_dedup, source_mix, token_blocks
 from tradelake.session import fresh_dir
 
+# How much of the mix each source gets, in code point order of sources, repeating.
+SOURCE_WEIGHTS = [3, 1, 2]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -45,3 +48,10 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'token-blocks')}/table"
     token_blocks.write_token_blocks(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
     return token_blocks.read_token_blocks(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the words a mix of 1.5 times the corpus takes from it, repeats counted."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    mix = source_mix.mix_sources(docs, SOURCE_WEIGHTS, share=1.5, most=2.0)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bpe, line_dedup, source_mix, token_blocks
+from tradelake.llm import bpe, line_dedup, quality_rules, source_mix, token_blocks
 from tradelake.session import fresh_dir
 
 # How much of the mix each source gets, in code point order of sources, repeating.
@@ -55,3 +55,11 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
     mix = source_mix.mix_sources(docs, SOURCE_WEIGHTS, share=1.5, most=2.0)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its text measures and whether it passes the proven quality rules."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    judged = quality_rules.judge_quality(docs, _table(spark, folder, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")

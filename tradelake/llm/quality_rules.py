@@ -29,21 +29,28 @@ CUTOFFS = [0.5, 0.35, 0.25, 0.18, 0.12, 0.08, 0.05, 0.03, 0.02, 0.01]
 RATIOS = ["symbol_ratio", "repeated_line_ratio", "repeated_word_ratio", "capital_ratio", "short_word_ratio"]
 
 
-def _repeated_words(hashes: Column, n_words: Column) -> Column:
-    """Words inside windows that occur at least twice, from the hash of each window."""
-    tagged = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+def _with_repeated_words(df: DataFrame) -> DataFrame:
+    """Add ``__repeated``: words inside windows that occur at least twice.
+
+    Works on ``__windows``, the hash of each window, and ``__words``.  Every step is a column
+    of its own, as Spark would work out a shared expression once for each use.
+    """
+    windows = F.col("__windows")
+    none = F.size(F.array_distinct(windows)) == F.size(windows)
+    tagged = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    df = df.withColumn("__tagged", F.when(~none, tagged))
     # In order of hash, a repeated window has an equal neighbour.
-    pairs = F.zip_with(
-        F.slice(tagged, 1, F.size(tagged) - 1),
-        F.slice(tagged, 2, F.size(tagged) - 1),
-        lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")),
-    )
-    places = F.sort_array(F.array_distinct(F.flatten(pairs)))
+    df = df.withColumn("__hash", F.col("__tagged.h")).withColumn("__place", F.col("__tagged.i"))
+    later = F.slice("__hash", 2, F.size("__hash"))
+    df = df.withColumn("__same", F.zip_with("__hash", later, lambda a, b: F.coalesce(a == b, F.lit(False))))
+    before = F.concat(F.array(F.lit(False)), "__same")
+    either = F.zip_with("__same", before, lambda a, b: a | b)
+    places = F.array_sort(F.array_compact(F.zip_with("__place", either, lambda i, same: F.when(same, i))))
+    df = df.withColumn("__places", places)
     # A window adds the words up to the next repeated one, and at most its own.
-    later = F.concat(F.slice(places, 2, F.size(places)), F.array(n_words))
-    return F.aggregate(
-        F.zip_with(places, later, lambda a, b: F.least(b - a, F.lit(WINDOW_WORDS))), F.lit(0), lambda total, x: total + x
-    )
+    following = F.concat(F.slice("__places", 2, F.size("__places")), F.array(F.size("__words")))
+    added = F.zip_with("__places", following, lambda a, b: F.least(b - a, F.lit(WINDOW_WORDS)))
+    return df.withColumn("__repeated", F.coalesce(F.aggregate(added, F.lit(0), lambda total, x: total + x), F.lit(0)))
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -63,12 +70,14 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         F.array_remove(F.split(content, f"[{SPACE_CLASS}]+"), "").alias("__words"),
         F.filter(F.split(content, "\n"), lambda line: F.trim(line, F.lit(" \t\n\x0b\x0c\r")) != "").alias("__lines"),
     )
-    starts = F.sequence(F.lit(1), F.size("__words") - (WINDOW_WORDS - 1))
-    windows = F.when(
-        F.size("__words") >= WINDOW_WORDS,
-        F.transform(starts, lambda i: F.xxhash64(*(F.get("__words", i + (k - 1)) for k in range(WINDOW_WORDS)))),
-    ).otherwise(F.array().cast("array<long>"))
-    hashed = split.select("*", windows.alias("__windows"))
+    hashed = split.withColumn("__hashes", F.transform("__words", lambda word: F.xxhash64(word)))
+    # Hashes of 2, 4 and 8 words in a row, each from two hashes of half as many.
+    for step in (1, 2, 4):
+        later = F.slice("__hashes", step + 1, F.greatest(F.size("__hashes") - step, F.lit(0)))
+        hashed = hashed.withColumn("__hashes", F.zip_with("__hashes", later, lambda a, b: F.xxhash64(a, b)))
+    # Those near the end lack words.
+    n_windows = F.greatest(F.size("__words") - (WINDOW_WORDS - 1), F.lit(0))
+    hashed = _with_repeated_words(hashed.withColumn("__windows", F.slice("__hashes", 1, n_windows)))
 
     def count(pattern: str) -> Column:
         return F.regexp_count("__text", F.lit(pattern)).cast("long")
@@ -80,10 +89,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         count(r"[#*$%&|<>]").alias("n_symbols"),
         F.size("__lines").cast("long").alias("n_lines"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size(F.array_distinct("__windows")) == F.size("__windows"), F.lit(0))
-        .otherwise(_repeated_words(F.col("__windows"), F.size("__words")))
-        .cast("long")
-        .alias("n_repeat_words"),
+        F.col("__repeated").cast("long").alias("n_repeat_words"),
         count(r"\p{Lu}").alias("n_capitals"),
         count(rf"(?<![^{SPACE_CLASS}])[^{SPACE_CLASS}\p{{L}}\p{{N}}]+(?![^{SPACE_CLASS}])").alias("n_short_words"),
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bpe, line_dedup, quality_rules, source_mix, token_blocks
+from tradelake.llm import bpe, language, line_dedup, quality_rules, source_mix, token_blocks, weak_quality
 from tradelake.session import fresh_dir
 
 # How much of the mix each source gets, in code point order of sources, repeating.
@@ -63,3 +63,18 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge_quality(docs, _table(spark, folder, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the language of its text; a third of the documents is not learned from."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    docs = docs.withColumn("held_out", F.coalesce(fold == 1, F.lit(False)))
+    model = language.train_languages(docs.where(~F.col("held_out")))
+    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is fine by a classifier trained on heuristics' votes."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return weak_quality.score_quality(docs, weak_quality.train_quality(docs)).select("doc_id", "quality_score", "kept")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bpe, language, line_dedup, quality_rules, source_mix, token_blocks, weak_quality
+from tradelake.llm import bag_minhash, bpe, language, line_dedup, quality_rules, source_mix, token_blocks, weak_quality
 from tradelake.session import fresh_dir
 
 # How much of the mix each source gets, in code point order of sources, repeating.
@@ -78,3 +78,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how likely it is fine by a classifier trained on heuristics' votes."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return weak_quality.score_quality(docs, weak_quality.train_quality(docs)).select("doc_id", "quality_score", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the near-duplicate group it is in and whether it is the one to keep."""
+    return bag_minhash.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))

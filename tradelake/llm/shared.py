@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +70,25 @@ def linked_groups(links: DataFrame, purpose: str) -> DataFrame:
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )
+
+
+def spanning_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple[int, int]]:
+    """A few links that connect what a block of comparisons connects.
+
+    ``linked[i, j]`` says whether ``rows[i]`` and ``columns[j]`` are linked.  Returns pairs of
+    an id and the smallest id it reaches within the block: one a linked id, not one a link.
+    """
+    used_rows, used_columns = linked.any(1), linked.any(0)
+    linked, rows, columns = linked[used_rows][:, used_columns], rows[used_rows], columns[used_columns]
+    if not len(rows):
+        return []
+    far = np.iinfo(np.int64).max
+    of_rows, of_columns = rows.copy(), columns.copy()
+    while True:
+        new_rows = np.minimum(of_rows, np.where(linked, of_columns[None, :], far).min(1))
+        new_columns = np.minimum(of_columns, np.where(linked, new_rows[:, None], far).min(0))
+        if (new_rows == of_rows).all() and (new_columns == of_columns).all():
+            break
+        of_rows, of_columns = new_rows, new_columns
+    ids, ends = np.concatenate([rows, columns]), np.concatenate([of_rows, of_columns])
+    return sorted({(int(a), int(b)) for a, b in zip(ids, ends) if a != b})

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bag_minhash, bpe, language, line_dedup, quality_rules, source_mix, token_blocks, weak_quality
+from tradelake.llm import bag_minhash, bpe, embedding_dedup, language, line_dedup, quality_rules, source_mix, token_blocks, weak_quality
 from tradelake.session import fresh_dir
 
 # How much of the mix each source gets, in code point order of sources, repeating.
@@ -83,3 +83,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the near-duplicate group it is in and whether it is the one to keep."""
     return bag_minhash.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, how many others are nearly the same, its group, and whether it stays."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"))

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bag_minhash, bpe, embedding_dedup, language, line_dedup, quality_rules, source_mix, token_blocks, weak_quality
+from tradelake.llm import (
+    bag_minhash,
+    bpe,
+    embedding_dedup,
+    language,
+    line_dedup,
+    personal_data,
+    quality_rules,
+    source_mix,
+    token_blocks,
+    weak_quality,
+)
 from tradelake.session import fresh_dir
 
 # How much of the mix each source gets, in code point order of sources, repeating.
@@ -88,3 +99,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector, how many others are nearly the same, its group, and whether it stays."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much personal data of each kind it holds, and where."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train_tagger(docs))
+
+    def joined(spans: str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(joined("pattern_spans"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )

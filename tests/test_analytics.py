@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tradelake.operators.positions import countable_trades
 from tradelake import catalog
 from tradelake.operators.positions import average_cost_pnl
 from tradelake.operators.surveillance import unusual_broker_activity
@@ -46,7 +47,7 @@ def test_average_cost_hand_worked(spark):
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 def test_average_cost_equals_cash_plus_mark(spark, request, folder):
     path = request.getfixturevalue(folder)
-    trades = catalog.tables.trades(spark, path)
+    trades = countable_trades(catalog.tables.trades(spark, path))
     result = catalog.carried_average_cost_pnl(spark, path)
     sums = broker_totals(trades).where("total_buy is not null and total_sell is not null")
     from pyspark.sql import Window
@@ -75,6 +76,24 @@ def test_unusual_activity_flags_a_spike(spark):
     assert [r.trade_date for r in flagged] == [days[10]]
 
 
+def test_unusual_activity_flags_a_departure_from_a_steady_history(spark):
+    # Made-up history: ten days of exactly 1000 shares, then 500000.
+    days = [dt.date(2021, 3, 1) + dt.timedelta(days=i) for i in range(11)]
+    rows = [_trade(x, "10", 1000, 0) for x in days[:10]] + [_trade(days[10], "10", 500000, 0)]
+    flagged = unusual_broker_activity(broker_totals(spark.createDataFrame(rows, TRADES))).collect()
+    assert [r.trade_date for r in flagged] == [days[10]]
+
+
+def test_shares_without_a_price_earn_nothing(spark):
+    # Made-up trades: 1000 shares at an unknown price, and one delivery repeated.
+    day = dt.date(2021, 3, 1)
+    unknown = [*_trade(day, "10", 1000, 0)]
+    unknown[[f.name for f in TRADES].index("price")] = None
+    known = _trade(day, "10", 2000, 0)
+    rows = countable_trades(spark.createDataFrame([tuple(unknown), known, known], TRADES)).collect()
+    assert [r.buy_qty for r in rows] == [2000]
+
+
 def test_clusters_assign_nearest_centre(spark, sf):
     rows = catalog.trader_kinds(spark, sf).collect()
     assert len({r.broker_id for r in rows}) == len(rows) > 0

@@ -1,10 +1,12 @@
 """Approximate statistics against exact brute-force answers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck_rows
 from tradelake import catalog
 from tradelake.operators import approx_sql
+from tradelake.operators.approx import approx_distinct_brokers
 
 
 @pytest.mark.parametrize("folder", ["sf", "odd"])
@@ -45,3 +47,12 @@ def test_quantiles_have_valid_ranks(spark, request, folder):
 def test_heavy_brokers_exact_shares(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_same(catalog.heavy_brokers_by_month(spark, path), path, approx_sql.HEAVY_BROKERS_SQL)
+
+
+def test_small_groups_are_counted_exactly(spark, sf):
+    trades = catalog.tables.trades(spark, sf)
+    few = trades.select(*trades.columns).limit(1)
+    for n in (1, 2, 5, 9, 10, 11, 19, 40, 100):
+        named = F.explode(F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.format_string("B%03d", i)))
+        one = approx_distinct_brokers(few.withColumn("broker_id", named)).first()
+        assert one.est_brokers == n

@@ -177,3 +177,26 @@ def test_validation_job_splits_rows_with_reasons(spark, odd):
     assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {
         "null_price", "nonpositive_price", "null_quantity", "negative_quantity"
     }
+
+
+def test_a_day_that_becomes_empty_loses_its_rows(spark, sf, tmp_path):
+    import datetime as dt
+
+    from tradelake import catalog
+    from tradelake.plans import ingest
+    from tradelake.schemas import QUOTES, TRADES
+    from tradelake.sources.lake import read_days
+
+    day, root = dt.date(2020, 10, 30), str(tmp_path)
+    trades, quotes = catalog.tables.trades(spark, sf), catalog.tables.quotes(spark, sf)
+    for content in (True, False):
+        ingest.ingest_trades_day(trades.where(str(content)), day, f"{root}/trades")
+        ingest.ingest_quotes_day(quotes.where(str(content)), day, f"{root}/quotes", f"{root}/rejected")
+        for name, schema in (("trades", TRADES), ("quotes", QUOTES)):
+            assert read_days(spark, f"{root}/{name}", schema, day).isEmpty() != content
+
+
+def test_an_empty_lake_folder_lists_no_files(spark, tmp_path):
+    from tradelake.sources.listing import list_lake
+
+    assert list_lake(spark, str(tmp_path)).isEmpty()

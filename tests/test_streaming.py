@@ -172,3 +172,11 @@ def test_later_conflict_withdraws_landed_quote_and_report_rows(spark):
     assert reports.where((F.col("stock_id") == "2330") & (F.col("trade_date") == D29)).count() == 0
     assert reports.where(F.col("stock_id") == "0050").count() == 1
     assert len(TRADE_ROWS) > 0
+
+
+def test_a_table_stored_as_a_folder_is_read_in_batches(spark, sf, tmp_path):
+    trades = spark.read.parquet(f"{sf}/broker_trades.parquet")
+    trades.repartition(3).write.parquet(str(tmp_path / "in/broker_trades.parquet"))
+    stream = streams.stream_table(spark, str(tmp_path / "in"), "broker_trades", files_per_batch=1)
+    streams.land_trades(stream, str(tmp_path / "lake"), str(tmp_path / "log")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "lake")).count() == trades.count()

@@ -1,6 +1,6 @@
 """Cheap whole-history statistics: distinct counts, quantiles, heavy hitters.
 
-Distinct counts use HyperLogLog++ and quantiles Spark's Greenwald-Khanna
+Distinct counts use HyperLogLog sketches, exact for small groups, and quantiles Spark's Greenwald-Khanna
 summaries; both merge map-side partial states, so a stock that carries a large
 share of all rows never brings its rows together in one place.
 """
@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.dates import month_of
 
-# Relative standard deviation of the HyperLogLog++ sketch; at 1% the estimates
-# stay well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's buckets; at 14 the standard error is about 0.8%, and
+# groups of a few hundred values or fewer are counted exactly.
+SKETCH_SIZE = 14
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_brokers(trades: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_brokers(trades: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct brokers per stock and month."""
     return (
         trades.withColumn("month", month_of(F.col("trade_date")))
         .groupBy("stock_id", "month")
-        .agg(F.approx_count_distinct("broker_id", rsd).cast("double").alias("est_brokers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("broker_id", sketch_size)).cast("double").alias("est_brokers"))
     )
 
 

@@ -34,6 +34,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.functions.codes import normalized_broker_code
 from tradelake.operators.quotes import QUOTE_KEY, resolve_quotes
 from tradelake.operators.totals import trade_sums
 
@@ -161,13 +162,23 @@ def _fold_partition(batches):
         yield folder.fold(batch)
 
 
+def countable_trades(trades: DataFrame) -> DataFrame:
+    """Trades a carried position can rest on: priced, delivered once, under one broker code.
+
+    A position carries every error forward, so shares bought at an unknown price would
+    later count as pure profit, and repeated deliveries would stay for good.
+    """
+    priced = trades.where(F.col("price").isNotNull()).distinct()
+    return priced.withColumn("broker_id", normalized_broker_code(F.col("broker_id")))
+
+
 def average_cost_pnl(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per stock, broker and day: carried position, average cost and P&L.
 
     Days with a NULL total on either side are skipped (they carry no known net);
     days without a trusted quote get no mark (NULL unrealized and total).
     """
-    sums = trade_sums(trades).where(F.col("total_buy").isNotNull() & F.col("total_sell").isNotNull())
+    sums = trade_sums(countable_trades(trades)).where(F.col("total_buy").isNotNull() & F.col("total_sell").isNotNull())
     sums = sums.withColumn("total_cost", F.coalesce("total_cost", F.lit(0))).withColumn(
         "total_proceeds", F.coalesce("total_proceeds", F.lit(0))
     )

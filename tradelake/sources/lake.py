@@ -25,6 +25,7 @@ def overwrite_days(
     column: str = DATE_COLUMN,
     sort_by: tuple[str, ...] = (),
     one_file_per_day: bool = True,
+    day: dt.date | None = None,
 ) -> None:
     """Replace the lake partitions of the dates present in ``df``.
 
@@ -32,8 +33,16 @@ def overwrite_days(
     Otherwise rows are rebalanced by date: adaptive execution splits a date
     that is much larger than the others over several writers and packs small
     dates together, so raw data of any skew is written in parallel.
-    A date with no rows in ``df`` is not written, so it gets no partition.
+    A date with no rows in ``df`` is not written, so it gets no partition.  If
+    ``df`` is all there is of ``day`` and has no rows, rows stored for that day
+    are replaced by none.
     """
+    if day is not None:
+        stored = read_lake(df.sparkSession, root, df.schema).where(F.col(column) == F.lit(day))
+        if not stored.isEmpty() and df.isEmpty():
+            nothing = df.sparkSession.createDataFrame([], df.drop(column).schema)
+            nothing.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{column}={day.isoformat()}")
+            return
     by_day = df.repartition(column) if one_file_per_day else df.hint("rebalance", column)
     if sort_by:
         by_day = by_day.sortWithinPartitions(column, *sort_by)

@@ -34,8 +34,9 @@ def list_lake(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], LAKE_FILES)
+    # Only rows are counted.  Naming a column keeps folders without any Parquet file readable.
     parquet_rows = (
-        spark.read.option("recursiveFileLookup", "true")
+        spark.read.schema("trade_date date").option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .parquet(root)
         .select(strip_scheme(F.input_file_name()).alias("path"))

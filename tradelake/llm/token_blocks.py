@@ -113,8 +113,9 @@ class WordTokens(dict):
     def __missing__(self, word: str) -> bytes:
         parts = _TAIL.fullmatch(word)
         if parts:
-            return self[parts[1]] + self[parts[2]]
-        found = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            found = self[parts[1]] + self[parts[2]]
+        else:
+            found = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 64:
             if len(self) >= _REMEMBERED:
                 self.clear()

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradelake import cli
@@ -77,7 +78,7 @@ def test_stream_command_lands_trades_and_counts_late_rows(spark, sf, monkeypatch
     cli.run(["stream", "--inbox", inbox, "--lake", lake, "--job", "trades", "--once"])
     cli.run(["stream", "--inbox", inbox, "--lake", lake, "--job", "late-rows", "--once"])
     trades = tables.trades(spark, sf)
-    landed = read_lake(spark, f"{lake}/raw/broker_trades", TRADES)
+    landed = read_lake(spark, f"{lake}/streamed/broker_trades", TRADES)
     assert landed.exceptAll(trades).count() == 0 and trades.exceptAll(landed).count() == 0
     counts = read_lake(spark, f"{lake}/reports/late_rows", LATE_ROWS)
     expected = late_trade_rows(trades)
@@ -95,3 +96,56 @@ def test_report_for_a_date_range(spark, sf, monkeypatch):
     expected = daily_reports(tables.trades(spark, sf), tables.quotes(spark, sf)).where(month)
     assert stored.count() > 0
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_report_from_the_landed_lake(spark, sf, monkeypatch):
+    from tradelake.operators.report import daily_report
+
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    lake = tempfile.mkdtemp(prefix="cli-")
+    day = ["--date", "2020-10-30"]
+    cli.run(["ingest-trades", "--tables", sf, "--lake", lake, *day])
+    cli.run(["report", "--lake", lake, *day])  # no quotes yet
+    assert read_lake(spark, f"{lake}/reports/daily", DAILY_REPORT).isEmpty()
+    cli.run(["ingest-quotes", "--tables", sf, "--lake", lake, *day])
+    cli.run(["report", "--lake", lake, *day])
+    stored = read_lake(spark, f"{lake}/reports/daily", DAILY_REPORT)
+    expected = daily_report(tables.trades(spark, sf), tables.quotes(spark, sf), dt.date(2020, 10, 30))
+    assert stored.count() > 0
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_streams_and_batch_jobs_refuse_each_others_folders(spark, sf):
+    from tradelake.plans.ingest import ingest_trades_day
+    from tradelake.streaming.jobs import land_trades, stream_table
+
+    day = dt.date(2020, 10, 30)
+    trades = tables.trades(spark, sf)
+    base = tempfile.mkdtemp(prefix="roots-")
+    stream = stream_table(spark, sf, "broker_trades")
+
+    ingest_trades_day(trades, day, f"{base}/batch")
+    landed = read_lake(spark, f"{base}/batch", TRADES).count()
+    with pytest.raises(ValueError, match="batch jobs"):
+        land_trades(stream, f"{base}/batch", f"{base}/checkpoint-1")
+    assert read_lake(spark, f"{base}/batch", TRADES).count() == landed > 0
+
+    land_trades(stream, f"{base}/stream", f"{base}/checkpoint-2").awaitTermination()
+    with pytest.raises(ValueError, match="written by a stream"):
+        ingest_trades_day(trades, day, f"{base}/stream")
+    assert read_lake(spark, f"{base}/stream", TRADES).count() == trades.count()
+    # The stream itself may go on.
+    land_trades(stream, f"{base}/stream", f"{base}/checkpoint-2").awaitTermination()
+
+
+def test_source_columns_with_other_names_conform(spark):
+    # Made-up rows in a database's own layout, without a recording time.
+    source = spark.createDataFrame(
+        [("9200", "2330", "2020-10-30", 1, 430.5, 1000, 0)], "bID string, sID string, Date string, sn int, price double, buy int, sell int"
+    )
+    names = {"broker_id": "bID", "stock_id": "sID", "trade_date": "Date", "seq_no": "sn", "buy_qty": "buy", "sell_qty": "sell"}
+    rows = tables.conform(source, TRADES, names)
+    assert [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in TRADES]
+    row = rows.first()
+    assert (row.broker_id, row.stock_id, row.trade_date, row.buy_qty) == ("9200", "2330", dt.date(2020, 10, 30), 1000)
+    assert row.recorded_at is None

@@ -2,8 +2,9 @@
 
 On a cluster: ``spark-submit --py-files tradelake.whl tradelake/cli.py <command> ...``.
 
-Every command takes ``--tables``, the folder holding the raw tables, and writes
-below ``--lake``.  Dates are ISO dates.
+Ingests and backfills read ``--tables``, the folder holding the raw tables, and write
+below ``--lake``.  ``report`` and ``history`` read what they landed there, or ``--tables``
+if given.  Dates are ISO dates.
 
     python -m tradelake ingest-trades   --tables T --lake L --date 2020-10-30
     python -m tradelake ingest-quotes   --tables T --lake L --date 2020-10-30
@@ -11,8 +12,8 @@ below ``--lake``.  Dates are ISO dates.
                                         --jdbc-option user=... --lake L --date 2020-10-30
     python -m tradelake backfill-trades --tables T --lake L
     python -m tradelake backfill-quotes --tables T --lake L --floor 2020-05-22
-    python -m tradelake report          --tables T --lake L [--date D | --from D1 --to D2 | --all]
-    python -m tradelake history         --tables T --lake L --period 2020-10 [--append]
+    python -m tradelake report          --lake L [--tables T] [--date D | --from D1 --to D2 | --all]
+    python -m tradelake history         --lake L [--tables T] --period 2020-10 [--append]
     python -m tradelake history         --lake L --period 2020 --from-published
     python -m tradelake stream          --inbox I --lake L --job reports [--once]
 
@@ -23,7 +24,7 @@ below ``--lake``.  Dates are ISO dates.
 
 Lake layout below ``--lake``: ``raw/broker_trades``, ``raw/daily_quotes``,
 ``quarantine/daily_quotes``, ``reports/daily`` and ``reports/history``, each
-partitioned by ``trade_date``.  Backfills compare the source with a listing of
+partitioned by ``trade_date``.  Streamed trades have their own ``streamed/broker_trades``.  Backfills compare the source with a listing of
 the raw lake taken when the job starts.
 """
 
@@ -49,6 +50,7 @@ def _paths(lake: str) -> dict[str, str]:
     root = lake.rstrip("/")
     return {
         "trades": f"{root}/raw/broker_trades",
+        "streamed_trades": f"{root}/streamed/broker_trades",
         "quotes": f"{root}/raw/daily_quotes",
         "quarantine": f"{root}/quarantine/daily_quotes",
         "daily": f"{root}/reports/daily",
@@ -80,7 +82,7 @@ def _stream(spark: SparkSession, args, paths: dict[str, str]):
     trades = streams.stream_table(spark, args.inbox, "broker_trades")
     quotes = streams.stream_table(spark, args.inbox, "daily_quotes")
     if args.job == "trades":
-        return streams.land_trades(trades, paths["trades"], f"{state}/checkpoint", **trigger)
+        return streams.land_trades(trades, paths["streamed_trades"], f"{state}/checkpoint", **trigger)
     if args.job == "quotes":
         return streams.maintain_quotes(
             quotes, paths["quotes"], paths["quarantine"], f"{state}/arrivals", f"{state}/checkpoint", **trigger
@@ -95,14 +97,17 @@ def run(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("ingest-trades", "ingest-quotes", "backfill-trades", "backfill-quotes", "report", "history"):
         p = sub.add_parser(name)
-        p.add_argument("--tables", required=name not in ("ingest-trades", "ingest-quotes", "history"))
+        p.add_argument("--tables", required=name.startswith("backfill"))
         p.add_argument("--lake", required=True)
         if name in ("ingest-trades", "ingest-quotes"):
             p.add_argument("--date", required=True, type=dt.date.fromisoformat)
-            p.add_argument("--jdbc-url", help="read the day from a database table whose columns carry the declared names")
+            p.add_argument("--jdbc-url", help="read the day from a database table")
             p.add_argument("--jdbc-table")
             p.add_argument("--jdbc-date-column", default="trade_date")
             p.add_argument("--jdbc-option", action="append", default=[], help="key=value, repeatable")
+            p.add_argument(
+                "--jdbc-column", action="append", default=[], help="declared=source name of a column, repeatable"
+            )
         if name == "backfill-quotes":
             p.add_argument("--floor", default="2020-05-22", type=dt.date.fromisoformat)
         if name == "report":
@@ -133,13 +138,19 @@ def run(argv: list[str] | None = None) -> None:
     if args.command in ("ingest-trades", "ingest-quotes") and args.jdbc_url:
         schema = TRADES if args.command == "ingest-trades" else QUOTES
         options = dict(item.split("=", 1) for item in args.jdbc_option)
-        raw = jdbc.read_days(spark, args.jdbc_url, args.jdbc_table, options, [args.date], args.jdbc_date_column, schema)
-        trades = quotes = tables.conform(raw, schema)
+        names = dict(item.split("=", 1) for item in args.jdbc_column)
+        pinned = None if names else schema
+        raw = jdbc.read_days(spark, args.jdbc_url, args.jdbc_table, options, [args.date], args.jdbc_date_column, pinned)
+        trades = quotes = tables.conform(raw, schema, names)
     elif args.tables:
         trades = tables.trades(spark, args.tables)
         quotes = tables.quotes(spark, args.tables)
-    elif not getattr(args, "from_published", False):
-        parser.error("give --tables, --jdbc-url or --from-published")
+    elif args.command in ("report", "history"):
+        # Reports join both inputs by date, so only dates landed for both have rows.
+        trades = read_lake(spark, paths["trades"], TRADES)
+        quotes = read_lake(spark, paths["quotes"], QUOTES)
+    else:
+        parser.error("give --tables or --jdbc-url")
     if args.command == "ingest-trades":
         ingest.ingest_trades_day(trades, args.date, paths["trades"])
     elif args.command == "ingest-quotes":
@@ -162,7 +173,7 @@ def run(argv: list[str] | None = None) -> None:
             first, last = args.first or dt.date.min, args.last or dt.date.max
             in_range = F.col("trade_date").between(F.lit(first), F.lit(last))
             report = daily_reports(trades.where(in_range), quotes.where(in_range))
-        publish.publish_reports(report, paths["daily"])
+        publish.publish_reports(report, paths["daily"], day=args.date)
     elif args.command == "history":
         if args.from_published:
             stored = read_lake(spark, paths["daily"], DAILY_REPORT)

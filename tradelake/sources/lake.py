@@ -19,6 +19,22 @@ from pyspark.sql import types as T
 DATE_COLUMN = "trade_date"
 
 
+def has_stream_log(spark: SparkSession, root: str) -> bool:
+    """Whether a file stream writes to ``root``; its log then decides what readers see there."""
+    try:
+        spark.read.text(f"{root.rstrip('/')}/_spark_metadata")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return False
+    return True
+
+
+def _refuse_stream_output(spark: SparkSession, root: str) -> None:
+    if has_stream_log(spark, root):
+        raise ValueError(f"{root} is written by a stream; batch jobs need a folder of their own")
+
+
 def overwrite_days(
     df: DataFrame,
     root: str,
@@ -37,6 +53,7 @@ def overwrite_days(
     ``df`` is all there is of ``day`` and has no rows, rows stored for that day
     are replaced by none.
     """
+    _refuse_stream_output(df.sparkSession, root)
     if day is not None:
         stored = read_lake(df.sparkSession, root, df.schema).where(F.col(column) == F.lit(day))
         if not stored.isEmpty() and df.isEmpty():
@@ -56,6 +73,7 @@ def overwrite_days(
 
 def append_rows(df: DataFrame, root: str, column: str = DATE_COLUMN) -> None:
     """Append rows to the lake, partitioned by date (never removes rows)."""
+    _refuse_stream_output(df.sparkSession, root)
     df.write.mode("append").partitionBy(column).parquet(root)
 
 

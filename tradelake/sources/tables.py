@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +34,24 @@ def run_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_requests")
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, names: dict[str, str] | None = None) -> DataFrame:
     """Exactly the declared columns, each cast to its declared type (one projection).
 
     For sources whose types drift from the declaration, such as database reads;
     extra source columns are dropped.  A value that cannot be cast fails the job.
+    ``names`` gives the source's name of each declared column that is called otherwise.
+    A source without a recording time gets null there: when its rows arrived is unknown.
     """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    names = names or {}
+    have = {c.lower() for c in df.columns}
+
+    def column(field: T.StructField) -> Column:
+        source = names.get(field.name, field.name)
+        if field.name == "recorded_at" and field.name not in names and source not in have:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        return F.col(f"`{source}`").cast(field.dataType).alias(field.name)
+
+    return df.select(*map(column, schema))
 
 
 def register_tables(spark: SparkSession, folder: str) -> list[str]:

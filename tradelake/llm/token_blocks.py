@@ -38,7 +38,14 @@ _HEAD = struct.Struct("<IBH")
 _REMEMBERED = 600_000
 _WORDS = re.compile(r"[^\x20\x09\x0A\x0D]+")
 # A lower-case word, and what follows it up to white space if that starts with no letter.
-_TAIL = re.compile(r"([a-z\xe0-\xf6\xf8-\xff]+)([.,!?%$&*#|;:]+)")
+_LOWER = r"a-z\xe0-\xf6\xf8-\xff"
+_TAIL = re.compile(rf"([{_LOWER}]+)([.,!?%$&*#|;:]+)")
+_LETTERS = re.compile(rf"[{_LOWER}]+")
+# Accented letters as byte-level models spell them: one character for each UTF-8 byte.
+_SPELLED = {
+    code: "".join(chr(0x143 if b == 0xAD else b if b > 0xA0 else b + 0xA2) for b in chr(code).encode())
+    for code in range(0xE0, 0x100)
+}
 
 CHUNKS = (
     "shard int, chunk int, n_ids long, doc_ids array<long>, doc_lengths array<long>, block_starts binary, blocks binary"
@@ -109,12 +116,23 @@ class WordTokens(dict):
             *self._tokenizer.encode("b", add_special_tokens=False).ids,
         ]:
             raise ValueError("the tokenizer keeps white space")
+        # Words of lower-case letters can go straight to a model that gets them unchanged.
+        self._model = self._tokenizer.model
+        letters = "".join(map(chr, [*range(0x61, 0x7B), *range(0xE0, 0xF7), *range(0xF8, 0x100)]))
+        self._direct = self._letters(letters) == self._tokenizer.encode(letters, add_special_tokens=False).ids
+
+    def _letters(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word if word.isascii() else word.translate(_SPELLED))]
 
     def __missing__(self, word: str) -> bytes:
         parts = _TAIL.fullmatch(word)
         if parts:
             return self[parts[1]] + self[parts[2]]
-        found = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if self._direct and _LETTERS.fullmatch(word):
+            ids = self._letters(word)
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        found = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= 64:
             if len(self) >= _REMEMBERED:
                 self.clear()

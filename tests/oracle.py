@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-VIEWS = ["broker_trades", "daily_quotes", "lake_files", "run_requests"]
+VIEWS = ["broker_trades", "daily_quotes", "lake_files", "run_requests", "trading_calendar"]
 
 
 def duck_rows(folder: str, sql: str):

@@ -169,8 +169,7 @@ def test_validation_job_splits_rows_with_reasons(spark, odd):
 
     root = _root()
     trades = tables.trades(spark, odd)
-    ingest.validate_trades(trades, f"{root}/valid", f"{root}/quarantine")
-    valid = read_lake(spark, f"{root}/valid", TRADES)
+    valid = ingest.validate_trades(trades, f"{root}/quarantine")
     rejected = read_lake(spark, f"{root}/quarantine", T.StructType(TRADES.fields + [T.StructField("reason", T.StringType())]))
     assert valid.count() + rejected.count() == trades.count()
     assert rejected.where("reason is null").count() == 0

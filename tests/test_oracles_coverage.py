@@ -13,6 +13,7 @@ CASES = [
     (catalog.lake_health_by_day, sql.LAKE_HEALTH_SQL),
     (catalog.dates_to_reload, sql.LATE_RELOAD_DATES_SQL),
     (catalog.source_table_dates, sql.SOURCE_DATES_SQL),
+    (catalog.delivery_status_by_day, sql.TRADING_DAY_STATUS_SQL),
     (catalog.report_restatements, revisions_sql.REPORT_REVISIONS_SQL),
 ]
 

@@ -19,6 +19,8 @@ CASES = [
     (catalog.backfilled_trades, ingest_sql.BACKFILL_TRADES_SQL),
     (catalog.backfilled_quotes, ingest_sql.BACKFILL_QUOTES_SQL),
     (catalog.request_business_dates, scheduler_sql.BUSINESS_DATES_SQL),
+    (catalog.reports_from_lake, ingest_sql.LANDED_REPORTS_SQL),
+    (catalog.request_trading_days, scheduler_sql.SCHEDULED_TRADING_DAYS_SQL),
     (catalog.request_work_items, scheduler_sql.SCHEDULED_WORK_ITEMS_SQL),
     (catalog.served_daily_report_requests, scheduler_sql.SCHEDULED_DAILY_REPORTS_SQL),
 ]

@@ -3,6 +3,7 @@ import pytest
 from tests.oracle import assert_same
 from tradelake import catalog
 from tradelake.operators import rankings_sql as sql
+from tradelake.operators import signals_sql
 
 CASES = [
     (catalog.leading_net_buyers, sql.TOP_NET_BUYERS_SQL),
@@ -18,6 +19,9 @@ CASES = [
     (catalog.stock_position_summary, sql.STOCK_DAILY_SUMMARY_SQL),
     (catalog.monthly_candles, sql.STOCK_MONTHLY_OHLC_SQL),
     (catalog.buy_vwap_against_close, sql.MARKET_VWAP_SQL),
+    (catalog.returns_after_purchases, signals_sql.BROKER_SIGNAL_RETURNS_SQL),
+    (catalog.main_force_strategy, signals_sql.MAIN_FORCE_BACKTEST_SQL),
+    (catalog.overnight_flips, signals_sql.OVERNIGHT_FLIP_PRESSURE_SQL),
 ]
 
 

@@ -28,10 +28,11 @@ from tradelake.operators import (
     quality,
     rankings,
     revisions,
+    signals,
     surveillance,
 )
 from tradelake.operators.report import daily_report, daily_reports, export_daily
-from tradelake.operators.totals import broker_totals
+from tradelake.operators.totals import broker_totals, trade_sums
 from tradelake.plans import ingest, publish, scheduler
 from tradelake.schemas import DAILY_REPORT, LATE_ROWS, QUOTES, TRADES
 from tradelake.session import fresh_dir
@@ -110,6 +111,12 @@ def dates_to_reload(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.late_reload_dates(listing, LAKE_ROOTS, sources)
 
 
+def delivery_status_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and date: exchange open or closed, source rows, and landed or not."""
+    listing, sources = _listing_and_sources(spark, folder)
+    return coverage.trading_day_status(tables.trading_calendar(spark, folder), listing, LAKE_ROOTS, sources)
+
+
 def source_table_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct dates of each source table with row counts."""
     _, sources = _listing_and_sources(spark, folder)
@@ -117,10 +124,8 @@ def source_table_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate all trades, quarantining rejected rows with their reason; read the valid rows back."""
-    root = fresh_dir(spark, "validated-trades")
-    ingest.validate_trades(tables.trades(spark, folder), f"{root}/valid", f"{root}/quarantine")
-    return read_lake(spark, f"{root}/valid", TRADES)
+    """All valid trades; rejected rows are quarantined with their reason."""
+    return ingest.validate_trades(tables.trades(spark, folder), fresh_dir(spark, "rejected-trades"))
 
 
 def rejected_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,10 +341,29 @@ def backfilled_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return read_lake(spark, root, QUOTES)
 
 
+def reports_from_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the dates that the listing shows for both inputs; publish their reports from the lake."""
+    root = fresh_dir(spark, "landed-reports")
+    listing, sources = _listing_and_sources(spark, folder)
+    days = ingest.settled_dates(
+        coverage.ready_dates(listing, LAKE_ROOTS, "broker_trades", "daily_quotes").toDF("trade_date")
+    )
+    ingest.ingest_trades(sources["broker_trades"], days, f"{root}/trades")
+    ingest.ingest_quotes(sources["daily_quotes"], days, f"{root}/quotes", f"{root}/quarantine")
+    ingest.report_landed_days(spark, days, f"{root}/trades", f"{root}/quotes", f"{root}/reports")
+    return read_lake(spark, f"{root}/reports", DAILY_REPORT)
+
+
 # ---------------------------------------------------------------------------
 # Scheduler requests.
 
 
+def request_trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The exchange trading day that each request for a day's job should process."""
+    requests, calendar = tables.run_requests(spark, folder), tables.trading_calendar(spark, folder)
+    return scheduler.trading_days(requests, calendar, cutoff_hour=CUTOFF_HOUR)
+
+
 def request_business_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Business and calendar date of every scheduler request."""
     return scheduler.business_dates(tables.run_requests(spark, folder), CUTOFF_HOUR)
@@ -486,3 +510,19 @@ def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def broker_holding_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Per broker, how many carried positions opened and closed and how long they were held."""
     return positions.holding_periods(carried_average_cost_pnl(spark, folder))
+
+
+def returns_after_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker, how stocks moved in the five trading days after it net-bought them."""
+    return signals.broker_signal_returns(trade_sums(tables.trades(spark, folder)), tables.quotes(spark, folder))
+
+
+def main_force_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, returns of the ten stocks the main force accumulated most, held five days."""
+    return signals.main_force_backtest(trade_sums(tables.trades(spark, folder)), tables.quotes(spark, folder))
+
+
+def overnight_flips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock-day, expected and actual next-day selling of the shares brokers net-bought."""
+    trades = tables.trades(spark, folder)
+    return signals.overnight_flip_pressure(trade_sums(trades), trades)

@@ -173,7 +173,7 @@ def run(argv: list[str] | None = None) -> None:
             first, last = args.first or dt.date.min, args.last or dt.date.max
             in_range = F.col("trade_date").between(F.lit(first), F.lit(last))
             report = daily_reports(trades.where(in_range), quotes.where(in_range))
-        publish.publish_reports(report, paths["daily"], day=args.date)
+        publish.publish_reports(report, paths["daily"], days=[args.date] if args.date else [])
     elif args.command == "history":
         if args.from_published:
             stored = read_lake(spark, paths["daily"], DAILY_REPORT)

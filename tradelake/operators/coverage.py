@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.dates import date_in_path
@@ -157,3 +157,37 @@ def late_reload_dates(listing: DataFrame, roots: dict[str, str], sources: dict[s
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def trading_day_status(
+    calendar: DataFrame, listing: DataFrame, roots: dict[str, str], sources: dict[str, DataFrame]
+) -> DataFrame:
+    """Per dataset and date: whether the exchange was open, the source delivered and the day landed.
+
+    Covers the trading days between the first and last date of any source, and every
+    other date with source rows or landed data.
+    """
+    delivered = source_dates(sources).select("dataset", "trade_date", F.col("n_rows").alias("source_rows"))
+    landed = landed_dates(listing, roots).where(F.col("dataset").isin(*sources))
+    landed = landed.select("dataset", F.col("landed_date").alias("trade_date"), F.lit(True).alias("landed"))
+    days = calendar.groupBy("trade_date").agg(F.max("is_trading_day").alias("open"))
+    opened = days.where("open").select(
+        F.explode(F.array(*map(F.lit, sources))).alias("dataset"), "trade_date", F.lit(True).alias("is_trading_day")
+    )
+    rows = delivered.unionByName(landed, allowMissingColumns=True).unionByName(opened, allowMissingColumns=True)
+    per_day = rows.where(F.col("trade_date").isNotNull()).groupBy("dataset", "trade_date").agg(
+        F.coalesce(F.max("is_trading_day"), F.lit(False)).alias("is_trading_day"),
+        F.coalesce(F.max("source_rows"), F.lit(0).cast("bigint")).alias("source_rows"),
+        F.coalesce(F.max("landed"), F.lit(False)).alias("landed"),
+    )
+    # One row per dataset and date, so a window over all of them is small.
+    everywhere = Window.partitionBy()
+    source_day = F.when(F.col("source_rows") > 0, F.col("trade_date"))
+    spanned = per_day.select(
+        "*", F.min(source_day).over(everywhere).alias("first"), F.max(source_day).over(everywhere).alias("last")
+    )
+    in_span = F.col("trade_date").between(F.col("first"), F.col("last"))
+    status = F.when(F.col("landed"), "landed").when(F.col("source_rows") > 0, "not_landed").otherwise("not_delivered")
+    return spanned.where(F.col("landed") | (F.col("source_rows") > 0) | in_span).select(
+        "dataset", "trade_date", "is_trading_day", "source_rows", "landed", status.alias("status")
+    )

@@ -83,3 +83,24 @@ SELECT l.dataset, l.landed_date AS trade_date, l.landed_at, max(s.recorded_at) A
 FROM landed l JOIN src s ON s.dataset = l.dataset AND s.trade_date = l.landed_date
 GROUP BY l.dataset, l.landed_date, l.landed_at
 HAVING count(*) FILTER (WHERE s.recorded_at > l.landed_at) > 0"""
+
+TRADING_DAY_STATUS_SQL = WITH_LANDED + """,
+src AS (
+    SELECT 'broker_trades' AS dataset, trade_date, count(*) AS n FROM broker_trades GROUP BY trade_date
+    UNION ALL
+    SELECT 'daily_quotes', trade_date, count(*) FROM daily_quotes GROUP BY trade_date
+),
+keys AS (
+    SELECT dataset, trade_date FROM src WHERE trade_date IS NOT NULL
+    UNION
+    SELECT dataset, landed_date FROM landed
+    UNION
+    SELECT unnest(['broker_trades', 'daily_quotes']), trade_date FROM trading_calendar
+    WHERE is_trading_day AND trade_date BETWEEN (SELECT min(trade_date) FROM src) AND (SELECT max(trade_date) FROM src)
+)
+SELECT k.dataset, k.trade_date,
+       k.trade_date IN (SELECT trade_date FROM trading_calendar WHERE is_trading_day) AS is_trading_day,
+       coalesce(s.n, 0) AS source_rows, l.landed_date IS NOT NULL AS landed,
+       CASE WHEN l.landed_date IS NOT NULL THEN 'landed' WHEN s.n > 0 THEN 'not_landed' ELSE 'not_delivered' END AS status
+FROM keys k LEFT JOIN src s ON s.dataset = k.dataset AND s.trade_date = k.trade_date
+LEFT JOIN landed l ON l.dataset = k.dataset AND l.landed_date = k.trade_date"""

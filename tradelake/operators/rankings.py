@@ -176,17 +176,25 @@ def broker_pnl_leaderboard(report: DataFrame, n: int = 10) -> DataFrame:
 
 def broker_monthly_pnl(report: DataFrame) -> DataFrame:
     """Per broker and month: summed P&L, active days, stocks and report rows."""
-    return (
+    # Summed per stock first, with the days of the month as bits, so that distinct days and
+    # stocks need no copies of the report's rows.
+    per_stock = (
         report.withColumn("month", month_of(F.col("trade_date")))
-        .groupBy("broker_id", "month")
+        .groupBy("broker_id", "month", "stock_id")
         .agg(
-            F.sum("realized_pnl").cast("decimal(38,2)").alias("realized_pnl"),
-            F.sum("total_pnl").cast("decimal(38,2)").alias("total_pnl"),
-            F.count_distinct("trade_date").alias("days_active"),
-            F.count_distinct("stock_id").alias("stocks_traded"),
+            F.sum("realized_pnl").alias("realized_pnl"),
+            F.sum("total_pnl").alias("total_pnl"),
+            F.bit_or(F.expr("shiftleft(1L, day(trade_date))")).alias("days"),
             F.count(F.lit(1)).alias("report_rows"),
         )
     )
+    return per_stock.groupBy("broker_id", "month").agg(
+        F.sum("realized_pnl").cast("decimal(38,2)").alias("realized_pnl"),
+        F.sum("total_pnl").cast("decimal(38,2)").alias("total_pnl"),
+        F.bit_count(F.bit_or("days")).cast("bigint").alias("days_active"),
+        F.count("stock_id").alias("stocks_traded"),
+        F.sum("report_rows").alias("report_rows"),
+    )
 
 
 def broker_win_rate(report: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from the cutoff hour (15:00) on, the same day; before it, the previous day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.dates import business_date, calendar_date
@@ -32,6 +32,24 @@ def target_date(cutoff_hour: int = 15):
     return F.coalesce(F.col("requested_date"), business_date(F.col("requested_at"), cutoff_hour))
 
 
+def trading_days(requests: DataFrame, calendar: DataFrame, jobs=DATED_JOBS, cutoff_hour: int = 15) -> DataFrame:
+    """Per request, the exchange trading day to process: its target date or the last one before.
+
+    NULL for target dates before the first trading day or after the calendar's end.
+    """
+    # One row per date of the calendar, so the ordered windows are bounded by it.
+    known = calendar.where(F.col("trade_date").isNotNull())
+    days = known.groupBy("trade_date").agg(F.max("is_trading_day").alias("open"))
+    days = days.withColumn("end", F.max("trade_date").over(Window.partitionBy())).where("open")
+    following = F.date_sub(F.lead("trade_date").over(Window.orderBy("trade_date")), 1)
+    spans = days.select("trade_date", F.coalesce(following, "end").alias("until"))
+    covered = spans.select(
+        F.explode(F.sequence("trade_date", "until")).alias("target_date"), F.col("trade_date").alias("trading_day")
+    )
+    asked = requests.where(F.col("job").isin(*jobs)).select("run_id", "job", target_date(cutoff_hour).alias("target_date"))
+    return asked.join(F.broadcast(covered), "target_date", "left").select("run_id", "job", "target_date", "trading_day")
+
+
 def work_items(requests: DataFrame, jobs=DATED_JOBS, cutoff_hour: int = 15) -> DataFrame:
     """One item per (job, target_date), however often it was requested."""
     return (

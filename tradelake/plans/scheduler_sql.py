@@ -10,6 +10,14 @@ SELECT run_id, requested_at, CAST(requested_at - INTERVAL 15 HOUR AS DATE) AS bu
        CAST(requested_at AS DATE) AS calendar_date
 FROM run_requests"""
 
+SCHEDULED_TRADING_DAYS_SQL = f"""
+SELECT run_id, job, target_date,
+       CASE WHEN target_date <= (SELECT max(trade_date) FROM trading_calendar)
+            THEN (SELECT max(c.trade_date) FROM trading_calendar c WHERE c.is_trading_day AND c.trade_date <= target_date)
+       END AS trading_day
+FROM (SELECT run_id, job, {_TARGET} AS target_date FROM run_requests
+      WHERE job IN ('ingest_trades', 'ingest_quotes', 'daily_report')) r"""
+
 SCHEDULED_WORK_ITEMS_SQL = f"""
 SELECT job, {_TARGET} AS target_date, count(*) AS n_requests,
        min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at

@@ -47,6 +47,10 @@ LAKE_FILES = T.StructType(
     ]
 )
 
+TRADING_CALENDAR = T.StructType(
+    [T.StructField("trade_date", T.DateType()), T.StructField("is_trading_day", T.BooleanType())]
+)
+
 RUN_REQUESTS = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -109,10 +113,28 @@ QUOTE_COLUMNS = QUOTES.fieldNames()
 DAILY_REPORT_COLUMNS = DAILY_REPORT.fieldNames()
 HISTORY_COLUMNS = HISTORY.fieldNames()
 
+# What source tables in the original layout call these columns; they record no arrival time.
+ORIGINAL_TRADE_NAMES = {
+    "broker_id": "bID",
+    "stock_id": "sID",
+    "trade_date": "Date",
+    "seq_no": "sn",
+    "buy_qty": "buy",
+    "sell_qty": "sell",
+}
+ORIGINAL_QUOTE_NAMES = {
+    "stock_id": "sID",
+    "trade_date": "Date",
+    "volume": "capacity",
+    "price_change": "change",
+    "trade_count": "transaction",
+}
+
 # Table name -> declared schema, for the inputs read by name from a folder.
 TABLES = {
     "broker_trades": TRADES,
     "daily_quotes": QUOTES,
     "lake_files": LAKE_FILES,
     "run_requests": RUN_REQUESTS,
+    "trading_calendar": TRADING_CALENDAR,
 }

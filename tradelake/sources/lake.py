@@ -10,6 +10,7 @@ rebalanced by date instead, so an unusually large day is split over writers.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,23 @@ def _refuse_stream_output(spark: SparkSession, root: str) -> None:
         raise ValueError(f"{root} is written by a stream; batch jobs need a folder of their own")
 
 
+def _emptied_days(df: DataFrame, root: str, column: str, days: list[dt.date]) -> list[dt.date]:
+    """Those of ``days`` that have stored rows but none in ``df``; the calendar bounds them."""
+
+    def present(rows: DataFrame, among: list[dt.date]) -> set[dt.date]:
+        return {r[0] for r in rows.where(F.col(column).isin(among)).select(column).distinct().collect()} if among else set()
+
+    stored = present(read_lake(df.sparkSession, root, df.schema), days)
+    return sorted(stored - present(df, sorted(stored)))
+
+
 def overwrite_days(
     df: DataFrame,
     root: str,
     column: str = DATE_COLUMN,
     sort_by: tuple[str, ...] = (),
     one_file_per_day: bool = True,
-    day: dt.date | None = None,
+    days: Iterable[dt.date] = (),
 ) -> None:
     """Replace the lake partitions of the dates present in ``df``.
 
@@ -49,17 +60,14 @@ def overwrite_days(
     Otherwise rows are rebalanced by date: adaptive execution splits a date
     that is much larger than the others over several writers and packs small
     dates together, so raw data of any skew is written in parallel.
-    A date with no rows in ``df`` is not written, so it gets no partition.  If
-    ``df`` is all there is of ``day`` and has no rows, rows stored for that day
-    are replaced by none.
+    A date with no rows in ``df`` is not written, so it gets no partition.  Name
+    the ``days`` that ``df`` holds in full: where it has no rows for one of them,
+    rows stored for that day are replaced by none.
     """
     _refuse_stream_output(df.sparkSession, root)
-    if day is not None:
-        stored = read_lake(df.sparkSession, root, df.schema).where(F.col(column) == F.lit(day))
-        if not stored.isEmpty() and df.isEmpty():
-            nothing = df.sparkSession.createDataFrame([], df.drop(column).schema)
-            nothing.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{column}={day.isoformat()}")
-            return
+    for day in _emptied_days(df, root, column, list(days)):
+        nothing = df.sparkSession.createDataFrame([], df.drop(column).schema)
+        nothing.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{column}={day.isoformat()}")
     by_day = df.repartition(column) if one_file_per_day else df.hint("rebalance", column)
     if sort_by:
         by_day = by_day.sortWithinPartitions(column, *sort_by)

@@ -34,22 +34,31 @@ def run_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_requests")
 
 
+def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "trading_calendar")
+
+
 def conform(df: DataFrame, schema: T.StructType, names: dict[str, str] | None = None) -> DataFrame:
     """Exactly the declared columns, each cast to its declared type (one projection).
 
     For sources whose types drift from the declaration, such as database reads;
-    extra source columns are dropped.  A value that cannot be cast fails the job.
+    extra source columns are dropped.  A value that cannot be cast fails the job, except
+    that prices kept as floating-point numbers are rounded to their declared places and
+    become null where they don't fit.
     ``names`` gives the source's name of each declared column that is called otherwise.
     A source without a recording time gets null there: when its rows arrived is unknown.
     """
     names = names or {}
-    have = {c.lower() for c in df.columns}
+    have = {f.name.lower(): f.dataType for f in df.schema}
 
     def column(field: T.StructField) -> Column:
         source = names.get(field.name, field.name)
         if field.name == "recorded_at" and field.name not in names and source not in have:
             return F.lit(None).cast(field.dataType).alias(field.name)
-        return F.col(f"`{source}`").cast(field.dataType).alias(field.name)
+        value = F.col(f"`{source}`")
+        if isinstance(field.dataType, T.DecimalType) and isinstance(have.get(source.lower()), T.FractionalType):
+            return value.try_cast(field.dataType).alias(field.name)
+        return value.cast(field.dataType).alias(field.name)
 
     return df.select(*map(column, schema))
 

@@ -13,7 +13,7 @@ from tradelake import catalog
 from tradelake.operators import coverage, report_sql
 from tradelake.operators.report import daily_reports
 from tradelake.plans import ingest, publish
-from tradelake.schemas import DAILY_REPORT, TRADES
+from tradelake.schemas import DAILY_REPORT, ORIGINAL_TRADE_NAMES, TRADES
 from tradelake.sources import tables
 from tradelake.sources.lake import read_lake
 from tradelake.sources.listing import list_lake
@@ -50,7 +50,7 @@ def test_backfill_from_a_fresh_listing_finds_nothing_the_second_time(spark):
     empty_listing = list_lake(spark, lake + "/nothing-here")
     assert empty_listing.count() == 0
     loaded = ingest.backfill_trades(trades, empty_listing, roots, lake)
-    assert sorted(r.trade_date for r in loaded.collect()) == [D29, D30, N02]
+    assert loaded == [D29, D30, N02]
     listing = list_lake(spark, lake)
     landed = coverage.landed_dates(listing, roots).collect()
     assert sorted(r.landed_date for r in landed) == [D29, D30, N02]
@@ -199,3 +199,12 @@ def test_an_empty_lake_folder_lists_no_files(spark, tmp_path):
     from tradelake.sources.listing import list_lake
 
     assert list_lake(spark, str(tmp_path)).isEmpty()
+
+
+def test_floating_point_prices_are_rounded_or_null(spark):
+    columns = "bID string, sID string, date date, sn int, PRICE float, buy int, sell int, note string"
+    values = [0.125, -0.125, 123.45, 1e30, float("nan"), None]
+    source = spark.createDataFrame([("1020", "2330", D29, i, v, 1, 0, "x") for i, v in enumerate(values)], columns)
+    rows = tables.conform(source, TRADES, ORIGINAL_TRADE_NAMES).orderBy("seq_no").collect()
+    assert [None if r.price is None else str(r.price) for r in rows] == ["0.13", "-0.13", "123.45", None, None, None]
+    assert all(r.recorded_at is None and r.broker_id == "1020" for r in rows)

@@ -105,6 +105,28 @@ def test_text_measures_equal_brute_force(docs):
         assert (r.n_words, r.n_dup_lines, r.n_repeat_words) == (len(words), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_few_labels_prove_cutoffs(spark):
+    # Made-up documents: plain words, and junk full of symbols.  Nothing is proven in "fr".
+    rows, labels = [], []
+    for lang, n in (("de", 230), ("en", 230), ("es", 230), ("it", 230), ("fr", 100)):
+        for i in range(n + 1):
+            doc = len(rows)
+            rows.append((doc, lang, " ".join(f"{'word' if i < n else '#$%&'}{i}x{k}" for k in range(25))))
+            labels.append((doc, int(i < n)))
+    docs, labels = spark.createDataFrame(rows, "doc_id long, lang string, text string"), spark.createDataFrame(labels, "doc_id long, quality int")
+    lost = quality_rules.judge_quality(docs, labels).where("not kept").collect()
+    assert {(r.stratum, r.doc_id) for r in lost} == {("de", 230), ("en", 461), ("es", 692), ("it", 923)}
+    assert all(r.failed_rules == ["symbol_ratio"] for r in lost)
+
+
+def test_cutoffs_stop_at_the_first_step_without_proof(spark):
+    names = list(quality_rules.USUAL_LIMITS)
+    # Each ratio rejects 1% of the good documents below its usual limit: too many together.
+    rows = [("en", True, *(0.9 * quality_rules.USUAL_LIMITS[n] if i % 100 == k else 0.0 for k, n in enumerate(names))) for i in range(1000)]
+    labelled = spark.createDataFrame(rows, "stratum string, good boolean, " + ", ".join(f"{n} double" for n in names))
+    assert [tuple(r) for r in quality_rules.proven_cutoffs(labelled, 0.02, 0.05).collect()] == [("en", 1.0)]
+
+
 def test_near_duplicates_equal_brute_force(docs):
     got = {r.doc_id: r.component_id for r in bag_minhash.near_duplicates(docs).collect()}
     bags = {r.doc_id: bag_minhash.windows(r.text) for r in docs.where("doc_id is not null").collect()}

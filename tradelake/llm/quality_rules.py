@@ -1,11 +1,15 @@
 """Quality rules whose cutoffs come from labelled documents, with a bounded error.
 
 Some documents fail outright: too short, or mostly repeating themselves.  For the others a
-few ratios are compared with cutoffs.  A cutoff is only used if labelled documents prove,
-at the confidence asked for, that it rejects no more than a given share of good documents.
-The proof is the exact binomial test: were the true share at the limit, so few rejections
-among the labelled good documents would be too unlikely.  Every stratum (such as a language)
-has its own cutoffs, and the error probability is divided among all tests made.
+few ratios are compared with cutoffs.  Cutoffs are only used if labelled documents prove, at
+the confidence asked for, that together they reject no more than a given share of good
+documents.  The proof is the exact binomial test: were the true share at the limit, so few
+rejections among the labelled good documents would be too unlikely.
+
+Every stratum (such as a language) has its own cutoffs.  They are tightened together in fixed
+steps, from lenient to strict, up to the first step without proof.  As nothing after a failure
+is tried, all steps of a stratum share one error probability, and about 220 good labels are
+enough in each of four strata.
 
 Everything is built-in DataFrame functions.
 """
@@ -24,9 +28,16 @@ MAX_REPEATED_PERCENT = 30
 # The share of good documents that cutoffs may reject, and the error probability of all proofs.
 MAX_FALSE_REJECTION = 0.02
 ERROR = 0.05
-# Tried for every ratio, from lenient to strict.
-CUTOFFS = [0.5, 0.35, 0.25, 0.18, 0.12, 0.08, 0.05, 0.03, 0.02, 0.01]
-RATIOS = ["symbol_ratio", "repeated_line_ratio", "repeated_word_ratio", "capital_ratio", "short_word_ratio"]
+# What prose seldom exceeds; a ratio's cutoff is a multiple of it.
+USUAL_LIMITS = {
+    "symbol_ratio": 0.1,
+    "repeated_line_ratio": 0.3,
+    "repeated_word_ratio": 0.2,
+    "capital_ratio": 0.3,
+    "short_word_ratio": 0.2,
+}
+# The multiples tried, from lenient to strict.
+STEPS = [5.0, 3.0, 2.0, 1.5, 1.2, 1.0, 0.8, 0.65, 0.5, 0.4, 0.3, 0.2, 0.1]
 
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
@@ -124,33 +135,41 @@ def chance_of_so_few(rejected: Column, good: Column, share: float) -> Column:
     return F.aggregate(terms, start, step, lambda end: end["total"])
 
 
+def _excess(ratio: str) -> Column:
+    return F.col(ratio) / F.lit(USUAL_LIMITS[ratio])
+
+
 def proven_cutoffs(labelled: DataFrame, max_false_rejection: float, error: float) -> DataFrame:
-    """The strictest proven cutoff of each ratio in each stratum: ``stratum, name, cutoff``.
+    """The strictest proven multiple of ``USUAL_LIMITS`` in each stratum: ``stratum, cutoff``.
 
     ``labelled`` has ``stratum``, the ratios and ``good``.  All ratios together may reject
-    ``max_false_rejection`` of a stratum's good documents.  Ratios without a proven cutoff are
-    left out, as where too few documents are labelled.
+    ``max_false_rejection`` of a stratum's good documents.  Strata without proof are left out,
+    as where too few documents are labelled.
     """
-    tries = F.array(*map(F.lit, CUTOFFS))
-    values = F.array(*(F.struct(F.lit(n).alias("name"), F.col(n).alias("value")) for n in RATIOS))
+    steps = F.array(*map(F.lit, STEPS))
+    worst = F.greatest(*map(_excess, USUAL_LIMITS))
     counted = (
         labelled.where("good")
-        .select("stratum", F.explode(values).alias("r"))
-        # How many cutoffs a value lies above, so that few rows are left whatever the input.
-        .groupBy("stratum", "r.name", F.size(F.filter(tries, lambda c: F.col("r.value") > c)).alias("above"))
+        # How many steps reject a document, so that few rows are left whatever the input.
+        .groupBy("stratum", F.size(F.filter(steps, lambda step: worst > step)).alias("above"))
         .agg(F.count("*").alias("n"))
-        .select("*", F.posexplode(tries).alias("place", "cutoff"))
-        .groupBy("stratum", "name", "cutoff")
+        .select("*", F.posexplode(steps).alias("place", "cutoff"))
+        .groupBy("stratum", "place", "cutoff")
         .agg(
             F.sum("n").alias("good"),
-            F.sum(F.when(F.col("place") >= len(CUTOFFS) - F.col("above"), F.col("n")).otherwise(0)).alias("rejected"),
+            F.sum(F.when(F.col("place") >= len(STEPS) - F.col("above"), F.col("n")).otherwise(0)).alias("rejected"),
         )
     )
-    chance = chance_of_so_few(F.col("rejected"), F.col("good"), max_false_rejection / len(RATIOS))
+    # Strata that no outcome could prove anything for don't take part in the error.
+    provable = (F.col("place") == 0) & (F.pow(F.lit(1 - max_false_rejection), "good") <= error)
+    strata = F.greatest(F.count(F.when(provable, 1)).over(Window.partitionBy()), F.lit(1))
+    chance = chance_of_so_few(F.col("rejected"), F.col("good"), max_false_rejection)
+    so_far = Window.partitionBy("stratum").orderBy("place")
     return (
-        counted.withColumn("tests", F.count("*").over(Window.partitionBy()))
-        .where(chance <= error / F.col("tests"))
-        .groupBy("stratum", "name")
+        counted.withColumn("proven", chance <= error / strata)
+        .withColumn("proven", F.min("proven").over(so_far))
+        .where("proven")
+        .groupBy("stratum")
         .agg(F.min("cutoff").alias("cutoff"))
     )
 
@@ -180,11 +199,7 @@ def judge_quality(
     measured = saved(measured.withColumns(_ratios()).withColumn("base_failed", base_failed), "quality-measures")
     good = labels.where("quality is not null").groupBy(F.col("doc_id").alias("id")).agg((F.min("quality") == 1).alias("good"))
     labelled = measured.where(~F.col("base_failed")).join(good, F.col("doc_id") == F.col("id"))
-    cutoffs = (
-        proven_cutoffs(labelled, max_false_rejection, error)
-        .groupBy(F.col("stratum").alias("of"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("name", "cutoff"))).alias("cutoffs"))
-    )
-    failed = F.array_compact(F.array(*(F.when(F.col(n) > F.col("cutoffs")[n], F.lit(n)) for n in RATIOS)))
+    cutoffs = proven_cutoffs(labelled, max_false_rejection, error).withColumnRenamed("stratum", "of")
+    failed = F.array_compact(F.array(*(F.when(_excess(n) > F.col("cutoff"), F.lit(n)) for n in USUAL_LIMITS)))
     judged = measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left").withColumn("failed_rules", failed)
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("of", "cutoffs")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("of", "cutoff")

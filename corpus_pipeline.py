@@ -13,6 +13,15 @@ from tradelake.llm import bag_minhash, bpe, line_dedup, queries, source_mix, wea
 from tradelake.llm.shared import saved
 
 
+# Numbers the rows of a stage's input, as ids may be missing or repeat.
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Store the documents with a number for each row, so that later uses agree on it."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_junk(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the quality classifier takes for fine."""
     scored = weak_quality.score_quality(docs, weak_quality.train_quality(docs))
@@ -26,17 +35,26 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, and one row of each id."""
-    groups = bag_minhash.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("keep"))
-    kept = docs.join(groups.hint("merge"), F.col("doc_id") == F.col("keep"), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Only texts are compared.  Different texts with the same id, or without one, all stay, and
+    so does every document without words.
+    """
+    rows = _numbered(docs)
+    groups = bag_minhash.near_duplicates(rows, doc_id=ROW).select(F.col("doc_id").alias("of"), "component_id")
+    # Row numbers change with the files' layout, so they only decide between equal rows.
+    rank = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64(*docs.columns), F.col(ROW))
+    ranked = rows.select(F.col(ROW), rank.alias("rank")).join(groups, F.col(ROW) == F.col("of"))
+    best = ranked.groupBy("component_id").agg(F.min("rank").alias("rank")).select(F.col("rank")[ROW].alias("keep"))
+    return rows.join(best.hint("merge"), F.col(ROW) == F.col("keep"), "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their share of the words."""
-    mixed = source_mix.mix_sources(docs, queries.SOURCE_WEIGHTS, share=1.5, most=2.0)
-    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("id"), "copies")
-    repeated = docs.join(copies.hint("merge"), F.col("doc_id") == F.col("id"))
+    rows = _numbered(docs)
+    mixed = source_mix.mix_sources(rows, queries.SOURCE_WEIGHTS, share=1.5, most=2.0, carried=[ROW])
+    copies = mixed.where("copies > 0").select(F.col(ROW).alias("of"), "copies")
+    repeated = rows.join(copies.hint("merge"), F.col(ROW) == F.col("of"))
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 

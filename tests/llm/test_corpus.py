@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tradelake.llm import (
     bag_minhash,
     bpe,
@@ -137,6 +138,19 @@ def test_near_duplicates_equal_brute_force(docs):
     assert all(got[d] == d for d in bags if d not in linked)
 
 
+def test_stages_tell_rows_with_missing_or_repeated_ids_apart(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[4]), (9, texts[4]), (None, texts[4]), (None, texts[5])]
+    table = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    ids = [None, None, 7, 7, 8, None]
+    assert kept.columns == table.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == list(zip(texts, ids))
+    # One and a half times six documents of equal size.
+    mixed = [r.text for r in corpus_pipeline.mix(spark, kept, "").collect()]
+    assert sorted(mixed.count(t) for t in texts) == [1, 1, 1, 2, 2, 2]
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 16))

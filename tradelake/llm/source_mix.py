@@ -13,6 +13,8 @@ documents are put in order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +73,7 @@ def mix_sources(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id, text_hash, source, size, source_size, target, copies``.
 
@@ -79,6 +82,7 @@ def mix_sources(
     its target by at most half a document.  A null source is a source of its own; a null text
     has no words and is taken as often as the complete epochs ask.  The draw depends on id,
     text and ``seed`` alone, so reruns agree; ``text_hash`` tells texts with the same id apart.
+    Columns named in ``carried`` are added to the result as they are.
     """
     text_hash = F.xxhash64(F.coalesce(F.col(text), F.lit("")), F.lit(seed))
     draw = F.xxhash64(F.col(doc_id), text_hash, F.lit(seed))
@@ -91,6 +95,7 @@ def mix_sources(
             text_hash.alias("text_hash"),
             word_count(F.col(text)).alias("size"),
             (-F.log(uniform) / quality_weight(F.coalesce(F.col(text), F.lit("")))).alias("key"),
+            *carried,
         ),
         "mix-keys",
     )
@@ -134,6 +139,5 @@ def mix_sources(
         "extra", F.coalesce((F.col("slice") < F.col("last_slice")).cast("int"), F.lit(0))
     )
     mixed = in_last.unionByName(others)
-    return mixed.select(
-        "doc_id", "text_hash", "source", "size", "source_size", "target", (F.col("epochs") + F.col("extra")).alias("copies")
-    )
+    copies = (F.col("epochs") + F.col("extra")).alias("copies")
+    return mixed.select("doc_id", "text_hash", "source", "size", "source_size", "target", copies, *carried)

@@ -177,6 +177,14 @@ def test_classifiers_on_held_out_documents(spark, sf01, docs):
     assert weak_quality.score_quality(docs, weak_quality.train_quality(docs)).where("text is null and kept").isEmpty()
 
 
+def test_classifier_learns_from_each_text_once(spark, monkeypatch):
+    texts = [f"copied text {i}" for i in range(3) for _ in range(3000)] + [f"text number {i}" for i in range(500)]
+    learned = []
+    monkeypatch.setattr(weak_quality.LinearScorer, "fit", learned.extend)
+    weak_quality.train_quality(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert len(learned) == 503
+
+
 def test_personal_data_patterns_and_tagger(spark):
     # Made-up personal data; the card number is a public test number.
     text = "Write to a.b@mail.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.300 or 10.0.0.30."

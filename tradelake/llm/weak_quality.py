@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.shared import SPACE_CLASS, small_batches
 
-# At most so many documents are sampled to train the classifier.
+# At most so many different texts are sampled to train the classifier.
 TRAINING_DOCS = 4000
 FEATURES = 1 << 14
 # One more feature: the share of words that repeat the word before them.
@@ -159,31 +159,37 @@ def train_quality(docs: DataFrame, text: str = "text") -> LinearScorer:
     """Learn a scorer from the votes on all documents and the text of a bounded sample.
 
     The votes of all documents are counted by combination, of which there are 3 to the power
-    of the heuristics at most.  The sample depends on the texts alone, so reruns agree; texts
-    that repeat are drawn together.
+    of the heuristics at most.  The sample depends on the texts alone, so reruns agree, and has
+    each text once, however many copies there are.
     """
     small_batches(docs.sparkSession)
     texts = docs.where(F.length(text) > 0).select(F.col(text).alias("text"))
     names = HEURISTICS
-    counts = heuristic_votes(texts).groupBy(*names).agg(F.count("*").alias("n")).toPandas()
+    counts = heuristic_votes(texts).groupBy(*names).agg(
+        F.count("*").alias("n"), F.approx_count_distinct("text", 0.02).alias("n_texts")
+    ).toPandas()
     if not len(counts):
         return LinearScorer(np.zeros(FEATURES + 1), 0.0)
     table = counts[names].to_numpy(float)
     model = LabelModel(table, counts["n"].to_numpy(float))
     posterior = {tuple(-1 if v != v else int(v) for v in row): p for row, p in zip(table, model.posterior)}
 
-    total = int(counts["n"].sum())
-    share = min(1.0, 0.9 * TRAINING_DOCS / total)
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    share = min(1.0, 0.9 * TRAINING_DOCS / int(counts["n_texts"].sum()))
+    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).distinct()
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = batch[names].fillna(-1).astype(int).itertuples(index=False, name=None)
-            rows = [(*document_features(t), 1 - posterior[k]) for t, k in zip(batch["text"], keys) if _WORDS.search(t)]
-            yield pd.DataFrame(rows, columns=["features", "shares", "fine"])
-
-    sample = heuristic_votes(drawn).mapInPandas(features, "features array<int>, shares array<float>, fine double").limit(TRAINING_DOCS)
-    rows = sample.toPandas()
+            rows = [
+                (h, *document_features(t), 1 - posterior[k])
+                for h, t, k in zip(batch["hash"], batch["text"], keys)
+                if _WORDS.search(t)
+            ]
+            yield pd.DataFrame(rows, columns=["hash", "features", "shares", "fine"])
+
+    voted = heuristic_votes(drawn).withColumn("hash", F.xxhash64("text"))
+    sample = voted.mapInPandas(features, "hash long, features array<int>, shares array<float>, fine double")
+    rows = sample.orderBy("hash").limit(TRAINING_DOCS).toPandas()
     return LinearScorer.fit(list(zip(rows["features"], rows["shares"], rows["fine"])))
 
 

@@ -185,6 +185,18 @@ def test_classifier_learns_from_each_text_once(spark, monkeypatch):
     assert len(learned) == 503
 
 
+def test_classifier_sees_all_of_a_text_without_spaces(spark):
+    # Made-up texts that only differ far from either end.
+    plain, junk = "漢字" * 200, "漢字" * 50 + "#$%&" * 50 + "漢字" * 50
+    marks = {f: -50.0 for f in weak_quality.word_features("#$%&" * 10)}
+    weights = np.zeros(weak_quality.FEATURES + 1)
+    weights[list(marks)] = list(marks.values())
+    table = spark.createDataFrame([(plain,), (junk,)], "text string")
+    scored = weak_quality.score_quality(table, weak_quality.LinearScorer(weights, 1.0)).collect()
+    assert {r.text: r.kept for r in scored} == {plain: True, junk: False}
+    assert set(marks) <= set(weak_quality.document_features(junk)[0])
+
+
 def test_personal_data_patterns_and_tagger(spark):
     # Made-up personal data; the card number is a public test number.
     text = "Write to a.b@mail.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.300 or 10.0.0.30."

@@ -30,7 +30,8 @@ FEATURES = 1 << 14
 _REPEATED = FEATURES
 KEEP_FROM = 0.5
 _REMEMBERED = 400_000
-_WORDS = re.compile(rf"[^{SPACE_CLASS}]+")
+# Longer words count as several, so that all of a text written without spaces is judged.
+_WORDS = re.compile(rf"[^{SPACE_CLASS}]{{1,40}}")
 _RUNS = re.compile(r"(.)\1+", re.DOTALL)
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -94,7 +95,7 @@ class LabelModel:
 
 def word_features(word: str) -> tuple[int, int]:
     """Hashed features of a word: its shape and its ending."""
-    shape = _LETTERS.sub(lambda run: "A" if run[0].isupper() else "a", word[:40])
+    shape = _LETTERS.sub(lambda run: "A" if run[0].isupper() else "a", word)
     shape = _RUNS.sub(r"\1\1", shape) if len(shape) > 2 else shape
     ending = "-" + word[-3:]
     return (

@@ -13,11 +13,14 @@ from tradelake.llm import (
     embedding_dedup,
     language,
     line_dedup,
+    page_text,
     personal_data,
+    phrases,
     quality_rules,
     source_mix,
     token_blocks,
     weak_quality,
+    whitening,
 )
 from tradelake.session import fresh_dir
 
@@ -119,3 +122,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined("pattern_spans"), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and principal component, its projection scaled to variance 1."""
+    found = whitening.whitened_components(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its main text without menus, adverts and other surroundings."""
+    return page_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2,000 phrases that occur most above chance."""
+    return phrases.collocations(_table(spark, folder, "documents").select("lang", "text"))

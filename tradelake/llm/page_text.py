@@ -157,6 +157,7 @@ def main_text(html: str | None) -> str:
     if articles and not any(length for _, length, _ in lines):
         return "\n\n".join(text for text, _, _ in lines)
     sums = [sum(length for _, length, _ in lines[i : i + WINDOW]) for i in range(len(lines))]
+    surge = SURGE * max(sums, default=0)
     kept: list[str] = []
     start = 0
     while start < len(sums):
@@ -164,7 +165,7 @@ def main_text(html: str | None) -> str:
         end = start
         while end < len(sums) and sums[end]:
             end += 1
-        if end > start and max(sums[start:end]) >= SURGE * max(sums):
+        if end > start and max(sums[start:end]) >= surge:
             sized = [i for i in range(start, end) if lines[i][1]]
             kept += [text for text, _, _ in lines[sized[0] : sized[-1] + 1] if text]
         start = end + 1

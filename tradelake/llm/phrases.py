@@ -60,50 +60,45 @@ def _marked(known: np.ndarray, spots: np.ndarray) -> np.ndarray:
     return (known[spots >> 6] >> (spots & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-class _Vocabulary(dict):
-    """Numbers the words of a language from 1 as they come; 0 stands for words that don't count."""
-
-    def __init__(self, lang: str, known: np.ndarray | None):
-        self.seed, self.known = zlib.crc32(lang.encode()), known
-        self.words, self.hashes = [b""], [0]
-        self[b"."] = 0
-
-    def __missing__(self, word: bytes) -> int:
-        hashed = zlib.crc32(word, self.seed)
-        number = len(self.words)
-        if self.known is not None and not _marked(self.known, _spots(np.array([hashed], np.uint64)))[0]:
-            number = 0
-        else:
-            self.words.append(word)
-            self.hashes.append(hashed)
-        self[word] = number
-        return number
-
-
 class _Counter:
     """Counts the phrases of one length in one language."""
 
     def __init__(self, lang: str, length: int, words_known: np.ndarray | None, known: np.ndarray | None):
         self.lang, self.length, self.words_known, self.known = lang, length, words_known, known
+        self.seed = zlib.crc32(lang.encode())
         self._restart()
 
     def _restart(self) -> None:
-        self.vocabulary = _Vocabulary(self.lang, self.words_known)
+        # Each word, and the place where it came first; a full stop ends a piece of text.
+        self.places = {b".": 0}
         self.numbers: list[np.ndarray] = []
-        self.size = 0
+        self.size = 1
 
     def add(self, texts: list[bytes]) -> bool:
         """Take in some texts; returns whether it is time to send."""
-        words = b".".join(texts).translate(PIECES).replace(b".", b" . ").split()
-        self.numbers += [np.fromiter(map(self.vocabulary.__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
+        words = b".".join([*texts, b""]).translate(PIECES).replace(b".", b" . ").split()
+        places = map(self.places.setdefault, words, range(self.size, self.size + len(words)))
+        self.numbers.append(np.fromiter(places, np.int32, len(words)))
         self.size += len(words)
-        return self.size > SEND_WORDS or len(self.vocabulary) > SEND_VOCABULARY
+        return self.size > SEND_WORDS or len(self.places) > SEND_VOCABULARY
+
+    def _numbered(self) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The text as numbers of words, 0 for those that don't count, and the words' hashes and names."""
+        names = list(self.places)
+        hashes = np.fromiter((zlib.crc32(word, self.seed) for word in names), np.uint64, len(names))
+        dense = np.zeros(self.size, np.int32)
+        if self.words_known is None:
+            counted = np.arange(1, len(names))
+        else:
+            counted = np.flatnonzero(_marked(self.words_known, _spots(hashes[1:]))) + 1
+        dense[np.fromiter(self.places.values(), np.int64, len(names))[counted]] = np.arange(1, len(counted) + 1)
+        numbers = dense[np.concatenate([*self.numbers, np.zeros(self.length, np.int32)])]
+        return numbers, np.append(np.uint64(0), hashes[counted]), [b"", *(names[i] for i in counted)]
 
     def stripes(self) -> pa.RecordBatch:
         """The stripes of what was taken in since the last call."""
-        numbers = np.concatenate([*self.numbers, np.zeros(self.length, np.int32)])
-        hashes = np.array(self.vocabulary.hashes, np.uint64)
-        names = pa.array(self.vocabulary.words, pa.binary()).cast(pa.string())
+        numbers, hashes, names = self._numbered()
+        names = pa.array(names, pa.binary()).cast(pa.string())
         if self.length == 1:
             counts = np.bincount(numbers, minlength=len(names))
             # The entry of the empty word counts all words.

@@ -49,14 +49,12 @@ def test_collocations_equal_a_plain_count(spark):
 
 
 def test_results_do_not_depend_on_when_stripes_are_sent(spark, monkeypatch):
-    rows = made_up(5)
-    counter = phrases._Counter("en", 2, None, None)
+    counter = phrases._Counter("en", 2, np.zeros(0, np.uint64))
     assert not counter.add([b"a b a b"])
     monkeypatch.setattr(phrases, "SEND_WORDS", 3)
-    assert counter.add([b"A b"]) and not phrases._Counter("en", 2, None, None).add([])
+    assert counter.add([b"A b"]) and not phrases._Counter("en", 2, np.zeros(0, np.uint64)).add([])
     stripes = {(r["prefix"], w): n for r in counter.stripes().to_pylist() for w, n in zip(r["words"], r["counts"])}
     assert stripes == {("a", "b"): 3, ("b", "a"): 1}
-    assert rows
 
 
 def test_filter_knows_all_that_was_put_in(spark):

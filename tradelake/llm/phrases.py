@@ -35,9 +35,11 @@ FILTER_BITS = 27
 SEND_WORDS = 4_000_000
 SEND_VOCABULARY = 500_000
 CHUNK_BYTES = 4 << 20
-# Stripes travel in parts by next word, so that no prefix is left to a single task.
+# Stripes of common prefixes travel in parts by next word, so that none is left to a single task.
+# Common is what starts with a word that makes up this share of all words; there are few.
 EMPTY_PREFIX_PARTS = 4096
-PREFIX_PARTS = 32
+PREFIX_PARTS = 64
+COMMON_SHARE = 1 / 2000
 
 # Lower-cases A-Z and turns whatever ends a piece of text into a full stop.
 PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -63,8 +65,10 @@ def _marked(known: np.ndarray, spots: np.ndarray) -> np.ndarray:
 class _Counter:
     """Counts the phrases of one length in one language."""
 
-    def __init__(self, lang: str, length: int, words_known: np.ndarray | None, known: np.ndarray | None):
-        self.lang, self.length, self.words_known, self.known = lang, length, words_known, known
+    def __init__(
+        self, lang: str, length: int, common: np.ndarray | None = None, words_known: np.ndarray | None = None, known: np.ndarray | None = None
+    ):
+        self.lang, self.length, self.common, self.words_known, self.known = lang, length, common, words_known, known
         self.seed = zlib.crc32(lang.encode())
         self._restart()
 
@@ -103,8 +107,8 @@ class _Counter:
             counts = np.bincount(numbers, minlength=len(names))
             # The entry of the empty word counts all words.
             counts[0] = counts[1:].sum()
-            at, prefix, last = np.flatnonzero(counts), np.zeros(0), np.flatnonzero(counts)
-            counts, prefix = counts[at], np.zeros(len(at), np.int64)
+            at = last = np.flatnonzero(counts)
+            counts, prefix, parts = counts[at], np.zeros(len(at), np.int64), np.uint64(EMPTY_PREFIX_PARTS)
         else:
             starts = self._candidates(numbers, hashes)
             code = numbers[starts].astype(np.int64)
@@ -112,7 +116,8 @@ class _Counter:
                 code = np.unique(code << 32 | numbers[starts + i], return_inverse=True)[1]
             phrases, first, counts = np.unique(code << 32 | numbers[starts + self.length - 1], return_index=True, return_counts=True)
             at, prefix, last = starts[first], phrases >> 32, phrases & 0xFFFFFFFF
-        part = (hashes[last] % np.uint64(EMPTY_PREFIX_PARTS if self.length == 1 else PREFIX_PARTS)).astype(np.int32)
+            parts = np.where(np.isin(hashes, self.common), PREFIX_PARTS, 1).astype(np.uint64)[numbers[at]]
+        part = (hashes[last] % parts).astype(np.int32)
         order = np.lexsort((part, prefix))
         at, prefix, last, part, counts = (x[order] for x in (at, prefix, last, part, counts))
         new = np.flatnonzero(np.append(True, (np.diff(prefix) != 0) | (np.diff(part) != 0))[: len(at)])
@@ -166,6 +171,13 @@ def _filter(phrases: DataFrame) -> np.ndarray:
     return table
 
 
+def _common_words(words: DataFrame) -> np.ndarray:
+    """The hashes of words that make up ``COMMON_SHARE`` of all words; at most its inverse."""
+    total = words.where("phrase = ''").agg(F.sum("n")).first()[0] or 0
+    found = words.where((F.col("phrase") != "") & (F.col("n") > COMMON_SHARE * total)).collect()
+    return np.array([zlib.crc32(r["phrase"].encode(), zlib.crc32(r["lang"].encode())) for r in found], np.uint64)
+
+
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST, fewest: int = FEWEST) -> DataFrame:
     """How often phrases of up to ``longest`` words occur: ``lang, phrase, length, n``.
 
@@ -178,8 +190,8 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
     texts = docs.where(F.col(text).isNotNull()).select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
     levels, filters = [], []
     for length in range(1, longest + 1):
-        # The filters of single words and of the phrases one word shorter.
-        shared = spark.sparkContext.broadcast([filters[0], filters[-1]] if filters else [None, None])
+        # Common words, and the filters of single words and of the phrases one word shorter.
+        shared = spark.sparkContext.broadcast([common, filters[0], filters[-1]] if filters else [])
 
         def count(batches: Iterator[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[pa.RecordBatch]:
             counters: dict[str, _Counter] = {}
@@ -211,6 +223,8 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
             filters.append(_filter(levels[-1].where("phrase <> ''")))
             if not filters[-1].any():
                 break
+        if length == 1:
+            common = _common_words(levels[0])
     every = levels[0]
     for level in levels[1:]:
         every = every.union(level)

@@ -60,7 +60,7 @@ def test_stream_command_keeps_reports_current(spark, sf, monkeypatch):
     cli.run(["stream", "--inbox", inbox, "--lake", lake, "--job", "reports", "--once"])
     from tradelake.operators.report import daily_reports
 
-    stored = read_lake(spark, f"{lake}/reports/daily", DAILY_REPORT)
+    stored = read_lake(spark, f"{lake}/streamed/reports/daily", DAILY_REPORT)
     expected = daily_reports(tables.trades(spark, sf), tables.quotes(spark, sf))
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
 
@@ -149,3 +149,40 @@ def test_source_columns_with_other_names_conform(spark):
     row = rows.first()
     assert (row.broker_id, row.stock_id, row.trade_date, row.buy_qty) == ("9200", "2330", dt.date(2020, 10, 30), 1000)
     assert row.recorded_at is None
+
+
+def test_streams_leave_batch_quotes_and_reports_alone(spark, sf, monkeypatch):
+    from tradelake.streaming.jobs import maintain_quotes, maintain_reports, stream_table
+
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    lake, day = tempfile.mkdtemp(prefix="cli-"), ["--date", "2020-10-30"]
+    cli.run(["ingest-quotes", "--tables", sf, "--lake", lake, *day])
+    cli.run(["report", "--tables", sf, "--lake", lake, *day])
+    stored = {root: read_lake(spark, f"{lake}/{root}", schema).count() for root, schema in (("raw/daily_quotes", QUOTES), ("reports/daily", DAILY_REPORT))}
+    inbox = tempfile.mkdtemp(prefix="cli-inbox-")
+    tables.quotes(spark, sf).where("trade_date = '2020-10-30'").limit(1).write.parquet(f"{inbox}/daily_quotes-1.parquet")
+    tables.trades(spark, sf).where("trade_date = '2020-10-30'").limit(1).write.parquet(f"{inbox}/broker_trades-1.parquet")
+    for job in ("quotes", "reports"):
+        cli.run(["stream", "--inbox", inbox, "--lake", lake, "--job", job, "--once"])
+    for root, schema in (("raw/daily_quotes", QUOTES), ("reports/daily", DAILY_REPORT)):
+        assert read_lake(spark, f"{lake}/{root}", schema).count() == stored[root] > 1
+    trades, quotes = stream_table(spark, inbox, "broker_trades"), stream_table(spark, inbox, "daily_quotes")
+    with pytest.raises(ValueError, match="batch jobs"):
+        maintain_quotes(quotes, f"{lake}/raw/daily_quotes", f"{lake}/q", f"{lake}/a", f"{lake}/c1")
+    with pytest.raises(ValueError, match="batch jobs"):
+        maintain_reports(trades, quotes, f"{lake}/reports/daily", f"{lake}/b", f"{lake}/c2")
+
+
+def test_emptied_days_lose_their_reports(spark, sf, monkeypatch):
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    days = [dt.date(2020, 10, d) for d in (28, 29, 30)]
+    source = tempfile.mkdtemp(prefix="cli-tables-")
+    tables.quotes(spark, sf).write.parquet(f"{source}/daily_quotes.parquet")
+    for form, emptied in ((["--all"], days[:1]), (["--from", "2020-10-29"], days[1:2])):
+        lake = tempfile.mkdtemp(prefix="cli-")
+        for gone in ([], emptied):
+            kept = tables.trades(spark, sf).where(F.col("trade_date").isin([d for d in days if d not in gone]))
+            kept.write.mode("overwrite").parquet(f"{source}/broker_trades.parquet")
+            cli.run(["report", "--tables", source, "--lake", lake, *(form if gone else ["--all"])])
+        found = {r[0] for r in read_lake(spark, f"{lake}/reports/daily", DAILY_REPORT).select("trade_date").distinct().collect()}
+        assert found == set(days) - set(emptied)

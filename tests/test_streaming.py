@@ -180,3 +180,16 @@ def test_a_table_stored_as_a_folder_is_read_in_batches(spark, sf, tmp_path):
     stream = streams.stream_table(spark, str(tmp_path / "in"), "broker_trades", files_per_batch=1)
     streams.land_trades(stream, str(tmp_path / "lake"), str(tmp_path / "log")).awaitTermination()
     assert spark.read.parquet(str(tmp_path / "lake")).count() == trades.count()
+
+
+def test_streamed_histories_equal_the_batch_history(spark, staged, odd):
+    from tradelake.streaming.histories import current_history, maintain_histories
+
+    def start(inbox, out):
+        trades, quotes = (streams.stream_table(spark, inbox, name, files_per_batch=1) for name in ("broker_trades", "daily_quotes"))
+        return maintain_histories(trades, quotes, f"{out}/versions", f"{out}/checkpoint")
+
+    out = _run_in_two_goes(spark, staged, start)
+    stored, expected = current_history(spark, f"{out}/versions"), catalog.full_history(spark, odd)
+    assert stored.columns == expected.columns
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()

@@ -22,8 +22,12 @@ from tradelake.operators import (
     behaviour,
     cotrading,
     coverage,
+    deliveries,
     direction,
     history,
+    last_close,
+    leaders,
+    levels,
     positions,
     quality,
     rankings,
@@ -38,6 +42,7 @@ from tradelake.schemas import DAILY_REPORT, LATE_ROWS, QUOTES, TRADES
 from tradelake.session import fresh_dir
 from tradelake.sources import tables
 from tradelake.sources.lake import read_days, read_lake
+from tradelake.streaming import histories
 from tradelake.streaming import jobs as streams
 
 # Default report date: a Friday with trades and quotes.
@@ -447,6 +452,19 @@ def streamed_reports(spark: SparkSession, folder: str) -> DataFrame:
     return read_lake(spark, f"{root}/reports", DAILY_REPORT)
 
 
+def streamed_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep every running position current as trades and quotes stream in; read it back."""
+    root = fresh_dir(spark, "stream-histories")
+    query = histories.maintain_histories(
+        streams.stream_table(spark, folder, "broker_trades"),
+        streams.stream_table(spark, folder, "daily_quotes"),
+        f"{root}/versions",
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return histories.current_history(spark, f"{root}/versions")
+
+
 def streamed_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Count early and late trade rows per trading day as trades stream in."""
     root = fresh_dir(spark, "stream-late")
@@ -526,3 +544,30 @@ def overnight_flips(spark: SparkSession, folder: str) -> DataFrame:
     """Per stock-day, expected and actual next-day selling of the shares brokers net-bought."""
     trades = tables.trades(spark, folder)
     return signals.overnight_flip_pressure(trade_sums(trades), trades)
+
+
+def best_brokers_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the ten brokers with the best record so far and what their purchases earned."""
+    return signals.best_brokers_backtest(trade_sums(tables.trades(spark, folder)), tables.quotes(spark, folder))
+
+
+def followed_brokers(spark: SparkSession, folder: str) -> DataFrame:
+    """Brokers ranked by how much others follow their purchases on the next trading day."""
+    trades = tables.trades(spark, folder)
+    return leaders.broker_leaders(trade_sums(trades), trades)
+
+
+def all_reports_at_last_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Every position of every day marked to the stock's last known close, with its age."""
+    return last_close.reports_at_last_close(tables.trades(spark, folder), tables.quotes(spark, folder))
+
+
+def totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading totals by stock, broker and month: alone, in every combination, and overall."""
+    return levels.trading_totals_by_level(tables.trades(spark, folder))
+
+
+def delivery_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """When the source delivered trades and quotes, and the loads that ran into a delivery."""
+    found = {"broker_trades": tables.trades(spark, folder), "daily_quotes": tables.quotes(spark, folder)}
+    return deliveries.source_delivery_bursts(found, tables.run_requests(spark, folder))

@@ -19,12 +19,12 @@ if given.  Dates are ISO dates.
 
 ``stream`` watches ``--inbox`` for new ``broker_trades*.parquet`` and
 ``daily_quotes*.parquet`` files and keeps one of the lake's datasets current:
-``trades``, ``quotes``, ``reports`` or ``late-rows``.  Progress is kept under
+``trades``, ``quotes``, ``reports``, ``histories`` or ``late-rows``.  Progress is kept under
 ``<lake>/streams/<job>``, so a stopped stream resumes where it left off.
 
 Lake layout below ``--lake``: ``raw/broker_trades``, ``raw/daily_quotes``,
 ``quarantine/daily_quotes``, ``reports/daily`` and ``reports/history``, each
-partitioned by ``trade_date``.  Streamed trades have their own ``streamed/broker_trades``.  Backfills compare the source with a listing of
+partitioned by ``trade_date``.  What streams land has folders of its own below ``streamed``.  Backfills compare the source with a listing of
 the raw lake taken when the job starts.
 """
 
@@ -43,6 +43,7 @@ from tradelake.schemas import DAILY_REPORT, QUOTES, TRADES
 from tradelake.sources import jdbc, tables
 from tradelake.sources.lake import read_lake
 from tradelake.sources.listing import list_lake
+from tradelake.streaming import histories
 from tradelake.streaming import jobs as streams
 
 
@@ -51,6 +52,10 @@ def _paths(lake: str) -> dict[str, str]:
     return {
         "trades": f"{root}/raw/broker_trades",
         "streamed_trades": f"{root}/streamed/broker_trades",
+        "streamed_quotes": f"{root}/streamed/daily_quotes",
+        "streamed_quarantine": f"{root}/streamed/quarantine/daily_quotes",
+        "streamed_reports": f"{root}/streamed/reports/daily",
+        "streamed_histories": f"{root}/streamed/reports/history_versions",
         "quotes": f"{root}/raw/daily_quotes",
         "quarantine": f"{root}/quarantine/daily_quotes",
         "daily": f"{root}/reports/daily",
@@ -85,10 +90,13 @@ def _stream(spark: SparkSession, args, paths: dict[str, str]):
         return streams.land_trades(trades, paths["streamed_trades"], f"{state}/checkpoint", **trigger)
     if args.job == "quotes":
         return streams.maintain_quotes(
-            quotes, paths["quotes"], paths["quarantine"], f"{state}/arrivals", f"{state}/checkpoint", **trigger
+            quotes, paths["streamed_quotes"], paths["streamed_quarantine"], f"{state}/arrivals", f"{state}/checkpoint", **trigger
         )
     if args.job == "reports":
-        return streams.maintain_reports(trades, quotes, paths["daily"], f"{state}/arrivals", f"{state}/checkpoint", **trigger)
+        reports = paths["streamed_reports"]
+        return streams.maintain_reports(trades, quotes, reports, f"{state}/arrivals", f"{state}/checkpoint", **trigger)
+    if args.job == "histories":
+        return histories.maintain_histories(trades, quotes, paths["streamed_histories"], f"{state}/checkpoint", **trigger)
     return streams.count_late_rows(trades, paths["late_rows"], f"{state}/checkpoint", **trigger)
 
 
@@ -124,7 +132,7 @@ def run(argv: list[str] | None = None) -> None:
     p = sub.add_parser("stream")
     p.add_argument("--inbox", required=True)
     p.add_argument("--lake", required=True)
-    p.add_argument("--job", required=True, choices=["trades", "quotes", "reports", "late-rows"])
+    p.add_argument("--job", required=True, choices=["trades", "quotes", "reports", "histories", "late-rows"])
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     p.add_argument("--interval", default=streams.DEFAULT_INTERVAL)
     args = parser.parse_args(argv)
@@ -173,7 +181,13 @@ def run(argv: list[str] | None = None) -> None:
             first, last = args.first or dt.date.min, args.last or dt.date.max
             in_range = F.col("trade_date").between(F.lit(first), F.lit(last))
             report = daily_reports(trades.where(in_range), quotes.where(in_range))
-        publish.publish_reports(report, paths["daily"], days=[args.date] if args.date else [])
+        if args.date is not None:
+            days = [args.date]
+        else:
+            # Stored dates that have no rows any more are emptied too.
+            days = ingest.settled_dates(read_lake(spark, paths["daily"], DAILY_REPORT))
+            days = [d for d in days if (args.first or d) <= d <= (args.last or d)]
+        publish.publish_reports(report, paths["daily"], days=days)
     elif args.command == "history":
         if args.from_published:
             stored = read_lake(spark, paths["daily"], DAILY_REPORT)

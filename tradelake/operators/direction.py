@@ -77,6 +77,10 @@ def next_day_direction(trades: DataFrame, quotes: DataFrame, train_share: float
     data = data.join(F.broadcast(days), "trade_date")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(data.where((F.col("day_index") <= split) & F.col("label").isNotNull()))
+    if train.isEmpty():
+        nothing = data.where(F.lit(False))
+        verdicts = [F.lit(None).cast("boolean").alias(c) for c in ("predicted_up", "actual_up")]
+        return nothing.select("stock_id", "trade_date", F.lit(0.0).alias("probability_up"), *verdicts)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)
     scored = model.transform(assembler.transform(data.where(F.col("day_index") > split)))
     return scored.select(

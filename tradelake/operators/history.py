@@ -42,7 +42,8 @@ def history_inputs(report: DataFrame) -> DataFrame:
     )
 
 
-def _finish(cum: DataFrame) -> DataFrame:
+def finish_history(cum: DataFrame) -> DataFrame:
+    """History rows from running sums: adds the running averages and fixes order and types."""
     return cum.select(
         *PAIR,
         "trade_date",
@@ -71,7 +72,7 @@ def running_history(report: DataFrame) -> DataFrame:
         F.sum("total_sell").over(upto).alias("cum_sell"),
         F.sum("net_position").over(upto).alias("cum_position"),
     )
-    return _finish(cum)
+    return finish_history(cum)
 
 
 def in_period(df: DataFrame, period: str) -> DataFrame:
@@ -113,7 +114,7 @@ def continue_history(previous: DataFrame, day_report: DataFrame) -> DataFrame:
         carried("cum_sell", "total_sell").alias("cum_sell"),
         carried("cum_position", "net_position").alias("cum_position"),
     )
-    return _finish(cum)
+    return finish_history(cum)
 
 
 def export_history(history: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ def price_positions(sums: DataFrame, quotes: DataFrame) -> DataFrame:
     return sums.where(F.col("net_position").isNotNull()).join(marks, QUOTE_KEY, "inner")
 
 
-def report_from_sums(priced: DataFrame) -> DataFrame:
-    """Report rows from priced per-position sums (the shared last stage)."""
+def report_from_sums(priced: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Report rows from priced per-position sums (the shared last stage), with ``carried`` columns last."""
     pnl = _pnl_columns()
     out = priced.select(
         "stock_id",
@@ -93,8 +93,9 @@ def report_from_sums(priced: DataFrame) -> DataFrame:
         to_money(F.col("total_proceeds")).alias("total_proceeds"),
         "net_position",
         *[expr.alias(name) for name, expr in pnl.items()],
+        *carried,
     )
-    return out.select(*DAILY_REPORT_COLUMNS)
+    return out.select(*DAILY_REPORT_COLUMNS, *carried)
 
 
 def daily_reports(trades: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -52,6 +52,43 @@ def broker_signal_returns(totals: DataFrame, quotes: DataFrame, horizon: int = 5
     )
 
 
+def best_brokers_backtest(totals: DataFrame, quotes: DataFrame, horizon: int = 5, n: int = 10, min_signals: int = 30) -> DataFrame:
+    """Each month, the ``n`` brokers with the best record so far, and what their purchases then earned.
+
+    A purchase enters a broker's record once its return is known before the month begins, so
+    no pick depends on later prices.  Purchases are summed per broker and day first; what is
+    added up month by month is bounded by brokers times months.
+    """
+    days = _known_days(quotes)
+    month = F.date_format("trade_date", "yyyy-MM")
+    months = days.groupBy(month.alias("month")).agg(F.min("day_index").alias("first_index"))
+    returns = forward_returns(quotes, horizon)
+    market = returns.groupBy("trade_date").agg(F.avg("forward_return").alias("market_return"))
+    bought = totals.where(F.col("net_position") > 0).select("broker_id", *STOCK_DAY).join(returns, STOCK_DAY)
+    daily = bought.groupBy("broker_id", "trade_date").agg(F.count(F.lit(1)).alias("n"), F.sum("forward_return").alias("gain"))
+    daily = daily.join(F.broadcast(market), "trade_date").join(days, "trade_date")
+    daily = daily.withColumn("month", month).withColumn("market_gain", F.col("n") * F.col("market_return"))
+    totals_of = {c: F.sum(c) for c in ("n", "gain", "market_gain")}
+    monthly = daily.groupBy("broker_id", "month").agg(*[total.alias(c) for c, total in totals_of.items()])
+
+    # A day's purchases count in every month that begins after their returns are known.
+    known = F.col("day_index") + horizon < F.col("first_index")
+    past = daily.drop("month").join(F.broadcast(months), known).groupBy("month", "broker_id")
+    record = past.agg(totals_of["n"].alias("past_signals"), (F.sum(F.col("gain") - F.col("market_gain")) / F.sum("n")).alias("past_excess"))
+    best = Window.partitionBy("month").orderBy(F.round("past_excess", 9).desc(), "broker_id")
+    picks = record.where(F.col("past_signals") >= min_signals).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return picks.join(monthly, ["month", "broker_id"], "left").select(
+        "month",
+        "rank",
+        "broker_id",
+        "past_signals",
+        "past_excess",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_signals"),
+        (F.col("gain") / F.col("n")).alias("avg_return"),
+        (F.col("market_gain") / F.col("n")).alias("avg_market_return"),
+    )
+
+
 def main_force_backtest(totals: DataFrame, quotes: DataFrame, n: int = 10, hold: int = 5) -> DataFrame:
     """Returns of buying, after each day, the ``n`` stocks the main force accumulated most.
 

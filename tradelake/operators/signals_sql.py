@@ -16,6 +16,21 @@ SELECT broker_id, count(*) AS n_signals, count(*) FILTER (WHERE r > 0) AS n_up,
 FROM totals JOIN fwd USING (stock_id, trade_date) JOIN market USING (trade_date)
 WHERE net_position > 0 GROUP BY broker_id"""
 
+BEST_BROKERS_BACKTEST_SQL = _QUOTED + """,
+fwd AS (SELECT a.stock_id, a.trade_date, a.idx, CAST(b.close AS DOUBLE) / CAST(a.close AS DOUBLE) - 1 AS r
+        FROM quoted a JOIN quoted b ON a.stock_id = b.stock_id AND b.idx = a.idx + 5 WHERE a.close > 0 AND b.close > 0),
+market AS (SELECT trade_date, avg(r) AS m FROM fwd GROUP BY trade_date),
+followed AS (SELECT broker_id, trade_date, idx, r, m FROM totals JOIN fwd USING (stock_id, trade_date) JOIN market USING (trade_date)
+             WHERE net_position > 0),
+months AS (SELECT strftime(trade_date, '%Y-%m') AS month, min(idx) AS first_idx FROM days GROUP BY 1),
+record AS (SELECT month, broker_id, count(*) AS past_signals, avg(r - m) AS past_excess
+           FROM followed JOIN months ON idx + 5 < first_idx GROUP BY month, broker_id HAVING count(*) >= 30),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY round(past_excess, 9) DESC, encode(broker_id)) AS rank FROM record)
+SELECT p.month, CAST(p.rank AS INTEGER) AS rank, p.broker_id, p.past_signals, p.past_excess, count(f.r) AS n_signals,
+       avg(f.r) AS avg_return, avg(f.m) AS avg_market_return
+FROM ranked p LEFT JOIN followed f ON f.broker_id = p.broker_id AND strftime(f.trade_date, '%Y-%m') = p.month
+WHERE p.rank <= 10 GROUP BY ALL"""
+
 MAIN_FORCE_BACKTEST_SQL = _QUOTED + f""",
 traded AS (SELECT d.trade_date, x.stock_id, CAST(x.close AS DOUBLE) / CAST(e.open AS DOUBLE) - 1 AS r
            FROM days d JOIN quoted e ON e.idx = d.idx + 1 JOIN quoted x ON x.idx = d.idx + 5 AND x.stock_id = e.stock_id

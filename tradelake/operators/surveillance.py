@@ -36,8 +36,8 @@ def unusual_broker_activity(
     )
 
     def z(value: str, mean: str, std: str):
-        # A steady history has no spread; a tenth of its level stands in for it.
-        spread = F.when(F.col(std) > 0, F.col(std)).otherwise(F.greatest(F.abs(F.col(mean)) / 10, F.lit(1.0)))
+        # A steady history has little spread or none; a tenth of its level is the least that counts.
+        spread = F.greatest(F.col(std), F.abs(F.col(mean)) / 10, F.lit(1.0))
         return (F.col(value) - F.col(mean)) / spread
 
     scored = stats.withColumn("gross_z", z("gross", "gross_mean", "gross_std")).withColumn(

@@ -165,6 +165,34 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903))
 
 
+def test_near_vectors_of_every_length_over_many_cells(spark):
+    rng = np.random.default_rng(3)
+    rows, planted = [], {}
+    for length, n in ((24, 6000), (7, 400), (2, 1), (1, 3)):
+        vectors = rng.normal(size=(n, length))
+        half = n // 2
+        # The second half lies at an angle just within the limit, or is the same.
+        aside = rng.normal(size=(half, length))
+        aside -= (aside * vectors[:half]).sum(1, keepdims=True) / (vectors[:half] ** 2).sum(1, keepdims=True) * vectors[:half]
+        aside *= np.linalg.norm(vectors[:half], axis=1, keepdims=True) / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+        vectors[half : 2 * half] = vectors[:half] + (0.45 * aside if length > 1 else 0)
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        planted |= {len(rows) + i: c for i, c in enumerate((unit @ unit.T >= 0.9).sum(1) - 1)}
+        rows += [(len(rows) + i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(6)
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(table).collect()}
+    assert set(got) == set(planted) and all(got[i] <= planted[i] for i in got)
+    for part in (range(6000), range(6000, 6400), range(6400, 6404)):
+        assert sum(got[i] for i in part) >= 0.9 * sum(planted[i] for i in part)
+
+
+def test_words_of_a_large_vocabulary_are_known(spark):
+    # Made-up words: more than a model of fixed size would hold.
+    rows = [(lang, " ".join(f"{lang}" + "".join(chr(97 + int(d)) for d in str(i)) for i in range(k, k + 1000))) for lang in ("en", "fr") for k in range(0, 30_000, 1000)]
+    model = language.train_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(model.word_names) == 60_000
+
+
 def test_classifiers_on_held_out_documents(spark, sf01, docs):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
     scored = [r for r in queries.quality_scores(spark, sf01).collect() if labels.get(r.doc_id) is not None]

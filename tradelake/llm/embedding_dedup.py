@@ -73,10 +73,11 @@ class ProductGrid:
         return np.split(cell[order], np.cumsum(np.bincount(row, minlength=len(vectors)))[:-1])
 
 
-def _comparer(grid: ProductGrid, cosine: float):
+def _comparer(grids: dict[int, ProductGrid], cosine: float):
     def compare(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(visitors) and len(residents):
+            grid = grids[len(visitors["unit"].iloc[0])]
             v, r = (np.stack(x["unit"].to_numpy()).astype(float) for x in (visitors, residents))
             v_id, r_id = visitors["rep"].to_numpy(np.int64), residents["rep"].to_numpy(np.int64)
             linked = (v @ r.T >= cosine) & (v_id[:, None] != r_id[None, :])
@@ -103,6 +104,16 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
     return checked.withColumn("unit", F.when((F.col("norm") > 0) & (F.col("norm") < float("inf")), unit)).drop("norm")
 
 
+def _fitted_grid(reps: DataFrame, total: int, cosine: float, recall: float) -> ProductGrid:
+    """A grid for vectors of one length, fitted to the ``SAMPLE`` first by a hash of their ids."""
+    place = F.xxhash64("rep")
+    # Twice the share that is wanted leaves few to sort, and hardly ever too few.
+    drawn = reps.where(F.pmod(place, F.lit(1_000_000)) < 2_000_000 * SAMPLE / total)
+    sample = drawn.orderBy(place).limit(SAMPLE).select("unit").toPandas()["unit"]
+    codes = min(MAX_CODES, max(1, round(math.sqrt(total / CELL_VECTORS))))
+    return ProductGrid(np.stack(sample.to_numpy()).astype(float), codes, cosine, recall)
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", cosine: float = COSINE, recall: float = RECALL
 ) -> DataFrame:
@@ -110,8 +121,8 @@ def near_duplicate_vectors(
 
     ``n_links`` counts the other vectors at ``cosine`` or more, ``component_id`` is the
     smallest id reached over any number of links, and ``kept`` marks that vector.  Vectors
-    that are null, zero or hold a null or non-finite number link with nothing, nor do those of
-    another length than most.  Where rows repeat an id, the greatest vector counts; rows
+    that are null, zero or hold a null or non-finite number link with nothing.  Vectors of
+    different lengths never link; each length has a grid of its own, so there should be few.  Where rows repeat an id, the greatest vector counts; rows
     without an id are left out.  Equal vectors are searched for once.
     """
     spark = vectors.sparkSession
@@ -120,24 +131,27 @@ def near_duplicate_vectors(
         F.col(vec_id).cast("long").alias("vec"), F.col(embedding).cast("array<double>").alias("vector")
     )
     rows = saved(_unit_vectors(rows.groupBy("vec").agg(F.max("vector").alias("vector"))).drop("vector"), "vectors")
-    lengths = rows.where("unit is not null").groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select(F.col("vec").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("vec").alias("component_id"))
-    if lengths is None or lengths["n"] < 2:
-        return alone.withColumn("kept", F.lit(True))
-    usable = F.coalesce(F.size("unit") == lengths["n"], F.lit(False))
+    usable = F.col("unit").isNotNull()
     reps = rows.where(usable).groupBy("unit").agg(F.min("vec").alias("rep"), F.count("*").alias("copies"))
     reps = saved(reps, "vector-groups")
-    total = reps.count()
-    sample = reps.orderBy(F.xxhash64("rep")).limit(SAMPLE).select("unit").toPandas()["unit"]
-    codes = min(MAX_CODES, max(1, round(math.sqrt(total / CELL_VECTORS))))
-    grid = ProductGrid(np.stack(sample.to_numpy()).astype(float), codes, cosine, recall)
-
-    @F.pandas_udf("array<int>")
+    # Vectors of one number are alike only if they are equal, so they need no grid.
+    grids = {
+        r["n"]: _fitted_grid(reps.where(F.size("unit") == r["n"]), r["count"], cosine, recall)
+        for r in reps.groupBy(F.size("unit").alias("n")).count().collect()
+        if r["n"] > 1
+    }
+
+    @F.pandas_udf("array<long>")
     def visited(units: pd.Series) -> pd.Series:
-        return pd.Series(grid.visits(np.stack(units.to_numpy()).astype(float)))
+        found = pd.Series([[]] * len(units), units.index, dtype=object)
+        for length, group in units.groupby(units.map(len)):
+            if length in grids:
+                cells = grids[length].visits(np.stack(group.to_numpy()).astype(float))
+                found[group.index] = pd.Series([c + length * MAX_CODES**2 for c in cells], group.index)
+        return found
 
     placed = saved(reps.withColumn("cells", visited("unit")), "grid")
-    home = placed.select("rep", "copies", "unit", F.col("cells")[0].alias("cell"))
+    home = placed.where(F.size("cells") > 0).select("rep", "copies", "unit", F.col("cells")[0].alias("cell"))
     visits = placed.select("rep", "copies", "unit", F.explode("cells").alias("cell"))
     # Full cells are split into blocks; there is a row per cell, of which there are few.
     def blocks(df: DataFrame, name: str) -> DataFrame:
@@ -154,7 +168,7 @@ def near_duplicate_vectors(
     others, residents = (x.select(*(F.col(c).alias(c) for c in x.columns)) for x in (others, residents))
     keys = ["cell", "i", "j"]
     found = others.groupBy(*keys).cogroup(residents.groupBy(*keys))
-    found = saved(found.applyInPandas(_comparer(grid, cosine), "a long, is_link long, b long, n long"), "vector-links")
+    found = saved(found.applyInPandas(_comparer(grids, cosine), "a long, is_link long, b long, n long"), "vector-links")
     groups = linked_groups(found.where("is_link = 1").select("a", "b"), "vector-components")
     counts = found.where("is_link = 0").groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
     known = reps.join(counts, "rep", "left").join(groups.withColumnRenamed("node", "rep"), "rep", "left")

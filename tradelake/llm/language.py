@@ -1,7 +1,7 @@
 """Language identification: known words first, character n-grams for the rest.
 
-Training counts every word of every labelled document.  The most frequent words of each
-language are kept with their log frequencies; n-grams of one to four characters are counted
+Training counts every word of every labelled document.  Words that make up a minimum share of a
+language are kept with their log frequencies in all languages; n-grams of one to four characters are counted
 over the distinct words, which resemble words not seen before more than running text does.
 A document is scored word by word: a known word adds its log frequency in each language,
 any other word the mean over its longest n-grams that are known.
@@ -17,13 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.shared import saved, small_batches
 
-WORDS_PER_LANGUAGE = 20_000
-GRAMS_PER_LANGUAGE = 20_000
+# The share of a language's words, or n-grams, that keeps one of them in the model.
+LEAST_SHARE = 1e-6
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 _COUNTED = 400_000
@@ -63,9 +63,11 @@ def _counted(batches: Iterator[pd.DataFrame], items, value: str) -> Iterator[pd.
     yield given()
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
-    return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+def _common(counts: DataFrame, least_share: float) -> DataFrame:
+    """The counts, in every language, of items with at least that share of some language."""
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    known = counts.join(totals, "lang").where(F.col("n") >= least_share * F.col("total")).select("item").distinct()
+    return counts.join(known, "item", "left_semi")
 
 
 class LanguageModel:
@@ -138,10 +140,10 @@ def _scorer(model: LanguageModel) -> _Scorer:
 
 
 def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Count the words of all rows with a language; keep the most frequent ones.
+    """Count the words of all rows with a language; keep those with ``LEAST_SHARE`` of it.
 
-    The model holds ``WORDS_PER_LANGUAGE`` words and ``GRAMS_PER_LANGUAGE`` n-grams of each
-    language at most, so its size depends on the number of languages alone.
+    At most one in ``LEAST_SHARE`` words of a language can have that share, so the model's size
+    is bounded by the number of languages.  A small corpus keeps every word.
     """
     small_batches(labelled.sparkSession)
     columns = "lang string, item string, n long"
@@ -159,9 +161,7 @@ def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
         .agg(F.sum("n").alias("n"))
     )
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    return LanguageModel(
-        _most_frequent(counts, WORDS_PER_LANGUAGE).toPandas(), _most_frequent(gram_counts, GRAMS_PER_LANGUAGE).toPandas(), totals
-    )
+    return LanguageModel(_common(counts, LEAST_SHARE).toPandas(), _common(gram_counts, LEAST_SHARE).toPandas(), totals)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

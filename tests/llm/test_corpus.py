@@ -7,7 +7,9 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tradelake.llm import (
@@ -151,6 +153,59 @@ def test_stages_tell_rows_with_missing_or_repeated_ids_apart(spark):
     assert sorted(mixed.count(t) for t in texts) == [1, 1, 1, 2, 2, 2]
 
 
+def test_stages_leave_columns_of_any_name_alone(spark):
+    names = ["keep", "of", "copies", "copy", "kept", "quality_score", "rank", "n_lines", "size", "a.b"]
+    text = "This is a plain sentence about the weather, which was good on that day, number {}."
+    rows = [(i, text.format(" ".join(str(i * k) for k in range(30))), "en", "web", 9, *[f"{n}{i}" for n in names]) for i in range(12)]
+    columns = ["doc_id", "text", "lang", "source", "n_chars", *names]
+    docs = spark.createDataFrame(rows, columns)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        left = stage(spark, docs, "")
+        assert left.columns == columns and not left.isEmpty()
+        assert all(list(r)[5:] == [f"{n}{r.doc_id}" for n in names] for r in left.collect())
+
+
+def test_repeated_lines_equal_a_plain_count(spark):
+    rng = random.Random(7)
+    lines = [f"{'Shared line with enough characters in it, no. '} {i}" for i in range(30)] + ["short", "", "  "]
+    rows = [(i, "\n".join(rng.choice(["", " \t"]) + rng.choice([str, str.upper])(rng.choice(lines)) for _ in range(rng.randint(0, 8)))) for i in range(60)]
+    holders = defaultdict(set)
+
+    def key(line):
+        return line.strip(" \t\n\x0b\x0c\r").lower()
+
+    for i, text in rows:
+        for line in text.split("\n"):
+            holders[key(line)].add(i)
+    gone = {k: max(v) for k, v in holders.items() if len(k) >= 40 and len(v) >= 5}
+    assert gone
+    for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        kept = [x for x in rows[r.doc_id][1].split("\n") if gone.get(key(x), r.doc_id) == r.doc_id]
+        assert (r.text, r.n_dropped) == ("\n".join(kept), r.n_lines - len(kept))
+
+
+def test_lines_that_share_half_a_hash_are_all_found():
+    # Made-up hashes: two lines with the same first half, among others.
+    shard = pd.DataFrame({"shard": 0, "high": [5, 5, *range(10, 500)], "low": range(492), "n_docs": 9, "holder": -1})
+    lines = shard[["high", "low"]].assign(doc=1)
+    assert len(line_dedup._prober(5)(lines, line_dedup._build(shard))) == len(shard)
+
+
+def test_last_rows_of_a_source_are_few_whatever_their_weights(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SLICE_ROWS", 50)
+    rows = [(i, "#$%& " * 9 if i % 3 else "word " * 9, "a") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {}
+
+    def stretches(keyed, targets, found=source_mix._last_stretches):
+        kept["n"] = found(keyed, targets).join(keyed, F.col("key").between(F.col("low"), F.col("high"))).count()
+        return found(keyed, targets)
+
+    monkeypatch.setattr(source_mix, "_last_stretches", stretches)
+    taken = source_mix.mix_sources(docs, [1], share=0.7).agg(F.sum(F.col("size") * F.col("copies"))).first()[0]
+    assert 0 < kept["n"] <= 50 and abs(taken - 0.7 * 27_000) <= 5
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 16))

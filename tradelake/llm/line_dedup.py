@@ -90,29 +90,32 @@ _INDEX = "shard int, copy int, sizes array<int>, bits binary, fingerprints binar
 
 
 def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    keys = _signed(shard["high"])
-    numbering = PerfectHash.build(keys)
-    at = numbering.index(keys)
-    order = np.argsort(at)
-    packed = {
-        "fingerprints": shard["low"].to_numpy(np.int64)[order],
-        "counts": shard["n_docs"].to_numpy(np.int64)[order],
-        "holders": shard["holder"].to_numpy(np.int64)[order],
-    }
-    row = {"shard": shard["shard"].iloc[0], "copy": 0, "sizes": numbering.sizes, "bits": numbering.bits.tobytes()}
-    return pd.DataFrame([row | {k: v.tobytes() for k, v in packed.items()}])
+    """The index of a shard's lines; lines that share the first half of their hash go to further ones."""
+    rows = []
+    for _, part in shard.groupby(shard.groupby("high").cumcount()):
+        keys = _signed(part["high"])
+        numbering = PerfectHash.build(keys)
+        at = numbering.index(keys)
+        row = {"shard": part["shard"].iloc[0], "copy": 0, "sizes": numbering.sizes, "bits": numbering.bits.tobytes()}
+        for name, column in (("fingerprints", "low"), ("counts", "n_docs"), ("holders", "holder")):
+            values = np.zeros(len(part), np.int64)
+            values[at] = part[column].to_numpy(np.int64)
+            row[name] = values.tobytes()
+        rows.append(row)
+    return pd.DataFrame(rows)
 
 
 def _prober(min_docs: int):
     def probe(lines: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
         if not len(lines) or not len(index):
             return pd.DataFrame({"doc": pd.Series(dtype="int64"), "hash": pd.Series(dtype=object)})
-        row = index.iloc[0]
         high, low = _signed(lines["high"]), lines["low"].to_numpy(np.int64)
-        at = PerfectHash(list(row["sizes"]), np.frombuffer(row["bits"], np.uint8)).index(high)
-        arrays = {c: np.frombuffer(row[c], np.int64)[at] for c in ("fingerprints", "counts", "holders")}
-        drop = (at >= 0) & (arrays["fingerprints"] == low) & (arrays["counts"] >= min_docs)
-        drop &= arrays["holders"] != lines["doc"].to_numpy(np.int64)
+        drop = np.zeros(len(lines), bool)
+        for row in index.to_dict("records"):
+            at = PerfectHash(list(row["sizes"]), np.frombuffer(row["bits"], np.uint8)).index(high)
+            arrays = {c: np.frombuffer(row[c], np.int64)[at] for c in ("fingerprints", "counts", "holders")}
+            often = (at >= 0) & (arrays["fingerprints"] == low) & (arrays["counts"] >= min_docs)
+            drop |= often & (arrays["holders"] != lines["doc"].to_numpy(np.int64))
         pairs = np.stack([high[drop].view(np.int64), low[drop]], 1).astype(">i8")
         return pd.DataFrame({"doc": lines["doc"].to_numpy(np.int64)[drop], "hash": [p.tobytes() for p in pairs]})
 
@@ -137,20 +140,19 @@ def _repeated_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int, min
         "line-hashes",
     )
     # Documents are counted by id, so rows that repeat an id count once.
-    frequent = saved(
+    distinct = saved(
         lines.groupBy("high", "low", "doc")
         .agg(F.lit(1).alias("one"))
         .groupBy("high", "low")
-        .agg(F.count("one").alias("n_docs"), F.max("doc").alias("holder"))
-        .where(F.col("n_docs") >= min_docs),
-        "frequent-lines",
+        .agg(F.count("one").alias("n_docs"), F.max("doc").alias("holder")),
+        "distinct-lines",
     )
-    shards = frequent.count() // KEYS_PER_SHARD + 1
+    shards = distinct.count() // KEYS_PER_SHARD + 1
     shard = F.pmod("high", F.lit(shards)).cast("int").alias("shard")
-    # What a shard will be asked for at least, in tasks' worth.
-    busy = frequent.groupBy(shard).agg((F.sum("n_docs") / PROBES_PER_TASK).cast("int").alias("more"))
+    # What a shard will be asked for, in tasks' worth.
+    busy = lines.groupBy(shard).agg((F.count("*") / PROBES_PER_TASK).cast("int").alias("more"))
     index = (
-        frequent.select("*", shard)
+        distinct.select("*", shard)
         .groupBy("shard")
         .applyInPandas(_build, _INDEX)
         .join(busy, "shard")

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.shared import SPACE_CLASS, saved
 
+# The rows of a source among which its target is reached are sorted by one task, so many at most.
 SLICE_ROWS = 20_000
+CUTS = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -64,6 +66,27 @@ def source_targets(sources: DataFrame, weights: list[float], share: float, most:
     )
 
 
+def _last_stretches(keyed: DataFrame, targets: DataFrame) -> DataFrame:
+    """Where each source reaches its target: keys from ``low`` to ``high``, with ``before`` words below them.
+
+    A stretch is cut into ``CUTS`` and the part that reaches the target is cut again, until it
+    holds at most ``SLICE_ROWS`` rows or a single key.  Each pass only adds up narrow rows.
+    """
+    ends = keyed.groupBy("source").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    known = targets.where("rest > 0").select(F.col("source").alias("r"), "rest", F.lit(0).cast("long").alias("before"), F.col("n_docs").alias("n"))
+    found = saved(known.join(ends, F.col("r").eqNullSafe(F.col("source"))).drop("source"), "mix-stretches")
+    while not found.where((F.col("n") > SLICE_ROWS) & (F.col("low") < F.col("high"))).isEmpty():
+        inside = keyed.join(found.drop("n"), F.col("source").eqNullSafe(F.col("r")) & F.col("key").between(F.col("low"), F.col("high")))
+        share = (F.col("key") - F.col("low")) / F.greatest(F.col("high") - F.col("low"), F.lit(1e-300))
+        parts = inside.groupBy("r", "rest", "before", F.floor(share * CUTS).alias("part")).agg(
+            F.sum("size").alias("words"), F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")
+        )
+        upto = F.sum("words").over(Window.partitionBy("r").orderBy("part"))
+        parts = parts.withColumn("before", F.col("before") + upto - F.col("words"))
+        found = saved(parts.where("before < rest and before + words >= rest").select(found.columns), "mix-stretches")
+    return found.drop("rest", "n")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: list[float],
@@ -110,33 +133,22 @@ def mix_sources(
             "target",
             epochs.cast("int").alias("epochs"),
             (F.col("target") - epochs * F.col("source_size")).alias("rest"),
-            F.ceil(F.col("n_docs") / SLICE_ROWS).alias("n_slices"),
+            "n_docs",
         ),
         "mix-targets",
     )
+    reached = _last_stretches(keyed, targets)
     named = targets.withColumnRenamed("source", "s")
-    # 1 - exp(-key) spreads the keys of weight 1 evenly and keeps their order.
-    sliced = keyed.join(named, F.col("source").eqNullSafe(F.col("s"))).withColumn(
-        "slice", F.floor((1 - F.exp(-F.col("key"))) * F.col("n_slices"))
-    )
-    ends = Window.partitionBy("source").orderBy("slice")
-    reached = (
-        sliced.groupBy("source", "slice", "rest")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("before", F.sum("words").over(ends) - F.col("words"))
-        .where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") >= F.col("rest")))
-        .select(F.col("source").alias("r"), F.col("slice").alias("last_slice"), "before")
-    )
-    # One row per source, like the targets.
-    marked = sliced.join(reached, F.col("source").eqNullSafe(F.col("r")), "left")
-    place = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "text_hash")
-    in_last = marked.where("slice = last_slice").withColumn(
+    # One row per source in both.
+    marked = keyed.join(named, F.col("source").eqNullSafe(F.col("s"))).join(reached, F.col("source").eqNullSafe(F.col("r")), "left")
+    place = Window.partitionBy("source").orderBy("key", "doc_id", "text_hash")
+    in_last = marked.where(F.col("key").between(F.col("low"), F.col("high"))).withColumn(
         "extra",
         # Taken if its middle lies before the target.
         (F.col("before") + F.sum("size").over(place.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2 < F.col("rest")).cast("int"),
     )
-    others = marked.where("last_slice is null or slice <> last_slice").withColumn(
-        "extra", F.coalesce((F.col("slice") < F.col("last_slice")).cast("int"), F.lit(0))
+    others = marked.where("low is null or key < low or key > high").withColumn(
+        "extra", F.coalesce((F.col("key") < F.col("low")).cast("int"), F.lit(0))
     )
     mixed = in_last.unionByName(others)
     copies = (F.col("epochs") + F.col("extra")).alias("copies")

@@ -292,6 +292,23 @@ def test_personal_data_patterns_and_tagger(spark):
     assert all({tuple(s) for s in r.pattern_spans} <= {tuple(s) for s in r.spans} for r in personal_data.find_personal_data(rows, tagger).collect())
 
 
+def test_tagger_finds_what_is_written_otherwise(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+    tagger = personal_data.train_tagger(docs.where("doc_id % 2 = 0"))
+    held_out = docs.where("doc_id % 2 = 1 and text is not null")
+    found = personal_data.find_personal_data(held_out, tagger).collect()
+    # Numbers that fail the check digit are no cards, whoever finds them.
+    cards = [r.text[s.start : s.end] for r in found for s in r.spans if s.kind == "card"]
+    assert cards and all(personal_data.passes_luhn(re.sub("[^0-9]", "", c)) for c in cards)
+    # The same data in spellings that the patterns don't know.
+    written = [personal_data.written_otherwise(r.text, personal_data.pattern_spans(r.text)) for r in found]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(written)], "doc_id long, text string")
+    hits = []
+    for r in personal_data.find_personal_data(table, tagger).collect():
+        hits += [any(s.start < b and s.end > a for s in r.spans) for _, a, b in written[r.doc_id][1]]
+    assert len(hits) > 20 and np.mean(hits) > 0.7, (len(hits), np.mean(hits))
+
+
 def test_tagger_slopes_match_differences():
     tagger, rng = personal_data.Tagger(1), np.random.default_rng(1)
     codes, tags = rng.integers(0, 129, (3, 9)), rng.integers(0, 5, (3, 9))

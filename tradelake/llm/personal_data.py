@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,11 @@ from tradelake.llm.shared import small_batches
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, STRIDE = 64, 32
-# The tagger learns from at most so many windows.
-TRAINING_WINDOWS = 2000
+# The tagger learns from at most so many windows, of so many texts.
+TRAINING_WINDOWS = 3000
+TRAINING_TEXTS = 1000
+WINDOWS_PER_TEXT = 4
+LEAST_STEPS = 400
 HIDDEN = 12
 SHORTEST = 6
 
@@ -36,7 +40,9 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_TRIGGER = re.compile(r"[0-9@]")
+_TRIGGER = re.compile(r"[0-9@]| dot ")
+# Numbers as long as a phone's or card's, however they are written.
+_LONG_NUMBER = re.compile(r"[0-9](?:[\x20()./-]{0,2}[0-9]){8,}")
 
 Span = tuple[int, int, int]
 
@@ -164,7 +170,8 @@ class Tagger:
         weights = [self.forward.inputs, self.forward.state, self.backward.inputs, self.backward.state, self.out, self.bias, self.moves]
         first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
         rng, step = np.random.default_rng(0), 0
-        for _ in range(epochs):
+        # Few windows are gone over more often.
+        for _ in range(max(epochs, LEAST_STEPS * batch // len(codes))):
             order = rng.permutation(len(codes))
             for at in range(0, len(codes), batch):
                 step += 1
@@ -231,15 +238,53 @@ def tagged_spans(text: str, starts: list[int], tags: np.ndarray) -> list[Span]:
         if whole[a]:
             part = text[a:b]
             a, b = a + len(part) - len(part.lstrip()), b - len(part) + len(part.rstrip())
-            if b - a >= SHORTEST and _TRIGGER.search(text, a, b):
-                spans.append((int(whole[a]) - 1, int(a), int(b)))
+            # Numbers are told apart by their check digit and length where the tagger errs.
+            kind = next((k for k in (int(whole[a]) - 1, 2, 3) if b - a >= SHORTEST and _plausible(k, text[a:b])), None)
+            if kind is not None:
+                spans.append((kind, int(a), int(b)))
     return spans
 
 
+def _plausible(kind: int, part: str) -> bool:
+    """Whether a tagged span can be of its kind, however it is written."""
+    digits = "".join(_DIGIT.findall(part))
+    if kind == 0:
+        return "@" in part or " dot " in part
+    if kind == 1:
+        numbers = re.findall("[0-9]+", part)
+        return len(numbers) == 4 and all(len(n) < 4 and int(n) < 256 for n in numbers)
+    return 13 <= len(digits) <= 19 and passes_luhn(digits) if kind == 2 else 9 <= len(digits) <= 15
+
+
+def written_otherwise(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with its spans as people also write them: other separators, no +, "at" and "dot"."""
+    parts, found, last, size = [], [], 0, 0
+    for kind, a, b in sorted(spans, key=lambda s: s[1:]):
+        if a < last:
+            continue
+        part = text[a:b]
+        separator = " -./"[zlib.crc32(part.encode("utf-8", "surrogatepass")) % 4]
+        if kind == 0:
+            part = part.replace("@", " at ").replace(".", " dot ")
+        elif kind == 2:
+            digits = "".join(_DIGIT.findall(part))
+            part = separator.join(digits[i : i + 4] for i in range(0, len(digits), 4))
+        elif kind == 3:
+            digits = "0" + "".join(_DIGIT.findall(part))[2:]
+            part = separator.join((digits[:4], digits[4:7], digits[7:]))
+        parts += [text[last:a], part]
+        size += a - last + len(part)
+        found.append((kind, size - len(part), size))
+        last = b
+    return "".join([*parts, text[last:]]), found
+
+
 def train_tagger(docs: DataFrame, text: str = "text") -> Tagger:
-    """Learn from the patterns' spans in a bounded sample of windows.
+    """Learn from the patterns' spans, as found and written otherwise, in a bounded sample of windows.
 
-    The sample depends on the texts alone.  Without any windows the tagger tags nothing.
+    Windows come from anywhere in a text.  Those with long numbers that no pattern knows are left
+    out, as they may be what the tagger is to find.  The sample depends on the distinct texts
+    alone.  Without any windows the tagger tags nothing.
     """
     small_batches(docs.sparkSession)
 
@@ -247,18 +292,28 @@ def train_tagger(docs: DataFrame, text: str = "text") -> Tagger:
         for batch in batches:
             rows = []
             for content in batch["text"]:
-                starts = window_starts(content)[:20]
-                if not starts:
-                    continue
-                tags = np.zeros(len(content), np.int64)
-                for kind, a, b in pattern_spans(content):
-                    tags[a:b] = kind + 1
-                codes = character_codes(content)
-                rows += [(c.astype("u1").tobytes(), t.astype("u1").tobytes()) for c, t in zip(_cut(codes, starts), _cut(tags, starts))]
+                spans = pattern_spans(content)
+                for version, known in ((content, spans), written_otherwise(content, spans))[: 2 if spans else 1]:
+                    tags = np.zeros(len(version), np.int64)
+                    for m in _LONG_NUMBER.finditer(version):
+                        tags[m.start() : m.end()] = -1
+                    for kind, a, b in known:
+                        tags[a:b] = kind + 1
+                    starts = [s for s in window_starts(version) if (tags[s : s + WINDOW] >= 0).all()]
+                    # Windows with a span come first, then by a hash of what they hold.
+                    ranked = sorted((not tags[s : s + WINDOW].any(), zlib.crc32(version[s : s + WINDOW].encode("utf-8", "surrogatepass")), s) for s in starts)
+                    starts = [s for _, _, s in ranked[:WINDOWS_PER_TEXT]]
+                    if starts:
+                        pairs = zip(_cut(character_codes(version), starts), _cut(tags, starts))
+                        rows += [(c.astype("u1").tobytes(), t.astype("u1").tobytes()) for c, t in pairs]
             yield pd.DataFrame(rows, columns=["codes", "tags"])
 
     holding = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    drawn = holding.orderBy(F.xxhash64("text")).limit(TRAINING_WINDOWS // 2)
+    place, parts = F.xxhash64("text"), 1_000_000
+    n_texts = holding.agg(F.approx_count_distinct("text")).first()[0]
+    # Half as many again as are wanted leaves few to sort, and hardly ever too few.
+    share = F.pmod(place, F.lit(parts)) < 1.5 * parts * TRAINING_TEXTS / max(n_texts, 1)
+    drawn = holding.where(share).distinct().orderBy(place).limit(TRAINING_TEXTS)
     rows = drawn.mapInPandas(examples, "codes binary, tags binary").limit(TRAINING_WINDOWS).toPandas()
     tagger = Tagger()
     if not len(rows):

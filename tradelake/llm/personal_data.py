@@ -27,10 +27,10 @@ from tradelake.llm.shared import small_batches
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, STRIDE = 64, 32
 # The tagger learns from at most so many windows, of so many texts.
-TRAINING_WINDOWS = 3000
+TRAINING_WINDOWS = 2000
 TRAINING_TEXTS = 1000
-WINDOWS_PER_TEXT = 4
-LEAST_STEPS = 400
+WINDOWS_PER_TEXT = 2
+LEAST_STEPS = 240
 HIDDEN = 12
 SHORTEST = 6
 

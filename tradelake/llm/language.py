@@ -154,12 +154,8 @@ def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     def all_grams(word: str) -> list[str]:
         return [g for n in range(1, LONGEST_GRAM + 1) for g in grams(word, n)]
 
-    gram_counts = (
-        counts.select("lang", "item")
-        .mapInPandas(lambda batches: _counted(batches, all_grams, "item"), columns)
-        .groupBy("lang", "item")
-        .agg(F.sum("n").alias("n"))
-    )
+    partial = counts.select("lang", "item").mapInPandas(lambda batches: _counted(batches, all_grams, "item"), columns)
+    gram_counts = saved(partial.groupBy("lang", "item").agg(F.sum("n").alias("n")), "language-grams")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     return LanguageModel(_common(counts, LEAST_SHARE).toPandas(), _common(gram_counts, LEAST_SHARE).toPandas(), totals)
 

@@ -24,6 +24,7 @@ from tradelake.operators import (
     coverage,
     deliveries,
     direction,
+    equity,
     history,
     last_close,
     leaders,
@@ -571,3 +572,8 @@ def delivery_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """When the source delivered trades and quotes, and the loads that ran into a delivery."""
     found = {"broker_trades": tables.trades(spark, folder), "daily_quotes": tables.quotes(spark, folder)}
     return deliveries.source_delivery_bursts(found, tables.run_requests(spark, folder))
+
+
+def broker_results_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each broker's money, shares carried at their latest close, and fall from its peak, day by day."""
+    return equity.broker_equity_curve(tables.trades(spark, folder), tables.quotes(spark, folder))

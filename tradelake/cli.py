@@ -4,7 +4,8 @@ On a cluster: ``spark-submit --py-files tradelake.whl tradelake/cli.py <command>
 
 Ingests and backfills read ``--tables``, the folder holding the raw tables, and write
 below ``--lake``.  ``report`` and ``history`` read what they landed there, or ``--tables``
-if given.  Dates are ISO dates.
+if given.  ``catch-up`` runs the backfills, reports the dates now complete and redoes their
+months' histories.  Dates are ISO dates.
 
     python -m tradelake ingest-trades   --tables T --lake L --date 2020-10-30
     python -m tradelake ingest-quotes   --tables T --lake L --date 2020-10-30
@@ -15,6 +16,7 @@ if given.  Dates are ISO dates.
     python -m tradelake report          --lake L [--tables T] [--date D | --from D1 --to D2 | --all]
     python -m tradelake history         --lake L [--tables T] --period 2020-10 [--append]
     python -m tradelake history         --lake L --period 2020 --from-published
+    python -m tradelake catch-up        --tables T --lake L --floor 2020-05-22
     python -m tradelake stream          --inbox I --lake L --job reports [--once]
 
 ``stream`` watches ``--inbox`` for new ``broker_trades*.parquet`` and
@@ -39,6 +41,7 @@ from pyspark.sql import functions as F
 from tradelake.operators.history import in_period
 from tradelake.operators.report import daily_report, daily_reports
 from tradelake.plans import ingest, publish
+from tradelake.plans.catch_up import catch_up_histories
 from tradelake.schemas import DAILY_REPORT, QUOTES, TRADES
 from tradelake.sources import jdbc, tables
 from tradelake.sources.lake import read_lake
@@ -103,9 +106,9 @@ def _stream(spark: SparkSession, args, paths: dict[str, str]):
 def run(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tradelake", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("ingest-trades", "ingest-quotes", "backfill-trades", "backfill-quotes", "report", "history"):
+    for name in ("ingest-trades", "ingest-quotes", "backfill-trades", "backfill-quotes", "catch-up", "report", "history"):
         p = sub.add_parser(name)
-        p.add_argument("--tables", required=name.startswith("backfill"))
+        p.add_argument("--tables", required=name.startswith("backfill") or name == "catch-up")
         p.add_argument("--lake", required=True)
         if name in ("ingest-trades", "ingest-quotes"):
             p.add_argument("--date", required=True, type=dt.date.fromisoformat)
@@ -116,7 +119,7 @@ def run(argv: list[str] | None = None) -> None:
             p.add_argument(
                 "--jdbc-column", action="append", default=[], help="declared=source name of a column, repeatable"
             )
-        if name == "backfill-quotes":
+        if name in ("backfill-quotes", "catch-up"):
             p.add_argument("--floor", default="2020-05-22", type=dt.date.fromisoformat)
         if name == "report":
             p.add_argument("--date", type=dt.date.fromisoformat)
@@ -169,6 +172,10 @@ def run(argv: list[str] | None = None) -> None:
     elif args.command == "backfill-quotes":
         listing, roots = _listing(spark, paths)
         ingest.backfill_quotes(quotes, listing, roots, paths["quotes"], paths["quarantine"], args.floor)
+    elif args.command == "catch-up":
+        listing, roots = _listing(spark, paths)
+        raw = paths["trades"], paths["quotes"], paths["quarantine"]
+        catch_up_histories(trades, quotes, listing, roots, *raw, paths["daily"], paths["history"], args.floor)
     elif args.command == "report":
         ranged = args.first is not None or args.last is not None
         if [args.all, args.date is not None, ranged].count(True) != 1:

@@ -6,8 +6,8 @@ PERIOD_PREFIX = "2020-10"
 AS_OF_LITERAL = "DATE '2020-10-30'"
 
 
-def history_sql(where: str = "") -> str:
-    """Running history over report rows filtered by ``where``."""
+def history_sql(where: str = "", restart: str = "1") -> str:
+    """Running history over report rows filtered by ``where``, anew for each value of ``restart``."""
     return f"""
 WITH report_rows AS ({REBUILD_REPORTS_SQL}),
 daily AS (
@@ -24,7 +24,7 @@ cum AS (
            CAST(sum(total_sell) OVER w AS BIGINT) AS cum_sell,
            CAST(sum(net_position) OVER w AS BIGINT) AS cum_position
     FROM daily
-    WINDOW w AS (PARTITION BY stock_id, broker_id ORDER BY trade_date
+    WINDOW w AS (PARTITION BY stock_id, broker_id, {restart} ORDER BY trade_date
                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
 SELECT stock_id, broker_id, trade_date, cum_cost, cum_buy, cum_proceeds, cum_sell,

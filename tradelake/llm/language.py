@@ -29,6 +29,8 @@ UNKNOWN = "und"
 _COUNTED = 400_000
 _REMEMBERED = 400_000
 _WORDS = re.compile(r"[^\W\d_]+")
+# Text between blanks is counted and remembered as it stands up to this length.
+_LONG_PIECE = 100
 
 
 def words(text: str | None) -> list[str]:
@@ -40,18 +42,41 @@ def words(text: str | None) -> list[str]:
     return found
 
 
+def pieces(text: str | None) -> list[str]:
+    """The text between blanks, long runs cut into their words.
+
+    The words of all pieces are the words of the text, but pieces are cheaper to find, and each
+    distinct one has to be searched for words only once.
+    """
+    found = (text or "").split()
+    if max(map(len, found), default=0) <= _LONG_PIECE:
+        return found
+    return [part for piece in found for part in ([piece] if len(piece) <= _LONG_PIECE else words(piece))]
+
+
 def grams(word: str, n: int) -> list[str]:
     """Character n-grams of a word with a blank at both ends."""
     padded = f" {word} "
     return [padded[i : i + n] for i in range(len(padded) - n + 1)]
 
 
-def _counted(batches: Iterator[pd.DataFrame], items, value: str) -> Iterator[pd.DataFrame]:
-    """Count ``items(value)`` by language, giving counts away whenever many have gathered."""
+def _counted(batches: Iterator[pd.DataFrame], items, value: str, parts=None) -> Iterator[pd.DataFrame]:
+    """Count ``items(value)`` by language, giving counts away whenever many have gathered.
+
+    With ``parts``, what is given away are the counts of the parts of each item.
+    """
     counts: dict[str, Counter] = {}
 
+    def split(found: Counter) -> Counter:
+        inner = Counter()
+        for item, n in found.items():
+            for part in parts(item):
+                inner[part] += n
+        return inner
+
     def given() -> pd.DataFrame:
-        rows = [(lang, item, n) for lang, found in counts.items() for item, n in found.items()]
+        found = {lang: split(n) if parts else n for lang, n in counts.items()}
+        rows = [(lang, item, n) for lang, items_of in found.items() for item, n in items_of.items()]
         counts.clear()
         return pd.DataFrame(rows, columns=["lang", "item", "n"])
 
@@ -92,40 +117,70 @@ class LanguageModel:
 
 
 class _Scorer(dict):
-    """Rows of ``logs`` by word; words met for the first time get a row from their n-grams."""
+    """Rows of ``logs`` by piece of text: the summed log frequencies of its words.
+
+    Row 0 is for pieces without a word, the next rows are the model's words.  Words and groups of
+    words met for the first time get the next free row.
+    """
 
     def __init__(self, model: LanguageModel):
-        self.model = model
+        self.model, self.languages = model, model.languages
         self.grams = dict(zip(model.gram_names, range(len(model.gram_names))))
         self._start()
 
     def _start(self) -> None:
         self.clear()
-        self.update(zip(self.model.word_names, range(len(self.model.word_names))))
-        self.logs = np.zeros((len(self) + _REMEMBERED, len(self.model.languages)), np.float32)
-        self.logs[: len(self)] = self.model.word_logs
-
-    def __missing__(self, word: str) -> int:
-        at = len(self)
-        for n in range(LONGEST_GRAM, 0, -1):
-            known = [g for g in map(self.grams.get, grams(word, n)) if g is not None]
-            if known:
-                self.logs[at] = np.add.reduce(self.model.gram_logs[known]) / len(known)
-                break
-        self[word] = at
+        names = self.model.word_names
+        self.rows = dict(zip(names, range(1, len(names) + 1)))
+        self.used = len(names) + 1
+        self.logs = np.zeros((self.used + _REMEMBERED, len(self.languages)), np.float32)
+        self.logs[1 : self.used] = self.model.word_logs
+
+    def _new_row(self, logs: np.ndarray | float) -> int:
+        # Few pieces hold more words than fit between two restarts, but one may.
+        if self.used == len(self.logs):
+            self.logs = np.concatenate([self.logs, np.zeros_like(self.logs[:_REMEMBERED])])
+        self.logs[self.used] = logs
+        self.used += 1
+        return self.used - 1
+
+    def _row(self, word: str) -> int:
+        at = self.rows.get(word)
+        if at is None:
+            logs = 0.0
+            for n in range(LONGEST_GRAM, 0, -1):
+                known = [g for g in map(self.grams.get, grams(word, n)) if g is not None]
+                if known:
+                    logs = np.add.reduce(self.model.gram_logs[known]) / len(known)
+                    break
+            at = self.rows[word] = self._new_row(logs)
+        return at
+
+    def __missing__(self, piece: str) -> int:
+        found = words(piece)
+        if len(found) > 1:
+            rows = [self._row(w) for w in found]
+            at = self._new_row(self.logs[rows].sum(0))
+        else:
+            at = self._row(found[0]) if found else 0
+        # Frequent pieces come early; the rest are looked up by their words each time.
+        if len(self) < _REMEMBERED:
+            self[piece] = at
         return at
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        found = words(text)
-        if not found or not self.model.languages:
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.model.languages))
+        found = pieces(text)
+        total, with_words = np.zeros(len(self.languages)), False
         for i in range(0, len(found), 10_000):
-            if len(self) + 10_000 > len(self.logs):
+            if self.used + 10_000 > len(self.logs):
                 self._start()
-            total += self.logs[np.fromiter(map(self.__getitem__, found[i : i + 10_000]), np.int64)].sum(0, dtype=float)
+            rows = np.fromiter(map(self.__getitem__, found[i : i + 10_000]), np.int64)
+            with_words = with_words or rows.any()
+            total += np.add.reduce(self.logs[rows], dtype=float)
+        if not with_words or not self.languages:
+            return UNKNOWN, 0.0
         best = int(total.argmax())
-        return self.model.languages[best], 1 / math.fsum(np.exp(total - total[best]))
+        return self.languages[best], 1 / math.fsum(np.exp(total - total[best]))
 
 
 _scorers: dict[str, _Scorer] = {}
@@ -148,7 +203,7 @@ def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     small_batches(labelled.sparkSession)
     columns = "lang string, item string, n long"
     rows = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    partial = rows.mapInPandas(lambda batches: _counted(batches, words, "text"), columns)
+    partial = rows.mapInPandas(lambda batches: _counted(batches, pieces, "text", words), columns)
     counts = saved(partial.groupBy("lang", "item").agg(F.sum("n").alias("n")), "language-words")
 
     def all_grams(word: str) -> list[str]:

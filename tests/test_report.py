@@ -50,3 +50,17 @@ def test_rounding_is_half_away_from_zero_and_exact(spark):
     t = spark.createDataFrame(rows, TRADES)
     got = {r.broker_id: r.avg_buy_price for r in broker_totals(t).collect()}
     assert got == {"X001": Decimal("1.01"), "X002": Decimal("-1.01")}
+
+
+def test_report_arithmetic_compiles_to_methods_the_jvm_optimises(spark, capsys):
+    """The JVM only ever interprets methods of more than 8000 bytes, which makes every row several times dearer."""
+    import re
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        daily_reports(trades_df(spark), quotes_df(spark)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

@@ -193,3 +193,13 @@ def test_streamed_histories_equal_the_batch_history(spark, staged, odd):
     stored, expected = current_history(spark, f"{out}/versions"), catalog.full_history(spark, odd)
     assert stored.columns == expected.columns
     assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, sf, tmp_path):
+    """In several batches, a day spread over all of them would be recomputed in each."""
+    spark.read.parquet(f"{sf}/broker_trades.parquet").repartition(70).write.parquet(str(tmp_path / "in/broker_trades.parquet"))
+    batches = []
+    stream = streams.stream_table(spark, str(tmp_path / "in"), "broker_trades")
+    writer = stream.writeStream.foreachBatch(lambda _, batch_id: batches.append(batch_id)).option("checkpointLocation", str(tmp_path / "log"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert batches == [0]

@@ -203,3 +203,29 @@ def test_a_backlog_of_many_files_is_one_batch(spark, sf, tmp_path):
     writer = stream.writeStream.foreachBatch(lambda _, batch_id: batches.append(batch_id)).option("checkpointLocation", str(tmp_path / "log"))
     writer.trigger(availableNow=True).start().awaitTermination()
     assert batches == [0]
+
+
+def test_a_batch_replaces_the_history_from_its_first_month_on(spark, tmp_path):
+    """Earlier months stay as they are, and later ones continue from them."""
+    from tests.golden import quotes_df, trades_df
+    from tradelake.streaming.histories import current_history, maintain_histories
+
+    # One purchase a month by one broker, made up for the test; February's comes last.
+    days = [dt.date(2021, month, 4) for month in (1, 2, 3)]
+    trade, quote = trades_df(spark).where("buy_qty > 0 AND sell_qty IS NOT NULL").limit(1), quotes_df(spark).limit(1)
+    root = str(tmp_path / "histories")
+
+    def arrive(name, *rows):
+        for day in rows:
+            for table, row in (("broker_trades", trade), ("daily_quotes", quote)):
+                dated = row.withColumn("stock_id", F.lit("2330")).withColumn("trade_date", F.lit(day))
+                dated.write.parquet(str(tmp_path / f"in/{table}-{name}-{day}.parquet"))
+        trades, quotes = (streams.stream_table(spark, str(tmp_path / "in"), table) for table in ("broker_trades", "daily_quotes"))
+        maintain_histories(trades, quotes, root, str(tmp_path / "log")).awaitTermination()
+        rows = current_history(spark, root).withColumn("file", F.input_file_name()).orderBy("trade_date").collect()
+        return {r.trade_date: r.file for r in rows}, [r.cum_buy for r in rows]
+
+    before, _ = arrive("first", days[0], days[2])
+    after, bought = arrive("late", days[1])
+    assert list(after) == days and bought == [bought[0], 2 * bought[0], 3 * bought[0]]
+    assert after[days[0]] == before[days[0]] and after[days[2]] != before[days[2]]

@@ -60,8 +60,12 @@ def finish_history(cum: DataFrame) -> DataFrame:
 
 def running_history(report: DataFrame) -> DataFrame:
     """Running totals over all given report rows, one output row per input row."""
+    return accumulate(history_inputs(report))
+
+
+def accumulate(daily: DataFrame) -> DataFrame:
+    """History rows from each day's shares and money, as ``history_inputs`` gives them."""
     upto = Window.partitionBy(*PAIR).orderBy("trade_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    daily = history_inputs(report)
     cum = daily.select(
         *PAIR,
         "trade_date",

@@ -1,185 +1,100 @@
 """Running positions kept current while trades and quotes arrive, in any order.
 
-Each stock is a key of the stream.  Its state holds, per broker, the day's sums of shares and
-money, and per day the quote and who traded.  A late trade changes its broker's row of that day
-and all later ones; a late or conflicting quote does so for every broker of the day.  Only those
-rows are sent on.  Sums are whole numbers (money in cents), so the order of arrival leaves no trace.
-
-Changed rows are stored by batch, and a replayed batch replaces its own.  ``current_history``
-reads the newest version of each row.
+Trades and quotes are kept as they arrive, by month and batch; a replayed batch replaces its
+own.  A batch changes running totals from its earliest day on, so the months from there are
+computed anew and replaced, continuing from each pair's last row before them.  A batch of today's
+rows thus costs a month's work, and a backlog is taken up in one pass over it.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import defaultdict
-from collections.abc import Iterator
+import datetime as dt
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
-
-from tradelake.operators.history import finish_history
-from tradelake.schemas import PRICE, QUOTE_COLUMNS, RUNNING_MONEY
-from tradelake.streaming.jobs import DEFAULT_INTERVAL, set_trigger
-
-# The state's code runs in Python workers; shipping this module by value means that executors
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-KEY = ["stock_id", "broker_id", "trade_date"]
-CHANGES = (
-    "stock_id string, broker_id string, trade_date string, cum_cost string, cum_buy long, cum_proceeds string,"
-    " cum_sell long, cum_position long, close string, removed boolean"
-)
-
-
-def _rounded(money: int, shares: int) -> int:
-    """An average price in cents, rounded half away from zero; 0 where it is undefined."""
-    if not shares:
-        return 0
-    size = (2 * abs(money) + abs(shares)) // (2 * abs(shares))
-    return size if (money < 0) == (shares < 0) else -size
-
-
-class StockHistories(StatefulProcessor):
-    """One stock's brokers and days; each batch gives the history rows that it changes."""
-
-    def init(self, handle) -> None:
-        # Per broker: {day: [bought, sold, cost, proceeds, seen bought, seen sold]}.
-        self.brokers = handle.getMapState("brokers", "broker_id string", "days string")
-        # Per day: the quote, its close, whether others contradict it, and the day's brokers.
-        self.days = handle.getMapState("days", "trade_date string", "facts string")
-
-    def close(self) -> None:
-        pass
-
-    def _fact(self, known: dict, day: str) -> dict:
-        if day not in known:
-            stored = self.days.getValue((day,)) if self.days.containsKey((day,)) else None
-            known[day] = json.loads(stored[0]) if stored else {"quote": None, "close": None, "conflict": False, "brokers": []}
-        return known[day]
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        facts: dict[str, dict] = {}
-        sums: dict[str, dict[str, list[int]]] = defaultdict(dict)
-        touched: dict[str, set[str]] = defaultdict(set)
-        changed_days = set()
-        for batch in rows:
-            quoted = batch["quote"].notna()
-            for day, quote, close in batch.loc[quoted, ["trade_date", "quote", "close"]].itertuples(index=False):
-                fact = self._fact(facts, day)
-                if fact["quote"] is None:
-                    fact["quote"], fact["close"] = quote, None if pd.isna(close) else close
-                    changed_days.add(day)
-                elif fact["quote"] != quote and not fact["conflict"]:
-                    fact["conflict"] = True
-                    changed_days.add(day)
-            trades = batch.loc[~quoted, ["broker_id", "trade_date", "price", "buy", "sell", "has_buy", "has_sell"]]
-            for broker, day, *values in trades.itertuples(index=False):
-                price, buy, sell, has_buy, has_sell = map(int, values)
-                total = sums[broker].setdefault(day, [0] * 6)
-                for i, value in enumerate((buy, sell, buy * price, sell * price)):
-                    total[i] += value
-                total[4], total[5] = total[4] | has_buy, total[5] | has_sell
-                touched[broker].add(day)
-
-        for broker, days in touched.items():
-            for day in days:
-                fact = self._fact(facts, day)
-                if broker not in fact["brokers"]:
-                    fact["brokers"].append(broker)
-        for day in changed_days:
-            for broker in facts[day]["brokers"]:
-                touched[broker].add(day)
-        changed = []
-        for broker, days in touched.items():
-            stored = json.loads(self.brokers.getValue((broker,))[0]) if self.brokers.containsKey((broker,)) else {}
-            for day, new in sums.get(broker, {}).items():
-                old = stored.get(day, [0] * 6)
-                stored[day] = [a + b for a, b in zip(old[:4], new)] + [old[4] | new[4], old[5] | new[5]]
-            if broker in sums:
-                self.brokers.updateValue((broker,), (json.dumps(stored),))
-            changed += self._rows(key[0], broker, stored, days, facts)
-        for day, fact in facts.items():
-            if day in changed_days or any(day in sums[broker] for broker in fact["brokers"] if broker in sums):
-                self.days.updateValue((day,), (json.dumps(fact),))
-        yield pd.DataFrame(changed, columns=[c.split()[0] for c in CHANGES.split(",")])
-
-    def _rows(self, stock: str, broker: str, stored: dict, touched: set[str], facts: dict) -> list[tuple]:
-        """The broker's history from its first touched day on."""
-        first, rows = min(touched), []
-        cost = bought = proceeds = sold = 0
-        for day in sorted(stored):
-            fact = self._fact(facts, day)
-            b, s, c, r, has_buy, has_sell = stored[day]
-            if fact["quote"] is None or fact["conflict"] or not (has_buy and has_sell):
-                if day in touched:
-                    rows.append((stock, broker, day, None, 0, None, 0, 0, None, True))
-                continue
-            bought, sold = bought + b, sold + s
-            cost, proceeds = cost + b * _rounded(c, b), proceeds + s * _rounded(r, s)
-            if day >= first:
-                rows.append((stock, broker, day, str(cost), bought, str(proceeds), sold, bought - sold, fact["close"], False))
-        return rows
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tradelake.operators.history import PAIR, accumulate, history_inputs
+from tradelake.operators.report import price_positions
+from tradelake.operators.totals import average_price, trade_sums
+from tradelake.schemas import HISTORY, QUOTE_COLUMNS, QUOTES, TRADE_COLUMNS, TRADES
+from tradelake.sources.lake import overwrite_days, read_lake
+from tradelake.streaming.jobs import BATCH, DEFAULT_INTERVAL, set_trigger
+
+KIND, MONTH = "kind", "month"
+_MONTH_FIELD = T.StructField(MONTH, T.DateType())
+# What the folders of stored arrivals are named by.
+_ARRIVAL = T.StructType([T.StructField(KIND, T.StringType()), _MONTH_FIELD, T.StructField(BATCH, T.LongType())])
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, F.trunc("trade_date", "month"))
 
 
 def _arrivals(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Both inputs as one stream of flat rows; prices in cents."""
-    day = F.col("trade_date").cast("string").alias("trade_date")
-    text, number = F.lit(None).cast("string"), F.lit(0).cast("long")
-
-    def known(name: str):
-        return F.coalesce(F.col(name).cast("long"), number)
-
-    from_trades = trades.select(
-        "stock_id",
-        day,
-        "broker_id",
-        F.coalesce((F.col("price") * 100).cast("long"), number).alias("price"),
-        known("buy_qty").alias("buy"),
-        known("sell_qty").alias("sell"),
-        F.col("buy_qty").isNotNull().cast("long").alias("has_buy"),
-        F.col("sell_qty").isNotNull().cast("long").alias("has_sell"),
-        text.alias("quote"),
-        text.alias("close"),
+    """Both inputs as one stream, each with its own columns."""
+    inputs = {"trade": trades.select(*TRADE_COLUMNS), "quote": quotes.select(*QUOTE_COLUMNS)}
+    return reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), [_by_month(rows).withColumn(KIND, F.lit(kind)) for kind, rows in inputs.items()]
     )
-    facts = F.struct(*[c for c in QUOTE_COLUMNS if c not in KEY]).cast("string")
-    zeros = [number.alias(c) for c in ("price", "buy", "sell", "has_buy", "has_sell")]
-    from_quotes = quotes.select("stock_id", day, text.alias("broker_id"), *zeros, facts.alias("quote"), F.col("close").cast("string").alias("close"))
-    return from_trades.unionByName(from_quotes)
-
 
-def maintain_histories(
-    trades: DataFrame, quotes: DataFrame, root: str, checkpoint: str, available_now: bool = True, interval: str = DEFAULT_INTERVAL
-) -> StreamingQuery:
-    """Store the history rows that each batch of trades and quotes changes below ``root``.
 
-    Keyed state needs the RocksDB state store, which is set for the session.
-    """
-    trades.sparkSession.conf.set(STATE_STORE, ROCKSDB)
+def _months(rows: DataFrame) -> list[dt.date]:
+    """The months of stored rows, read from their folders' names; the calendar bounds them."""
+    return sorted(r[0] for r in rows.select(MONTH).distinct().collect() if r[0] is not None)
 
-    def each_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
-    changes = _arrivals(trades, quotes).groupBy("stock_id").transformWithStateInPandas(
-        statefulProcessor=StockHistories(), outputStructType=CHANGES, outputMode="Update", timeMode="None"
+def _balances(history: DataFrame) -> DataFrame:
+    """Each pair's last running totals, as if they were the amounts of that day."""
+    last = history.groupBy(*PAIR).agg(F.max_by(F.struct(*[c for c in HISTORY.names if c not in PAIR]), "trade_date").alias("last"))
+    return last.select(
+        *PAIR,
+        "last.trade_date",
+        F.col("last.cum_buy").alias("total_buy"),
+        F.col("last.cum_sell").alias("total_sell"),
+        F.col("last.cum_position").alias("net_position"),
+        "last.close",
+        F.col("last.cum_cost").alias("cost"),
+        F.col("last.cum_proceeds").alias("proceeds"),
     )
-    writer = changes.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+
+
+def maintain_histories(
+    trades: DataFrame, quotes: DataFrame, root: str, checkpoint: str, available_now: bool = True, interval: str = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Keep the running history below ``root`` current with each batch of trades and quotes."""
+    arrivals_root, history_root = f"{root.rstrip('/')}/arrivals", f"{root.rstrip('/')}/history"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept = batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        kept.partitionBy(KIND, MONTH, BATCH).parquet(arrivals_root)
+        touched = _months(read_lake(spark, arrivals_root, _ARRIVAL).where(F.col(BATCH) == batch_id))
+        if not touched:
+            return
+        since = F.lit(touched[0])
+
+        def seen(kind: str, schema: T.StructType) -> DataFrame:
+            rows = read_lake(spark, arrivals_root, T.StructType([*schema, *_ARRIVAL]))
+            return rows.where((F.col(KIND) == kind) & (F.col(MONTH) >= since)).select(*schema.names)
+
+        priced = price_positions(trade_sums(seen("trade", TRADES)), seen("quote", QUOTES)).withColumns(
+            {
+                "avg_buy_price": average_price("total_cost", "total_buy"),
+                "avg_sell_price": average_price("total_proceeds", "total_sell"),
+            }
+        )
+        stored = read_lake(spark, history_root, T.StructType([*HISTORY, _MONTH_FIELD]))
+        amounts = history_inputs(priced).unionByName(_balances(stored.where(F.col(MONTH) < since)))
+        rows = _by_month(accumulate(amounts)).where(F.col(MONTH) >= since)
+        overwrite_days(rows, history_root, MONTH, rearrange=False, days=_months(stored.where(F.col(MONTH) >= since)))
+
+    writer = _arrivals(trades, quotes).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return set_trigger(writer, available_now, interval).start()
 
 
 def current_history(spark: SparkSession, root: str) -> DataFrame:
-    """The running history as of the last batch: the newest version of each row."""
-    versions = spark.read.schema(f"{CHANGES}, batch_id long").parquet(root)
-    newest = versions.groupBy(*KEY).agg(F.max_by(F.struct(*[c for c in versions.columns if c not in KEY]), "batch_id").alias("row"))
-    rows = newest.where("not row.removed").select("stock_id", "broker_id", F.col("trade_date").cast("date").alias("trade_date"), "row.*")
-    for name in ("cum_cost", "cum_proceeds"):
-        rows = rows.withColumn(name, (F.col(name).cast("decimal(36,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(RUNNING_MONEY))
-    return finish_history(rows.withColumn("close", F.col("close").cast(PRICE)))
+    """The running history as of the last batch."""
+    return read_lake(spark, f"{root.rstrip('/')}/history", HISTORY)

@@ -30,3 +30,33 @@ def test_matches_decimal_rounding(spark, scale):
 def test_null_operands_give_null(spark):
     df = spark.createDataFrame([(None, 2), (Decimal("1.00"), None)], "a decimal(20,2), b bigint")
     assert [r.q for r in df.select(rounded_quotient(F.col("a"), F.col("b")).alias("q")).collect()] == [None, None]
+
+
+def test_quotients_beside_a_half_and_huge_ones_are_exact(spark):
+    """Doubles alone would put these on the wrong side or lose their last digits."""
+    rows = [
+        (sign * Decimal(a), b)
+        for sign in (1, -1)
+        for a, b in [("1234567890.05", 10), ("1234567890.04", 10), ("99999999999999.99", 3), ("70368744177664.01", 2),
+                     ("5000000000000.00", 999999999999), ("0.50", 100), ("4999999999.99", 1000000000000), ("5000000000.01", 1000000000000)]
+    ]
+    df = spark.createDataFrame(rows, "a decimal(20,2), b bigint")
+    got = [r.q for r in df.select(rounded_quotient(F.col("a"), F.col("b")).alias("q")).collect()]
+    assert got == [(a / Decimal(b)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for a, b in rows]
+
+
+def test_most_quotients_need_no_division_of_decimals(spark):
+    """Spark's exact division of decimals takes microseconds a row."""
+    df = spark.range(2_000_000).selectExpr("cast(id as decimal(33,2)) a", "id % 977 + 1 b").cache()
+    df.count()
+
+    def seconds(column):
+        import time
+
+        start = time.perf_counter()
+        df.agg(F.max(column)).collect()
+        return time.perf_counter() - start
+
+    exact = F.call_function("div", F.col("a") * 200 + F.col("b"), F.col("b") * 2)
+    quotient = rounded_quotient(F.col("a"), F.col("b"))
+    assert min(seconds(quotient) for _ in range(3)) < min(seconds(exact) for _ in range(3))

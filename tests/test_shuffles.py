@@ -28,3 +28,9 @@ def test_landed_reports_shuffle_trades_once(spark, sf):
     report = daily_reports(by_stock_day(tables.trades(spark, sf)), tables.quotes(spark, sf))
     # Trades and quotes, once each.
     assert _count(report, "Exchange") == 2
+
+
+def test_revisions_price_untouched_positions_once(spark, sf):
+    # The P&L stage of both versions no longer ends in a join of two full reports.
+    plan = _plan(catalog.report_restatements(spark, sf))
+    assert "Union" in plan and "FullOuter" not in plan.split("Union")[0]

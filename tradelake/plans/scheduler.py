@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.dates import business_date, calendar_date
 from tradelake.operators import coverage
-from tradelake.operators.report import daily_reports
-from tradelake.session import shared_dir
+from tradelake.operators.report import by_stock_day, daily_reports
+from tradelake.plans.ingest import settled_dates
+from tradelake.plans.publish import publish_reports
+from tradelake.schemas import DAILY_REPORT
+from tradelake.sources.lake import read_lake
 
 DATED_JOBS = ("ingest_trades", "ingest_quotes", "daily_report")
 
@@ -70,38 +73,31 @@ def daily_report_requests(
     roots: dict[str, str],
     trades: DataFrame,
     quotes: DataFrame,
+    reports_root: str,
     cutoff_hour: int = 15,
-) -> tuple[DataFrame, DataFrame]:
-    """Resolve daily-report requests against the lake and the sources.
+) -> DataFrame:
+    """Resolve daily-report requests against the lake and the sources, and publish their reports.
 
-    Returns ``(per_request, reports)``: one row per request with its target date,
-    whether both inputs have landed and the report size; and the report rows of
-    the distinct ready target dates, to be published once each.  Only the
-    requested dates are read from the sources (semi-join on a per-date table).
+    Returns one row per request with its target date, whether both inputs have landed and the
+    report size.  Each distinct ready target date is published once, below ``reports_root``, and
+    its size counted there.  Reports of dates that aren't ready are only counted.
     """
     asked = requests.where(F.col("job") == "daily_report").select("run_id", target_date(cutoff_hour).alias("target_date"))
-    targets = asked.select(F.col("target_date").alias("trade_date")).distinct()
-    ready = coverage.ready_dates(listing, roots, "broker_trades", "daily_quotes").select(
-        F.col("ready_date").alias("trade_date")
+    targets = settled_dates(asked.select(F.col("target_date").alias("trade_date")))
+    ready = settled_dates(coverage.ready_dates(listing, roots, "broker_trades", "daily_quotes").toDF("trade_date"))
+    served = sorted(set(targets).intersection(ready))
+    waiting = F.col("trade_date").isin(sorted(set(targets).difference(ready)))
+    now = F.col("trade_date").isin(served)
+
+    publish_reports(daily_reports(by_stock_day(trades.where(now)), quotes.where(now)), reports_root, days=served)
+    published = read_lake(requests.sparkSession, reports_root, DAILY_REPORT).where(now)
+    counted = daily_reports(trades.where(waiting), quotes.where(waiting))
+    sizes = published.select("trade_date").unionByName(counted.select("trade_date")).groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("report_rows")
     )
-    # Both per-date tables are bounded by the calendar.
-    wanted = F.broadcast(targets)
-    # Both results read the requested dates' report, so it is computed once.
-    shared_dir(requests.sparkSession)
-    report = daily_reports(
-        trades.join(wanted, "trade_date", "left_semi"), quotes.join(wanted, "trade_date", "left_semi")
-    ).checkpoint(eager=True)
-    sizes = report.groupBy("trade_date").agg(F.count(F.lit(1)).alias("report_rows"))
-    per_request = (
-        asked.join(F.broadcast(ready.withColumn("inputs_ready", F.lit(True))), asked.target_date == ready.trade_date, "left")
-        .drop("trade_date")
-        .join(sizes, asked.target_date == sizes.trade_date, "left")
-        .select(
-            "run_id",
-            "target_date",
-            F.coalesce(F.col("inputs_ready"), F.lit(False)).alias("inputs_ready"),
-            F.coalesce(F.col("report_rows"), F.lit(0).cast("bigint")).alias("report_rows"),
-        )
+    return asked.join(F.broadcast(sizes), asked.target_date == sizes.trade_date, "left").select(
+        "run_id",
+        "target_date",
+        F.coalesce(F.col("target_date").isin(ready), F.lit(False)).alias("inputs_ready"),
+        F.coalesce(F.col("report_rows"), F.lit(0).cast("bigint")).alias("report_rows"),
     )
-    ready_reports = report.join(F.broadcast(ready), "trade_date", "left_semi")
-    return per_request, ready_reports

@@ -34,3 +34,8 @@ def test_revisions_price_untouched_positions_once(spark, sf):
     # The P&L stage of both versions no longer ends in a join of two full reports.
     plan = _plan(catalog.report_restatements(spark, sf))
     assert "Union" in plan and "FullOuter" not in plan.split("Union")[0]
+
+
+def test_average_cost_shuffles_trades_once(spark, sf):
+    # Trades by pair; then positions and quotes by stock and day, where the quotes aren't broadcast.
+    assert _count(catalog.carried_average_cost_pnl(spark, sf), "Exchange") <= 3

@@ -19,10 +19,11 @@ By construction ``cum_realized_pnl + unrealized_pnl`` equals the cash received
 minus the cash paid so far plus the position valued at the close.
 
 The recursion depends on the sign of the running position, which window sums
-cannot express.  Rows (already aggregated per pair and day) are hash-partitioned
-by pair and sorted within partitions, then each Arrow batch is folded in one
+cannot express.  Trades are hash-partitioned by pair once; there they are freed of
+repeats, summed per day and sorted, then each Arrow batch is folded in one
 pass, carrying a pair's state across batch boundaries.  No group is ever
-gathered in one place, and a pair holds at most one row per trading day.
+gathered in one place, and a pair holds at most one row per trading day.  Closes
+play no part in the recursion, so they join its result.
 """
 
 from __future__ import annotations
@@ -36,15 +37,16 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.codes import normalized_broker_code
 from tradelake.operators.quotes import QUOTE_KEY, resolve_quotes
+from tradelake.operators.spread import partitions_for
 from tradelake.operators.totals import trade_sums
 
 # The batch functions below run in Python workers; shipping this module by value
 # means executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-AVERAGE_COST_SCHEMA = (
+CARRIED_SCHEMA = (
     "stock_id string, broker_id string, trade_date date, position long, avg_cost double, "
-    "realized_pnl double, cum_realized_pnl double, close double, unrealized_pnl double, total_pnl double"
+    "realized_pnl double, cum_realized_pnl double"
 )
 
 
@@ -66,12 +68,6 @@ def _legs(bought: int, sold: int, cost: float, proceeds: float) -> tuple[int, in
     return buy_qty, sell_qty, buy_cash, sell_cash
 
 
-_OUT_COLUMNS = [
-    "stock_id", "broker_id", "trade_date", "position", "avg_cost", "realized_pnl",
-    "cum_realized_pnl", "close", "unrealized_pnl", "total_pnl",
-]
-
-
 class _PairFolder:
     """Folds the days of consecutive pairs; state survives batch boundaries."""
 
@@ -88,14 +84,11 @@ class _PairFolder:
         sold_all = batch["total_sell"].to_numpy()
         cost_all = batch["total_cost"].to_numpy()
         proceeds_all = batch["total_proceeds"].to_numpy()
-        closes = batch["close"].to_numpy()
         n = len(batch)
         position_out = [0] * n
         avg_out = [None] * n
         realized_out = [0.0] * n
         cum_out = [0.0] * n
-        unreal_out = [None] * n
-        total_out = [None] * n
         for i in range(n):
             pair = (stocks[i], brokers[i])
             if pair != self.pair:
@@ -107,10 +100,6 @@ class _PairFolder:
             avg_out[i] = self.avg_cost if self.position else None
             realized_out[i] = realized
             cum_out[i] = self.cum_realized
-            close = closes[i]
-            if close == close and close is not None:
-                unreal_out[i] = self.position * (close - self.avg_cost)
-                total_out[i] = self.cum_realized + unreal_out[i]
         return pd.DataFrame(
             {
                 "stock_id": stocks,
@@ -120,11 +109,7 @@ class _PairFolder:
                 "avg_cost": avg_out,
                 "realized_pnl": realized_out,
                 "cum_realized_pnl": cum_out,
-                "close": closes,
-                "unrealized_pnl": unreal_out,
-                "total_pnl": total_out,
-            },
-            columns=_OUT_COLUMNS,
+            }
         )
 
     def _step(self, bought: int, sold: int, cost: float, proceeds: float) -> float:
@@ -162,14 +147,17 @@ def _fold_partition(batches):
         yield folder.fold(batch)
 
 
-def countable_trades(trades: DataFrame) -> DataFrame:
+def countable_trades(trades: DataFrame, partitions: int | None = None) -> DataFrame:
     """Trades a carried position can rest on: priced, delivered once, under one broker code.
 
     A position carries every error forward, so shares bought at an unknown price would
     later count as pure profit, and repeated deliveries would stay for good.
+    A pair's trades come in one partition, so what follows by pair needs no further shuffle.
     """
-    priced = trades.where(F.col("price").isNotNull()).distinct()
-    return priced.withColumn("broker_id", normalized_broker_code(F.col("broker_id")))
+    code = normalized_broker_code(F.col("broker_id"))
+    priced = trades.where(F.col("price").isNotNull()).withColumn("broker_code", code)
+    once = priced.repartition(partitions or partitions_for(trades), "stock_id", "broker_code").distinct()
+    return once.drop("broker_id").withColumnRenamed("broker_code", "broker_id")
 
 
 def average_cost_pnl(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -178,12 +166,13 @@ def average_cost_pnl(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     Days with a NULL total on either side are skipped (they carry no known net);
     days without a trusted quote get no mark (NULL unrealized and total).
     """
-    sums = trade_sums(countable_trades(trades)).where(F.col("total_buy").isNotNull() & F.col("total_sell").isNotNull())
+    partitions = partitions_for(trades)
+    sums = trade_sums(countable_trades(trades, partitions))
+    sums = sums.where(F.col("total_buy").isNotNull() & F.col("total_sell").isNotNull())
     sums = sums.withColumn("total_cost", F.coalesce("total_cost", F.lit(0))).withColumn(
         "total_proceeds", F.coalesce("total_proceeds", F.lit(0))
     )
-    closes = resolve_quotes(quotes).select(*QUOTE_KEY, "close")
-    days = sums.join(closes, QUOTE_KEY, "left").select(
+    days = sums.select(
         "stock_id",
         "broker_id",
         "trade_date",
@@ -191,10 +180,18 @@ def average_cost_pnl(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         "total_sell",
         F.col("total_cost").cast("double").alias("total_cost"),
         F.col("total_proceeds").cast("double").alias("total_proceeds"),
-        F.col("close").cast("double").alias("close"),
     )
-    ordered = days.repartition("stock_id", "broker_id").sortWithinPartitions("stock_id", "broker_id", "trade_date")
-    return ordered.mapInPandas(_fold_partition, AVERAGE_COST_SCHEMA)
+    # Spark leaves this shuffle out where the pairs are together already.
+    ordered = days.repartition(partitions, "stock_id", "broker_id").sortWithinPartitions("stock_id", "broker_id", "trade_date")
+    carried = ordered.mapInPandas(_fold_partition, CARRIED_SCHEMA)
+    closes = resolve_quotes(quotes).select(*QUOTE_KEY, F.col("close").cast("double").alias("close"))
+    unrealized = F.col("position") * (F.col("close") - F.coalesce("avg_cost", F.lit(0.0)))
+    return carried.join(closes, QUOTE_KEY, "left").select(
+        *carried.columns,
+        "close",
+        unrealized.alias("unrealized_pnl"),
+        (F.col("cum_realized_pnl") + unrealized).alias("total_pnl"),
+    )
 
 
 def holding_periods(positions: DataFrame) -> DataFrame:

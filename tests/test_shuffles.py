@@ -39,3 +39,9 @@ def test_revisions_price_untouched_positions_once(spark, sf):
 def test_average_cost_shuffles_trades_once(spark, sf):
     # Trades by pair; then positions and quotes by stock and day, where the quotes aren't broadcast.
     assert _count(catalog.carried_average_cost_pnl(spark, sf), "Exchange") <= 3
+
+
+def test_holding_periods_fold_positions_once_and_need_no_quotes(spark, sf):
+    job = catalog.broker_holding_periods(spark, sf)
+    assert _count(job, "MapInPandas") == 1
+    assert "daily_quotes" not in _plan(job)

@@ -201,27 +201,27 @@ def holding_periods(positions: DataFrame) -> DataFrame:
     leaves zero and closes on the day it returns to zero or flips from long to
     short (a flip also opens the next episode).  Holding days are calendar
     days from opening to closing; episodes still open have none.  Windows run
-    per pair over its trading days only.
+    per pair over its trading days only, all on one sort.
     """
     pair = Window.partitionBy("stock_id", "broker_id").orderBy("trade_date")
-    pos = F.col("position")
-    prev = F.lag("position", 1, 0).over(pair)
-    marked = positions.select("stock_id", "broker_id", "trade_date", "position", prev.alias("prev"))
-    opens = (pos != 0) & ((F.col("prev") == 0) | (F.signum(pos) != F.signum(F.col("prev"))))
-    closes = (F.col("prev") != 0) & ((pos == 0) | (F.signum(pos) != F.signum(F.col("prev"))))
-    numbered = marked.withColumn("opens", opens.cast("int")).withColumn("closes", closes).withColumn(
-        "episode", F.sum("opens").over(pair.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    key = ["stock_id", "broker_id", "episode"]
-    opened = numbered.where("opens = 1").select(*key, F.col("trade_date").alias("opened"))
-    closed = numbered.where("closes").select(
-        "stock_id", "broker_id", (F.col("episode") - F.col("opens")).alias("episode"), F.col("trade_date").alias("closed")
-    )
-    episodes = opened.join(closed, key, "left").withColumn("days", F.datediff("closed", "opened"))
-    return episodes.groupBy("broker_id").agg(
-        F.count(F.lit(1)).alias("episodes"),
-        F.count("closed").alias("closed_episodes"),
-        F.count_if(F.col("closed").isNull()).alias("open_episodes"),
-        F.avg("days").alias("avg_holding_days"),
-        F.max("days").alias("max_holding_days"),
+    earlier = pair.rowsBetween(Window.unboundedPreceding, -1)
+    pos, prev = F.col("position"), F.col("prev")
+    turned = F.signum(pos) != F.signum(prev)
+    days = positions.select(
+        "stock_id", "broker_id", "trade_date", "position", F.lag("position", 1, 0).over(pair).alias("prev")
+    ).select("*", ((pos != 0) & turned).alias("opens"), ((prev != 0) & turned).alias("closes"))
+    # The episode that a day closes is the last one opened before.
+    opened = F.last(F.when(F.col("opens"), F.col("trade_date")), ignorenulls=True).over(earlier)
+    held = days.select("broker_id", "opens", "closes", F.datediff("trade_date", opened).alias("days"))
+    closed_days = F.when(F.col("closes"), F.col("days"))
+    return (
+        held.groupBy("broker_id")
+        .agg(
+            F.count_if("opens").alias("episodes"),
+            F.count_if("closes").alias("closed_episodes"),
+            (F.count_if("opens") - F.count_if("closes")).alias("open_episodes"),
+            F.avg(closed_days).alias("avg_holding_days"),
+            F.max(closed_days).alias("max_holding_days"),
+        )
+        .where("episodes > 0")
     )

@@ -45,3 +45,8 @@ def test_holding_periods_fold_positions_once_and_need_no_quotes(spark, sf):
     job = catalog.broker_holding_periods(spark, sf)
     assert _count(job, "MapInPandas") == 1
     assert "daily_quotes" not in _plan(job)
+
+
+def test_repeated_trades_are_counted_after_the_shuffle(spark, sf):
+    scan_side = _plan(catalog.repeated_trade_rows(spark, sf)).split("Exchange")[-1]
+    assert "HashAggregate" not in scan_side

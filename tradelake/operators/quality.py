@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.codes import normalized_broker_code
 from tradelake.functions.dates import business_date
 from tradelake.operators.quotes import CONFLICT_REASON, QUOTE_KEY, quote_variants, resolve_quotes
+from tradelake.operators.spread import partitions_for
 from tradelake.operators.totals import trade_sums
 from tradelake.schemas import TRADE_COLUMNS, TRADES
 
@@ -84,7 +85,9 @@ def quote_quality_issues(quotes: DataFrame) -> DataFrame:
 
 def duplicate_trade_report(trades: DataFrame) -> DataFrame:
     """Per trading day: rows, distinct rows (NULL equals NULL) and extra copies."""
-    copies = trades.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Few rows repeat, so counting them before the shuffle would only hold each file's rows in memory.
+    rows = trades.repartition(partitions_for(trades), *TRADE_COLUMNS)
+    copies = rows.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (
         copies.groupBy("trade_date")
         .agg(F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

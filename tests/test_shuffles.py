@@ -50,3 +50,8 @@ def test_holding_periods_fold_positions_once_and_need_no_quotes(spark, sf):
 def test_repeated_trades_are_counted_after_the_shuffle(spark, sf):
     scan_side = _plan(catalog.repeated_trade_rows(spark, sf)).split("Exchange")[-1]
     assert "HashAggregate" not in scan_side
+
+
+def test_streaks_keep_no_table_of_runs(spark, sf):
+    after_windows = _plan(catalog.accumulation_streaks(spark, sf)).split("Window")[0]
+    assert "HashAggregate" not in after_windows

@@ -141,24 +141,35 @@ def volume_at_price(trades: DataFrame) -> DataFrame:
 def net_buy_streaks(totals: DataFrame, trading_days: DataFrame, min_days: int = 3) -> DataFrame:
     """Maximal runs of consecutive trading days on which a pair was a net buyer.
 
-    Trading days are numbered once; in a run the day number minus the position
-    within the pair's net-buy days is constant (gaps and islands).
+    Trading days are numbered once; a run ends where the pair's next net-buy day has
+    not the next number.  Its figures are differences of running ones, so one sort by pair
+    and day does it all and no table of runs is held in memory.
     """
     index = F.broadcast(trading_day_index(trading_days))
     buys = totals.where(F.col("net_position") > 0).select("stock_id", "broker_id", "trade_date", "net_position")
     pair = Window.partitionBy("stock_id", "broker_id").orderBy("day_index")
-    islands = buys.join(index, "trade_date").withColumn(
-        "island", F.col("day_index") - F.row_number().over(pair)
+    so_far = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day = F.col("day_index")
+    days = buys.join(index, "trade_date").select(
+        "*",
+        F.coalesce(day - F.lag(day).over(pair) > 1, F.lit(True)).alias("starts"),
+        F.coalesce(F.lead(day).over(pair) - day > 1, F.lit(True)).alias("ends"),
+        F.sum("net_position").over(so_far).alias("running"),
     )
-    runs = islands.groupBy("stock_id", "broker_id", "island").agg(
-        F.min("trade_date").alias("start_date"),
-        F.max("trade_date").alias("end_date"),
-        F.count(F.lit(1)).cast("int").alias("n_days"),
-        F.sum("net_position").alias("shares"),
-    )
-    return runs.where(F.col("n_days") >= min_days).select(
-        "stock_id", "broker_id", "start_date", "end_date", "n_days", "shares"
+
+    def at_start(value):
+        return F.last(F.when(F.col("starts"), value), ignorenulls=True).over(so_far)
+
+    runs = days.select(
+        "stock_id",
+        "broker_id",
+        at_start(F.col("trade_date")).alias("start_date"),
+        F.col("trade_date").alias("end_date"),
+        (day - at_start(day) + 1).cast("int").alias("n_days"),
+        (F.col("running") - at_start(F.col("running") - F.col("net_position"))).alias("shares"),
+        "ends",
     )
+    return runs.where(F.col("ends") & (F.col("n_days") >= min_days)).drop("ends")
 
 
 def broker_pnl_leaderboard(report: DataFrame, n: int = 10) -> DataFrame:

@@ -1,10 +1,14 @@
-"""How often the heavier jobs shuffle, aggregate and fold their trades."""
+"""How often the heavier jobs shuffle, aggregate and fold their trades, and how they compile."""
 
+import contextlib
+import io
 import re
 
+from tests.golden import D29, D30, quotes_df, trades_df
 from tradelake import catalog
 from tradelake.operators.report import by_stock_day, daily_reports
 from tradelake.operators.spread import ROWS_PER_PARTITION, partitions_for
+from tradelake.plans import ingest, publish
 from tradelake.sources import tables
 
 
@@ -30,6 +34,25 @@ def test_landed_reports_shuffle_trades_once(spark, sf):
     assert _count(report, "Exchange") == 2
 
 
+def test_landed_reports_compile_to_methods_the_jvm_optimises(spark, tmp_path, monkeypatch):
+    places = [f"{tmp_path}/{name}" for name in ("trades", "quotes", "quarantine", "reports")]
+    ingest.ingest_trades(trades_df(spark), [D29, D30], places[0])
+    ingest.ingest_quotes(quotes_df(spark), [D29, D30], *places[1:3])
+    written, code = [], io.StringIO()
+    monkeypatch.setattr(publish, "overwrite_days", lambda report, *_, **__: written.append(report))
+    ingest.report_landed_days(spark, [D29, D30], *places[:2], places[3])
+    # Adaptive plans show their code only after they ran.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(code):
+            written[0].select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue())]
+    # From some 7,000 bytes on, the JVM may give up and interpret the method.
+    assert sizes and max(sizes) < 6000
+
+
 def test_revisions_price_untouched_positions_once(spark, sf):
     # The P&L stage of both versions no longer ends in a join of two full reports.
     plan = _plan(catalog.report_restatements(spark, sf))
